@@ -17,7 +17,6 @@ PERIODS = {
     "quarter": "Q",
     "year": "Y",
 }
-CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def in_utc(moment: datetime) -> datetime:
@@ -42,7 +41,7 @@ def utc_hour_sql(time: str) -> str:
 
 def utc_clock_sql(time: str) -> str:
     """SQL for what a UTC clock shows at a timestamp. Calendar arithmetic on it knows no daylight saving."""
-    return f"timestampadd(MICROSECOND, unix_micros({time}), {CLOCK_EPOCH})"
+    return f"timestampadd(MICROSECOND, unix_micros({time}), TIMESTAMP_NTZ '1970-01-01')"
 
 
 def utc_date(time: str) -> Column:

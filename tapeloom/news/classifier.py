@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.news.vocabulary import INPUT_WORDS, UNKNOWN_ID, encode_tokens
+from tapeloom.news.vocabulary import INPUT_WORDS, PAD_ID, UNKNOWN_ID, encode_tokens
 from tapeloom.sources.table import Table
 
 # The sentiment that each label stands for, from label 0.
@@ -42,9 +42,10 @@ class HeadlineModel:
     def fit(cls, encoded: DataFrame, vocabulary: DataFrame) -> HeadlineModel:
         """Learn from rows with a ``label`` and the ``token_ids`` of this vocabulary."""
         size = min(MOST_FEATURES, FEATURES_PER_WORD * vocabulary.count())
-        # Declaring the classes keeps all three, even if the examples lack one.
-        classes = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
-        examples = _with_features(encoded, size).withMetadata("label", classes)
+        # Add-one smoothing of the class counts keeps all three classes, even if the examples lack one.
+        wordless = encoded.sparkSession.range(len(LABELS), numPartitions=1)
+        smoothing = wordless.selectExpr("int(id) AS label", f"array({PAD_ID}L) AS token_ids")
+        examples = _with_features(encoded.select("label", "token_ids").unionByName(smoothing), size)
         learner = LogisticRegression(family="multinomial", maxIter=ITERATIONS, regParam=REGULARIZATION)
         return cls(vocabulary, learner.fit(examples))
 

@@ -41,8 +41,11 @@ def fit_or_load_headline_model(lake: Warehouse) -> HeadlineModel:
         examples = usable_examples(lake.landed("labelled_headlines"))
         vocabulary = materialize(build_vocabulary(examples))
         model = HeadlineModel.fit(materialize(encode_tokens(examples, "text", vocabulary).drop("text")), vocabulary)
-        model.save(store)
-        log.info("trained and saved the headline model")
+        if examples.isEmpty():
+            log.warning("there are no labelled headlines, so the model gives even odds and is not saved")
+        else:
+            model.save(store)
+            log.info("trained and saved the headline model")
     return model
 
 

@@ -5,7 +5,7 @@ from datetime import date, datetime, time
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeloom.functions.times import CLOCK_EPOCH, PERIODS, in_utc, require_period
+from tapeloom.functions.times import PERIODS, in_utc, require_period
 
 
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
@@ -29,7 +29,7 @@ def date_spine(spark: SparkSession, period: str, start: date, end: date) -> Data
     """
     clock = f"timestampadd({require_period(period)}, generated_number - 1, TIMESTAMP_NTZ '{_clock(start)}')"
     if isinstance(start, datetime) or period in ("second", "minute", "hour"):
-        value = f"timestamp_micros(timestampdiff(MICROSECOND, {CLOCK_EPOCH}, {clock}))"
+        value = f"timestamp(concat(string({clock}), 'Z'))"
     else:
         value = f"date({clock})"
     numbers = generate_series(spark, count_periods(period, start, end))

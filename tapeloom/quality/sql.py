@@ -47,7 +47,7 @@ def _section(name: str, rows: str, order: str, figure: str, count: int | None =
     return f"""
         SELECT '{name}' AS section, row_number() OVER (ORDER BY {order}) AS position, symbol,
                {figure}::DOUBLE AS figure, {preview}::VARCHAR AS preview
-        FROM {rows} {f"QUALIFY position <= {count}" if count else ""}"""
+        FROM {rows} {f"QUALIFY row_number() OVER (ORDER BY {order}) <= {count}" if count else ""}"""
 
 
 def _newest(name: str, rows: str, time: str, figure: str, count: int, preview: str = "NULL") -> str:

@@ -2,19 +2,23 @@
 
 import math
 import uuid
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapeloom.settings import DEFAULT_RUN_TIME as NOW
 from tapeloom.sources import schemas
+from tapeloom.sources.table import Table
 from tapeloom.warehouse import Warehouse
 
 
@@ -57,6 +61,13 @@ class Site:
         self.input.mkdir(parents=True)
         self.land(**tables)
 
+    @classmethod
+    def on(cls, spark, tables: Path, folder: Path) -> "Site":
+        """A site whose input is an existing folder of tables."""
+        site = cls(spark, folder)
+        site.input = tables
+        return site
+
     def land(self, **tables) -> None:
         for name, rows in tables.items():
             land(self.input, name, rows)
@@ -69,6 +80,34 @@ class Site:
         return query(self.spark, str(self.input), output_dir=str(self.output), **options)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def _stopping_at_commit(table_name: str, after: bool):
+    commit = Table._commit
+
+    def stop(table, *arguments, **changes):
+        if after or table.layout.name != table_name:
+            commit(table, *arguments, **changes)
+        if table.layout.name == table_name:
+            raise Stopped("the job was stopped")
+
+    with mock.patch.object(Table, "_commit", stop), pytest.raises(Exception, match="the job was stopped"):
+        yield
+
+
+def stopping_before_commit(table_name: str):
+    """Stop the job when it has written a change to the table but not yet recorded it, and expect it to fail so."""
+    return _stopping_at_commit(table_name, after=False)
+
+
+def stopping_after_commit(table_name: str):
+    """Stop the job right after it has changed the table, and expect it to fail so."""
+    return _stopping_at_commit(table_name, after=True)
+
+
 def watching(*symbols: str) -> list[dict]:
     return [{"id": id, "symbol": symbol, "is_active": True} for id, symbol in enumerate(symbols, start=1)]
 
@@ -87,7 +126,10 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
 
 def values(df: DataFrame, *columns: str) -> list:
     """The sorted rows of some columns, with decimals as floats; for one column, its bare values."""
-    rows = [tuple(float(v) if isinstance(v, Decimal) else v for v in row.values()) for row in records(df.select(*columns))]
+    rows = [
+        tuple(float(value) if isinstance(value, Decimal) else value for value in row.values())
+        for row in records(df.select(*columns))
+    ]
     rows.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
