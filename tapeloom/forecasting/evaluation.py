@@ -1,4 +1,4 @@
-"""Judging forecasts and direction calls by the first real price after them."""
+"""Evaluating forecasts and direction calls by the first real price after them."""
 
 from datetime import datetime, timedelta
 
@@ -13,13 +13,13 @@ from tapeloom.operators.windows import with_position
 from tapeloom.sources.schemas import PERCENT
 from tapeloom.sources.scratch import materialize
 
-# A prediction is judged once it is this old, by a tick that follows it within the horizon.
+# A prediction is evaluated once it is this old, by a tick that follows it within the horizon.
 DUE_AFTER = timedelta(days=1)
 HORIZON = timedelta(days=2)
 
 
 def old_enough(predictions: DataFrame, as_of: datetime) -> DataFrame:
-    """The predictions that are due to be judged."""
+    """The predictions that are due to be evaluated."""
     return predictions.where(F.col("predicted_at") < instant(as_of - DUE_AFTER))
 
 

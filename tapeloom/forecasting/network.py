@@ -77,7 +77,9 @@ def _forward(weights: np.ndarray, features: np.ndarray) -> tuple[list[np.ndarray
     *hidden, (matrix, bias) = _layers(weights)
     inputs = [features]
     for hidden_matrix, hidden_bias in hidden:
-        inputs.append(np.maximum(inputs[-1] @ hidden_matrix + hidden_bias, 0))
+        sums = inputs[-1] @ hidden_matrix
+        sums += hidden_bias
+        inputs.append(np.maximum(sums, 0, out=sums))
     scores = inputs[-1] @ matrix + bias
     return inputs, scores - np.logaddexp(scores[:, :1], scores[:, 1:])
 
@@ -103,5 +105,6 @@ def _partition_sums(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> I
         for given, (matrix, _), (to_matrix, to_bias) in reversed(list(zip(inputs, layers, slopes))):
             to_matrix += given.T @ error
             to_bias += error.sum(axis=0)
-            error = (error @ matrix.T) * (given > 0)
+            error = error @ matrix.T
+            error *= given > 0
     yield pa.record_batch({"slot": np.arange(len(sums), dtype=np.int32), "value": sums})

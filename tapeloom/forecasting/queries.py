@@ -124,6 +124,6 @@ def accuracy_report(spark: SparkSession, input_dir: str, **run) -> DataFrame:
 
 
 def direction_call_accuracy(spark: SparkSession, input_dir: str, **run) -> DataFrame:
-    """Judge the stored direction calls against real prices, by the rule used for forecasts."""
+    """Evaluate the stored direction calls against real prices, by the rule used for forecasts."""
     lake = Warehouse(spark, input_dir, **run)
     return evaluation.direction_call_accuracy(lake.direction_calls.read(), lake.ticks(), lake.as_of)

@@ -1,4 +1,4 @@
-"""The gold layer: daily roll-ups of ticks, each symbol's latest state, and figures that judge them."""
+"""The gold layer: daily roll-ups of ticks, each symbol's latest state, and figures that cross-check them."""
 
 from datetime import datetime
 

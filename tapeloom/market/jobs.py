@@ -35,7 +35,11 @@ LOAD_VIOLATIONS = Layout(
 )
 REFUSED_REQUESTS = Layout(
     "refused_watchlist_requests",
-    {"request_id": "bigint", "requested_at": "timestamp", **dict.fromkeys(["request_type", "symbol", "reason"], "string")},
+    {
+        "request_id": "bigint",
+        "requested_at": "timestamp",
+        **dict.fromkeys(["request_type", "symbol", "reason"], "string"),
+    },
 )
 
 
@@ -134,7 +138,7 @@ def load_daily_summary(
     """
     symbols = _symbols_to_poll(lake, fallback_symbols)
     records = materialize(bars.daily_records(lake.landed("quote_bars"), symbols, run_date))
-    report = _judge_batches(records)
+    report = _sort_batches(records)
     if run_date is not None and not report.loaded and not report.rejected:
         raise EmptyBatchError(f"no usable daily bars were fetched on {run_date}")
     if report.rejected:
@@ -195,7 +199,7 @@ def refresh_database_table(spark: SparkSession, database: Database, source: str,
     database.replace_rows(target, silver.valid_ticks(database.read(spark, source)))
 
 
-def _judge_batches(records: DataFrame) -> LoadReport:
+def _sort_batches(records: DataFrame) -> LoadReport:
     breaches = [F.expr(f"count_if({condition}) AS {rule}") for rule, condition in bars.LOAD_RULES.items()]
     report = LoadReport({}, {})
     for batch in sorted(records.groupBy("date").agg(F.expr("count(*) AS records"), *breaches).collect()):

@@ -19,14 +19,7 @@ TICK_FIELDS = {
 PUBLISHED_FIELDS = {**TICK_FIELDS, "last_market_time": "timestamp"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
-# For each column type, the JSON values that may become it. Nothing is converted between text and numbers.
-_ADMITS = {
-    "string": "schema_of_variant($) = 'STRING'",
-    "bigint": "schema_of_variant($) = 'BIGINT'",
-    MONEY: "substring_index(schema_of_variant($), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')",
-    "timestamp": f"try_cast($ AS string) RLIKE r'{_ISO_TIME}'",
-}
+_ISO_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
 
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:
@@ -49,13 +42,10 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
     ``other_field`` that applies.
     """
     parsed = messages.where("msg_value IS NOT NULL").withColumn("_values", computed_once(_parse_sealed()))
-    is_whole = "coalesce(size(_values) = 2 AND try_cast(get(_values, 1).seal AS bigint) = xxhash64(msg_value), false)"
+    is_whole = "(size(_values) = 2 AND to_json(get(_values, 1).seal) = string(xxhash64(msg_value))) IS TRUE"
     objects = parsed.selectExpr("*", f"{is_whole} AS _whole", "get(_values, 0) AS _json")
 
-    typed = ", ".join(
-        f"IF({_ADMITS[kind].replace('$', f'_json.{name}')}, try_cast(_json.{name} AS {kind}), NULL) AS {name}"
-        for name, kind in TICK_FIELDS.items()
-    )
+    typed = ", ".join(f"{_typed(f'_json.{name}', kind)} AS {name}" for name, kind in TICK_FIELDS.items())
     optional_is_wrong = " OR ".join(
         f"({name} IS NULL AND _json.{name} IS NOT NULL AND NOT is_variant_null(_json.{name}))"
         for name in TICK_FIELDS
@@ -83,6 +73,20 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").select("msg_offset", "msg_key", "msg_value", "reason")
 
 
+def _typed(value: str, kind: str) -> str:
+    """SQL for a JSON value as a column type, or null if it is of the wrong JSON type or does not fit.
+
+    Numbers and times are read from the value's JSON text. A string has its quotes there, so it is never a number.
+    """
+    text = f"to_json({value})"
+    return {
+        "string": f"IF(schema_of_variant({value}) = 'STRING', string({value}), NULL)",
+        "bigint": f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({text} AS bigint), NULL)",
+        MONEY: f"try_cast({text} AS {MONEY})",
+        "timestamp": f"""try_cast(regexp_extract({text}, r'^"({_ISO_TIME})"$') AS timestamp)""",
+    }[kind]
+
+
 def _parse_sealed() -> Column:
     """Parse ``[message, {"seal": hash of the message}]``, keeping each field's JSON type.
 

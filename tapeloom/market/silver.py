@@ -68,7 +68,8 @@ def enrich_ticks(
 
     slicing = slicing or tick_slicing(ticks)
     rows = valid_ticks(ticks).withColumn("_units", in_units("price"))
-    rows = with_neighbours(rows, slicing, neighbours, before=LOOKBACK, after=int(next_price), first_by=first_by)
+    uses = ["event_time", "price", "_units"]
+    rows = with_neighbours(rows, slicing, neighbours, uses, before=LOOKBACK, after=int(next_price), first_by=first_by)
     figures = {f"ma{n}": rounded_ratio(f"_sum{n}", f"least(_seen, {n}) * {UNITS}", 13) for n in AVERAGE_SIZES}
     figures["price_change"] = rounded_ratio("_units - _previous", str(UNITS), 14)
     figures["pct_change"] = percent_change("_previous", "_units")
@@ -99,9 +100,9 @@ def silver_changes(silver: DataFrame, arrivals: DataFrame, as_of: datetime) -> D
     context = top_n(stored.where("event_time < _start"), ["symbol"], [F.desc("event_time")], LOOKBACK).drop("position")
     affected = stored.where("event_time >= _start")
     series = materialize(context.unionByName(affected).unionByName(arrivals, allowMissingColumns=True))
-    recomputed = enrich_ticks(series, first_by=["id", "_stored IS NULL"])
-    changed = recomputed.where(f"_stored IS NULL OR (event_time >= _start AND _stored != {figures})")
-    return stamped(changed.drop("_start", "_stored"), as_of, "silver")
+    recomputed = enrich_ticks(series.selectExpr("*", "_stored IS NULL AS _arrived"), first_by=["id", "_arrived"])
+    changed = recomputed.where(f"_arrived OR (event_time >= _start AND _stored != {figures})")
+    return stamped(changed.drop("_start", "_stored", "_arrived"), as_of, "silver")
 
 
 def merge_into_silver(silver: Table, arrivals: DataFrame, as_of: datetime) -> None:

@@ -1,4 +1,4 @@
-"""The watchlist: which symbols are followed, and how requests change it. Symbols are never removed, only deactivated."""
+"""The watchlist: which symbols are followed, and how requests change it. Entries are deactivated, not removed."""
 
 from datetime import datetime
 

@@ -1,29 +1,32 @@
-"""The three-class headline model: softmax regression on words and on pairs of adjacent words.
+"""The three-class headline model: naive Bayes on words and on pairs of adjacent words.
 
-The pairs carry the word order that matters in a headline, such as "not on" or "cuts costs".
+The pairs carry the word order that matters in a headline, such as "not on" or "cuts costs". Training is one pass of
+counting, and both the vocabulary and the weights are tables, so neither has to fit on one machine.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.news.vocabulary import INPUT_WORDS, PAD_ID, UNKNOWN_ID, encode_tokens
-from tapeloom.sources.table import Table
+from tapeloom.news.vocabulary import INPUT_WORDS, PAD_ID, UNKNOWN_ID, VOCABULARY, encode_tokens
+from tapeloom.operators.joins import lookup
+from tapeloom.sources.scratch import materialize
+from tapeloom.sources.table import Layout
+from tapeloom.warehouse import Warehouse
 
 # The sentiment that each label stands for, from label 0.
 LABELS = ("NEGATIVE", "NEUTRAL", "POSITIVE")
+_CLASSES = tuple(label.lower() for label in LABELS)
 
-# Terms are hashed into this many features per known word, up to a bound that keeps the model small.
-FEATURES_PER_WORD = 32
-MOST_FEATURES = 2**20
-ITERATIONS = 12
-REGULARIZATION = 0.05
+# Weights are log-likelihoods in whole millionths, so their sums do not depend on the order of the rows.
+WEIGHT_UNITS = 1_000_000
+TERM_WEIGHTS = Layout("headline_term_weights", {"term": "bigint", **dict.fromkeys(_CLASSES, "bigint")})
+
+# Every text has this term once, and its weights are the priors of the classes.
+_PRIOR_TERM = PAD_ID
 
 
 def usable_examples(labelled: DataFrame) -> DataFrame:
@@ -33,59 +36,67 @@ def usable_examples(labelled: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HeadlineModel:
-    """A vocabulary and the classifier that was trained on its word ids."""
+    """A vocabulary and the term weights that were learnt on its word ids."""
 
     vocabulary: DataFrame
-    classifier: LogisticRegressionModel
+    weights: DataFrame
 
     @classmethod
     def fit(cls, encoded: DataFrame, vocabulary: DataFrame) -> HeadlineModel:
-        """Learn from rows with a ``label`` and the ``token_ids`` of this vocabulary."""
-        size = min(MOST_FEATURES, FEATURES_PER_WORD * vocabulary.count())
-        # Add-one smoothing of the class counts keeps all three classes, even if the examples lack one.
-        wordless = encoded.sparkSession.range(len(LABELS), numPartitions=1)
-        smoothing = wordless.selectExpr("int(id) AS label", f"array({PAD_ID}L) AS token_ids")
-        examples = _with_features(encoded.select("label", "token_ids").unionByName(smoothing), size)
-        learner = LogisticRegression(family="multinomial", maxIter=ITERATIONS, regParam=REGULARIZATION)
-        return cls(vocabulary, learner.fit(examples))
+        """Learn, with add-one smoothing, from rows with a ``label`` and the ``token_ids`` of this vocabulary."""
+        per_class = [F.expr(f"count_if(label = {label}) + 1 AS {name}") for label, name in enumerate(_CLASSES)]
+        counts = materialize(_terms(encoded, "label").groupBy("term").agg(*per_class))
+        totals = counts.selectExpr(*[f"coalesce(sum({name}), 1)" for name in _CLASSES]).first()
+        weights = [
+            f"bigint(rint({WEIGHT_UNITS} * ln({name} / IF(term = {_PRIOR_TERM}, 1, {total}L)))) AS {name}"
+            for name, total in zip(_CLASSES, totals)
+        ]
+        return cls(vocabulary, counts.selectExpr("term", *weights))
 
     @classmethod
-    def load(cls, store: Table) -> HeadlineModel | None:
-        """The saved model, or None unless both the vocabulary and its classifier are there."""
-        folder = _classifier_folder(store)
-        if not store.folder.exists(f"{folder}.saved"):
+    def load(cls, lake: Warehouse) -> HeadlineModel | None:
+        """The saved model, or None unless there are weights for the vocabulary as it is now saved."""
+        vocabulary, weights = lake.table(VOCABULARY), lake.table(TERM_WEIGHTS)
+        if weights.version.notes.get("vocabulary") != vocabulary.version.number:
             return None
-        return cls(store.read(), LogisticRegressionModel.load(store.folder.path_of(folder)))
+        return cls(vocabulary.read(), weights.read())
 
-    def save(self, store: Table) -> None:
-        """Save the vocabulary, and the classifier under that version of it, so that the two are never mismatched."""
-        store.replace(self.vocabulary)
-        folder = _classifier_folder(store)
-        self.classifier.save(store.folder.path_of(folder))
-        store.folder.create_text(f"{folder}.saved", "")
+    def save(self, lake: Warehouse) -> None:
+        """Save the vocabulary, and then the weights with a note of the version that they belong to."""
+        vocabulary = lake.table(VOCABULARY)
+        vocabulary.replace(self.vocabulary)
+        lake.table(TERM_WEIGHTS).replace(self.weights, notes={"vocabulary": vocabulary.version.number})
 
     def classify(self, texts: DataFrame, text: str) -> DataFrame:
-        """Like :meth:`classify_encoded`, for rows with a unique ``id`` and a text column."""
-        return self.classify_encoded(encode_tokens(texts, text, self.vocabulary))
-
-    def classify_encoded(self, encoded: DataFrame) -> DataFrame:
-        """Replace ``token_ids`` by ``probabilities`` per label, the ``predicted`` label and its ``confidence``."""
-        scored = self.classifier.transform(_with_features(encoded, self.classifier.numFeatures))
-        kept = [name for name in encoded.columns if name != "token_ids"]
-        return scored.select(*kept, vector_to_array(F.col("probability")).alias("probabilities")).selectExpr(
-            "*",
-            "int(array_position(probabilities, array_max(probabilities))) - 1 AS predicted",
-            "array_max(probabilities) AS confidence",
+        """Add the result of :meth:`classify_encoded` to rows with a unique ``id`` and a text column."""
+        return texts.join(self.classify_encoded(encode_tokens(texts, text, self.vocabulary)), "id")
+
+    def classify_encoded(self, encoded: DataFrame, *keep: str) -> DataFrame:
+        """Each ``id`` with its ``probabilities`` per label, the ``predicted`` label and its ``confidence``.
+
+        A headline's terms are far from independent, so its evidence is divided by the root of their number. That
+        leaves the predicted label as it is and brings the confidence close to the accuracy.
+        """
+        evidence = ", ".join(
+            f"coalesce(try_divide(sum({name}), {WEIGHT_UNITS} * sqrt(count({name}))), 0)" for name in _CLASSES
+        )
+        return (
+            lookup(_terms(encoded, "id", *keep), self.weights, "term")
+            .groupBy("id", *keep)
+            .agg(F.expr(f"array({evidence}) AS evidence"))
+            .selectExpr("*", "transform(evidence, own -> exp(own - array_max(evidence))) AS odds")
+            .selectExpr("*", "transform(odds, own -> own / reduce(odds, 0D, (a, b) -> a + b)) AS probabilities")
+            .selectExpr(
+                "* EXCEPT (evidence, odds)",
+                "int(array_position(evidence, array_max(evidence))) - 1 AS predicted",
+                "array_max(probabilities) AS confidence",
+            )
         )
 
 
-def _with_features(encoded: DataFrame, size: int) -> DataFrame:
+def _terms(encoded: DataFrame, *keep: str) -> DataFrame:
+    """One row per text and distinct ``term``: a known word's id, or the hash of two adjacent ones."""
     known = f"filter(token_ids, a -> a > {UNKNOWN_ID})"
     pairs = f"""array_compact(zip_with(token_ids, slice(token_ids, 2, {INPUT_WORDS}),
                                        (a, b) -> IF(a > {UNKNOWN_ID} AND b > {UNKNOWN_ID}, xxhash64(a, b), NULL)))"""
-    terms = encoded.selectExpr("*", f"concat({known}, {pairs}) AS terms")
-    return HashingTF(numFeatures=size, binary=True, inputCol="terms", outputCol="features").transform(terms)
-
-
-def _classifier_folder(store: Table) -> str:
-    return f"classifier-{store.version.number}"
+    return encoded.selectExpr(*keep, f"explode(array_union(array({_PRIOR_TERM}L), concat({known}, {pairs}))) AS term")

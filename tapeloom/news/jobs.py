@@ -12,7 +12,7 @@ from tapeloom.market.watchlist import active_symbols
 from tapeloom.news.classifier import LABELS, HeadlineModel, usable_examples
 from tapeloom.news.feeds import current_headlines
 from tapeloom.news.lexicon import lexicon_sentiment
-from tapeloom.news.vocabulary import VOCABULARY, build_vocabulary, encode_tokens
+from tapeloom.news.vocabulary import build_vocabulary, encode_tokens
 from tapeloom.operators.holdout import accuracy_by_split
 from tapeloom.sources.logs import append_run
 from tapeloom.sources.scratch import materialize
@@ -35,23 +35,28 @@ def score_news(lake: Warehouse) -> DataFrame:
 
 def fit_or_load_headline_model(lake: Warehouse) -> HeadlineModel:
     """The saved headline model. If there is none, it is first trained on all labelled headlines and saved."""
-    store = lake.table(VOCABULARY)
-    model = HeadlineModel.load(store)
+    model = HeadlineModel.load(lake)
     if model is None:
         examples = usable_examples(lake.landed("labelled_headlines"))
         vocabulary = materialize(build_vocabulary(examples))
-        model = HeadlineModel.fit(materialize(encode_tokens(examples, "text", vocabulary).drop("text")), vocabulary)
+        model = HeadlineModel.fit(encode_tokens(examples, "text", vocabulary), vocabulary)
         if examples.isEmpty():
             log.warning("there are no labelled headlines, so the model gives even odds and is not saved")
         else:
-            model.save(store)
+            model.save(lake)
             log.info("trained and saved the headline model")
     return model
 
 
-def rescore_headlines(lake: Warehouse) -> DataFrame:
-    """Score the last day's word-list headlines again with the model, and return the rows appended to the log."""
-    recent = last_day_scores(lake.scores.read(), "lexicon", lake.as_of).select("id", "symbol", "headline")
+def rescore_headlines(lake: Warehouse, only_new: bool = False) -> DataFrame:
+    """Score the last day's word-list headlines again with the model, and return the rows appended to the log.
+
+    With ``only_new``, the headlines that have been rescored before are left out.
+    """
+    scores = lake.scores.read()
+    recent = last_day_scores(scores, "lexicon", lake.as_of).select("id", "symbol", "headline")
+    if only_new:
+        recent = recent.join(scores.selectExpr("sentiment_id AS id").distinct(), "id", "left_anti")
     classified = fit_or_load_headline_model(lake).classify(recent, "headline")
     rescored = classified.selectExpr(
         "'model' AS scorer",
@@ -73,7 +78,7 @@ def measure_headline_model(labelled: DataFrame, test_share: float = 0.2, seed: i
     examples = usable_examples(labelled).withColumn("split", holdout_split(["id"], test_share, seed))
     vocabulary = materialize(build_vocabulary(examples.where("split = 'train'")))
     encoded = materialize(encode_tokens(examples, "text", vocabulary).drop("text"))
-    classified = HeadlineModel.fit(encoded.where("split = 'train'"), vocabulary).classify_encoded(encoded)
-    classified = materialize(classified.select("id", "label", "split", "predicted", "confidence"))
+    model = HeadlineModel.fit(encoded.where("split = 'train'"), vocabulary)
+    classified = materialize(model.classify_encoded(encoded, "label", "split").drop("probabilities"))
     log.info("headline model accuracy in percent: %s", accuracy_by_split(classified))
     return classified

@@ -50,9 +50,9 @@ def headline_model_holdout(spark: SparkSession, input_dir: str, **run) -> DataFr
     return jobs.measure_headline_model(Warehouse(spark, input_dir, **run).landed("labelled_headlines"))
 
 
-def headline_rescoring(spark: SparkSession, input_dir: str, **run) -> DataFrame:
+def headline_rescoring(spark: SparkSession, input_dir: str, only_new: bool = False, **run) -> DataFrame:
     """Train or reload the headline model, rescore the last day's headlines, and append them to the score log."""
-    return jobs.rescore_headlines(Warehouse(spark, input_dir, **run)).selectExpr(
+    return jobs.rescore_headlines(Warehouse(spark, input_dir, **run), only_new).selectExpr(
         "sentiment_id",
         "symbol",
         "headline",

@@ -1,4 +1,4 @@
-"""Weighting and judging classifiers on rows that have a ``label`` and a ``split`` of ``train`` or ``test``."""
+"""Weighting and measuring classifiers on rows that have a ``label`` and a ``split`` of ``train`` or ``test``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

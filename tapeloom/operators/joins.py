@@ -40,15 +40,17 @@ def next_row_after(
     of rows are ever formed.
     """
     payload = ", ".join(quoted(column) for column in dict.fromkeys([right_time, *right.columns]) if column != key)
-    asks = left.selectExpr(key, f"-unix_micros({left_time}) AS _age", "false AS _offered", "struct(*) AS _ask")
-    offers = right.dropna(subset=[key, right_time]).selectExpr(
-        key, f"-unix_micros({right_time}) AS _age", "true AS _offered", f"struct({payload}) AS _offer"
+    # At equal times the left row's turn comes first, so it does not see the right row.
+    asks = left.selectExpr(key, f"-2 * unix_micros({left_time}) AS _turn", "struct(*) AS _ask")
+    offers = right.where(f"{key} IS NOT NULL AND {right_time} IS NOT NULL").selectExpr(
+        key, f"-2 * unix_micros({right_time}) + 1 AS _turn", f"struct({payload}) AS _offer"
     )
-    # The hash lets a crowd of rows with one time be cut apart as well.
-    merged = asks.unionByName(offers, allowMissingColumns=True).selectExpr("*", "hash(_ask, _offer) AS _spread")
-    slicing = Slicing.fit(merged, [key], ["_age", "_offered", "_spread"])
+    merged = asks.unionByName(offers, allowMissingColumns=True)
+    slicing = Slicing.fit(merged, [key], ["_turn"])
+    if slicing.has_long_ties:
+        slicing = Slicing.fit(merged, [key], ["_turn", "hash(_ask, _offer)"])
     matched = with_figures(merged, slicing, {name: running_min("_offer")})
-    return matched.where("NOT _offered").select("_ask.*", name)
+    return matched.where("_offer IS NULL").select("_ask.*", name)
 
 
 def _measure(table: DataFrame) -> int:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,13 +38,14 @@ def sample_slices(df: DataFrame, row_count: int | None = None) -> tuple[DataFram
     return df.sample(fraction=per_slice / slice_rows, seed=1), per_slice
 
 
-def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A row's place among all rows, as one comparable value."""
+def _struct(expressions: Sequence[str]) -> str:
+    fields = [f"{expression} AS c{index}" for index, expression in enumerate(expressions or ["0"])]
+    return f"struct({', '.join(fields)})"
 
-    def fields(expressions: Sequence[str]) -> str:
-        return ", ".join(f"{expression} AS c{index}" for index, expression in enumerate(expressions))
 
-    return F.expr(f"struct(struct({fields(keys or ['0'])}) AS key, struct({fields(order)}) AS spot)")
+def _place(keys: Sequence[str], order: Sequence[str]) -> str:
+    """SQL for a row's place among all rows, as one comparable value."""
+    return f"struct({_struct(keys)} AS key, {_struct(order)} AS spot)"
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,8 @@ class Slicing:
     order: tuple[str, ...]
     cuts: DataFrame | None = None
     cut_count: int = 0
+    large_key_hashes: tuple[int, ...] = ()
+    has_long_ties: bool = False  # whether more rows than fit a slice are equal in keys and order
 
     @classmethod
     def fit(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Slicing:
@@ -71,22 +74,29 @@ class Slicing:
         if sampled is None:
             return uncut
         sample, step = sampled
-        distinct_steps = f"""filter(places, (place, i) ->
-            i % {step} = 0 AND i BETWEEN {step} AND size(places) - {step}
-            AND (i = {step} OR place != get(places, i - {step})))"""
+        is_cut_at = f"""i % {step} = 0 AND i BETWEEN {step} AND size(places) - {step}
+                        AND (i = {step} OR place != get(places, i - {step}))"""
+        cut = f"struct(place, place <=> get(places, i + {step}) AS is_long_tie)"
         cuts = (
-            sample.select(_place(keys, order).alias("place"))
+            sample.selectExpr(f"{_place(keys, order)} AS place")
             .groupBy("place.key")
             .agg(F.expr("sort_array(collect_list(place)) AS places"))
-            .selectExpr(f"posexplode({distinct_steps}) AS (nth, place)")
-            .selectExpr("sort_array(collect_list(struct(place, nth))) AS cuts")
+            .selectExpr(f"posexplode(array_compact(transform(places, (place, i) -> IF({is_cut_at}, {cut}, NULL))))")
+            .selectExpr("col.*", "pos AS nth", "xxhash64(col.place.key) AS key_hash")
+            .selectExpr("sort_array(collect_list(struct(*))) AS cuts")
         )
         # Fetching the cuts once keeps them the same for every branch of a plan and for every retried task.
         fetched = cuts.toArrow()
-        count = len(fetched["cuts"][0])
-        if not count:
+        found = fetched["cuts"][0].values
+        if not len(found):
             return uncut
-        return cls(uncut.keys, uncut.order, df.sparkSession.createDataFrame(fetched, cuts.schema), count)
+        return replace(
+            uncut,
+            cuts=df.sparkSession.createDataFrame(fetched, cuts.schema),
+            cut_count=len(found),
+            large_key_hashes=tuple(found.field("key_hash").unique().to_pylist()),
+            has_long_ties=found.field("is_long_tie").true_count > 0,
+        )
 
     @property
     def is_cut(self) -> bool:
@@ -115,16 +125,25 @@ class Slicing:
         """
         if not self.is_cut:
             return df if self.keys else df.withColumn(SLICE, computed_once(F.expr("int(NULL)")))
-        cuts = self.cuts.scalar()
-        rows = df.withColumns({"_place": _place(self.keys, self.order), "_passed": F.lit(0)})
+        cuts, place = self.cuts.scalar(), f"IF({self._may_be_large}, {_place(self.keys, self.order)}, NULL)"
+        rows = df.selectExpr("*", f"{place} AS _place", "0 AS _passed")
         # A binary search for the number of cuts before the row, unrolled so that it stays in generated code.
         for step in (2**power for power in reversed(range(self.cut_count.bit_length()))):
             rows = rows.withColumn("_next", F.get(cuts, F.expr(f"_passed + {step - 1}")))
-            rows = rows.withColumn("_passed", F.expr(f"_passed + IF(_next.place < _place, {step}, 0)"))
+            rows = rows.withColumn("_passed", F.expr(f"_passed + IF(_place > _next.place, {step}, 0)"))
         rows = rows.withColumns({"_next": F.get(cuts, F.expr("_passed")), "_last": F.get(cuts, F.expr("_passed - 1"))})
         numbers = f"""CASE
-            WHEN _next.place.key = _place.key
-                THEN struct(_passed - _next.nth AS {GROUP}, 4 * _passed + IF(_next.place = _place, 3, 2) AS {SLICE})
-            WHEN _last.place.key = _place.key
+            WHEN _place.key = _next.place.key
+                THEN struct(_passed - _next.nth AS {GROUP}, 4 * _passed + IF(_place = _next.place, 3, 2) AS {SLICE})
+            WHEN _place.key = _last.place.key
                 THEN struct(_passed - 1 - _last.nth AS {GROUP}, 4 * _passed AS {SLICE}) END"""
         return rows.selectExpr("*", f"inline(array({numbers}))").drop("_place", "_passed", "_next", "_last")
+
+    def large_groups(self, df: DataFrame) -> DataFrame:
+        """Like :meth:`assign`, for the rows of the groups that are cut and no others."""
+        return self.assign(df.where(self._may_be_large)).where(f"{SLICE} IS NOT NULL")
+
+    @property
+    def _may_be_large(self) -> str:
+        """A quick test that spares the rows of most groups the search."""
+        return f"xxhash64({_struct(self.keys)}) IN ({', '.join(f'{value}L' for value in self.large_key_hashes)})"

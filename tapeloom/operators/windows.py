@@ -4,8 +4,8 @@ Each function runs an ordinary window per slice (see :mod:`tapeloom.operators.sl
 needs from the rest of its group: a few neighbouring rows, or one summary value. When no group is large, the plan is
 just the ordinary window.
 
-``first_by`` drops repeated rows in the same shuffle: of the rows that are equal in keys and order, only the first by
-these columns is kept.
+``first_by`` drops repeated rows: of those that are equal in keys and order, only the first by these columns is kept.
+That happens in the window's own shuffle, unless some row has too many copies for one task.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.columns import quoted
 from tapeloom.operators.slicing import GROUP, SLICE, Slicing
-from tapeloom.operators.topk import deduplicate, top_n
+from tapeloom.operators.topk import deduplicate
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -82,8 +82,12 @@ def with_figures(
     df: DataFrame, slicing: Slicing, figures: dict[str, Figure], first_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add row numbers, running aggregates and group totals under the given names."""
-    rows, large = _sliced(df, slicing, first_by)
-    return _add_figures(_without_repeats(rows, slicing, first_by), large, slicing, figures, slicing.partition)
+    if first_by and slicing.has_long_ties:
+        return with_figures(_first_copies(df, slicing.keys, slicing, first_by), slicing, figures)
+    rows = _with_local_figures(_without_repeats(slicing.assign(df), slicing, first_by), slicing, figures)
+    if not slicing.is_cut:
+        return rows.drop(SLICE)
+    return _with_carried_figures(rows, _first_copies(slicing.large_groups(df), [SLICE], slicing, first_by), figures)
 
 
 def with_position(
@@ -95,45 +99,42 @@ def with_position(
 
 def with_rank(df: DataFrame, slicing: Slicing, name: str) -> DataFrame:
     """Add the row's rank in its group. Ties share a rank and leave a gap."""
-    rows, large = _sliced(df, slicing, ())
-    partition = slicing.partition
-    if slicing.is_cut:
-        # All rows of an odd slice are tied, so any part of it can be ranked alone.
-        partition.append(f"IF({SLICE} % 2 = 1, hash({', '.join(map(quoted, df.columns))}), 0)")
-    return _add_figures(rows, large, slicing, {name: _numbering("rank")}, partition)
+    figures = {name: _numbering("rank")}
+    if not slicing.has_long_ties:
+        return with_figures(df, slicing, figures)
+    # All rows of an odd slice are tied, so any part of it can be ranked alone.
+    part = f"IF({SLICE} % 2 = 1, hash({', '.join(map(quoted, df.columns))}), 0)"
+    rows = _with_local_figures(slicing.assign(df), slicing, figures, part)
+    return _with_carried_figures(rows, slicing.large_groups(df), figures)
 
 
 def with_neighbours(
     df: DataFrame,
     slicing: Slicing,
     columns: Callable[[WindowSpec], dict[str, Column]],
+    uses: Sequence[str],
     before: int = 0,
     after: int = 0,
     first_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``columns(window)``, whose functions look at most ``before`` rows back and ``after`` rows ahead."""
-    rows, large = _sliced(df, slicing, first_by)
-    if large is None:
-        return _without_repeats(rows, slicing, first_by).withColumns(columns(slicing.window())).drop(SLICE)
-    rows = rows.selectExpr("*", "false AS _borrowed")
+    """Add ``columns(window)``, whose functions look at most ``before`` rows back and ``after`` rows ahead.
+
+    ``uses`` names the columns that the order and the functions read. Only those are lent from slice to slice.
+    """
+    if first_by and slicing.has_long_ties:
+        df, first_by = _first_copies(df, slicing.keys, slicing, first_by), ()
+    rows = slicing.assign(df).selectExpr("*", "false AS _borrowed")
     for count, reverse in ((before, False), (after, True)):
-        if count:
-            rows = rows.unionByName(_borrowed_rows(large, slicing, count, reverse))
+        if count and slicing.is_cut:
+            large = slicing.large_groups(df.select(*dict.fromkeys([*slicing.keys, *uses, *first_by])))
+            rows = rows.unionByName(_borrowed_rows(large, slicing, count, reverse, first_by), allowMissingColumns=True)
     rows = _without_repeats(rows, slicing, first_by).withColumns(columns(slicing.window()))
     return rows.where("NOT _borrowed").drop(GROUP, SLICE, "_borrowed")
 
 
-def _sliced(df: DataFrame, slicing: Slicing, first_by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """All rows with their slices, and apart the rows of the groups that are cut, if any are."""
-    rows = slicing.assign(df)
-    if not slicing.is_cut:
-        return rows, None
-    large = rows.where(f"{SLICE} IS NOT NULL")
-    if not first_by:
-        return rows, large
-    # Copies of one row cannot be cut apart, so large groups shed theirs on the map side first.
-    large = deduplicate(large, [SLICE, *slicing.sort_columns()], [F.expr(column) for column in first_by])
-    return rows.where(f"{SLICE} IS NULL").unionByName(large), large
+def _first_copies(rows: DataFrame, keys: Sequence[str], slicing: Slicing, first_by: Sequence[str]) -> DataFrame:
+    """Drop repeated rows in a shuffle of their own, which sheds most copies on the map side."""
+    return deduplicate(rows, [*keys, *slicing.sort_columns()], first_by) if first_by else rows
 
 
 def _without_repeats(rows: DataFrame, slicing: Slicing, first_by: Sequence[str]) -> DataFrame:
@@ -145,27 +146,29 @@ def _without_repeats(rows: DataFrame, slicing: Slicing, first_by: Sequence[str])
     return rows.selectExpr("*", f"{' AND '.join(same)} AS _repeat").where("NOT _repeat").drop("_repeat")
 
 
-def _borrowed_rows(large: DataFrame, slicing: Slicing, count: int, reverse: bool) -> DataFrame:
+def _borrowed_rows(large: DataFrame, slicing: Slicing, count: int, reverse: bool, first_by: Sequence[str]) -> DataFrame:
     """For each slice, copies of the ``count`` rows before it (or after it), however many slices they span."""
-    row = F.struct(*[quoted(name) for name in large.columns if name not in (GROUP, SLICE)])
-    edges = top_n(large, [SLICE], slicing.sort_columns(not reverse), count, "_depth")
+    depth = F.dense_rank() if first_by else F.row_number()
+    inwards = Window.partitionBy(SLICE).orderBy(*slicing.sort_columns(not reverse))
+    edges = large.withColumn("_depth", depth.over(inwards)).where(f"_depth <= {count}")
     along = Window.partitionBy(GROUP).orderBy(*slicing.sort_columns(reverse))
-    passed = F.collect_list(row).over(along.rowsBetween(-count, -1))
+    row = F.struct(*[quoted(name) for name in large.columns if name not in (GROUP, SLICE)])
+    passed = {"_lender": F.lag(SLICE).over(along), "_rows": F.collect_list(row).over(along.rowsBetween(-count, -1))}
     return (
-        edges.withColumns({"_lender": F.lag(SLICE).over(along), "_rows": passed})
+        _first_copies(edges, [SLICE], slicing, first_by)
+        .withColumns(passed)
         .where(f"_lender != {SLICE}")
         .selectExpr("inline(_rows)", GROUP, SLICE, "true AS _borrowed")
     )
 
 
-def _add_figures(
-    rows: DataFrame, large: DataFrame | None, slicing: Slicing, figures: dict[str, Figure], partition: Sequence[str]
-) -> DataFrame:
-    within = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(slicing.order)}"
-    rows = rows.withColumns({name: F.expr(figure.local.format(window=within)) for name, figure in figures.items()})
-    if large is None:
-        return rows.drop(SLICE)
+def _with_local_figures(rows: DataFrame, slicing: Slicing, figures: dict[str, Figure], *split_by: str) -> DataFrame:
+    window = f"PARTITION BY {', '.join([*slicing.partition, *split_by])} ORDER BY {', '.join(slicing.order)}"
+    return rows.withColumns({name: F.expr(figure.local.format(window=window)) for name, figure in figures.items()})
+
 
+def _with_carried_figures(rows: DataFrame, large: DataFrame, figures: dict[str, Figure]) -> DataFrame:
+    """Complete the figures of the rows in large groups by the summaries of their groups' other slices."""
     across = f"PARTITION BY {GROUP} ORDER BY {SLICE}"
     summaries, carried, results = [], {}, {}
     for index, (name, figure) in enumerate(figures.items()):

@@ -83,8 +83,8 @@ def at_least_one(df: DataFrame, column: str, group_by: Sequence[ColumnOrName] =
 
 def not_constant(df: DataFrame, column: str, group_by: Sequence[ColumnOrName] = ()) -> DataFrame:
     """The groups, or the table, in which the column has exactly one distinct non-null value."""
-    spans = df.groupBy(*group_by).agg(F.min(column).alias("only_value"), F.max(column).alias("_top"), F.expr(_ROW_COUNT))
-    return spans.where("only_value = _top").drop("_top")
+    extremes = F.min(column).alias("only_value"), F.max(column).alias("_top")
+    return df.groupBy(*group_by).agg(*extremes, F.expr(_ROW_COUNT)).where("only_value = _top").drop("_top")
 
 
 def not_null_proportion(
@@ -123,25 +123,35 @@ def relationships(children: DataFrame, column: str, parents: DataFrame, parent_c
 
 
 def sequential_values(
-    df: DataFrame,
-    column: str,
-    step: int = 1,
-    period: str | None = None,
-    group_by: Sequence[str] = (),
+    df: DataFrame, column: str, step: int = 1, period: str | None = None, group_by: Sequence[str] = ()
 ) -> DataFrame:
-    """The values that are not the next lower value of their group plus the step; given a period, a step of time."""
-    previous = f"previous_{column}"
-    values = df.where(F.isnotnull(column)).select(*group_by, column)
-    slicing = Slicing.fit(values, group_by, [quoted(column)])
-    # Copies of a value are counted rather than sorted, so that a value repeated without end still spreads over tasks.
-    counted = values.groupBy(*group_by, column).agg(F.expr("count(*) AS copies"))
-    paired = with_neighbours(counted, slicing, lambda window: {previous: F.lag(column).over(window)}, before=1)
+    """The values that are not the one before them in their group plus the step; given a period, a step of time.
+
+    A repeated value follows itself. Equal findings are given once, with their ``row_count``.
+    """
+    value, previous = quoted(column), quoted(f"previous_{column}")
+    slicing = Slicing.fit(df, group_by, [value])
+    values = df.where(F.isnotnull(column))
+    if slicing.has_long_ties:
+        values = values.groupBy(*group_by, column).agg(F.expr("count(*) - 1 AS _repeats"))
+    else:
+        values = values.select(*group_by, column, F.expr("0L AS _repeats"))
+    paired = with_neighbours(
+        values, slicing, lambda window: {"_before": F.lag(column).over(window)}, uses=[column], before=1
+    )
     if period is None:
-        is_off = f"{quoted(column)} != {quoted(previous)} + {step}"
+        is_off = f"{value} != _before + {step}"
     else:
-        this, last = (_clock_sql(df, column, quoted(name)) for name in (column, previous))
+        this, last = (_clock_sql(df, column, name) for name in (value, "_before"))
         is_off = f"{this} != timestampadd({require_period(period)}, {step}, {last})"
-    return paired.where(f"{is_off} OR copies > 1").select(*group_by, column, previous, "copies")
+    findings = f"stack(2, _before, bigint({is_off}), {value}, _repeats) AS ({previous}, _rows)"
+    return (
+        paired.where(f"{is_off} OR _repeats > 0")
+        .selectExpr("*", findings)
+        .where("_rows > 0")
+        .groupBy(*group_by, value, previous)
+        .agg(F.expr("sum(_rows) AS row_count"))
+    )
 
 
 def exclusive_ranges(
@@ -166,8 +176,9 @@ def exclusive_ranges(
 
     ranges = df.withColumnsRenamed({lower: "lower_bound", upper: "upper_bound"})
     order = ["lower_bound IS NULL", "lower_bound", "upper_bound IS NULL", "upper_bound", *then_by]
+    slicing = Slicing.fit(ranges, partition_by, order)
     return (
-        with_neighbours(ranges, Slicing.fit(ranges, partition_by, order), following, after=1)
+        with_neighbours(ranges, slicing, following, ["lower_bound", "upper_bound", *then_by], after=1)
         .selectExpr(
             "* EXCEPT (_followed)",
             f"(lower_bound {'<=' if zero_length else '<'} upper_bound) IS TRUE AS bounds_ok",

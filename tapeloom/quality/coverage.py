@@ -12,7 +12,9 @@ from tapeloom.operators.slicing import Slicing
 from tapeloom.operators.windows import running_sum, with_figures
 
 
-def calendar_coverage(summary: DataFrame, watchlist: DataFrame, start: date, end: date, period: str = "day") -> DataFrame:
+def calendar_coverage(
+    summary: DataFrame, watchlist: DataFrame, start: date, end: date, period: str = "day"
+) -> DataFrame:
     """For each period of a date spine: the stored rows, the symbols expected by then, and how many have no row.
 
     An active symbol is expected from the period in which it was added. Expected symbols are a running sum of those

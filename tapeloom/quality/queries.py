@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapeloom.functions.times import utc_date
 from tapeloom.market import jobs, watchlist

@@ -2,13 +2,16 @@
 
 Overwriting plain Parquet deletes the old rows before the new ones are there. So every change is written to a new folder
 instead, and then a small numbered JSON file lists the folders that now make up the table. A job that stops before that
-file appears has changed nothing. Files are never modified or removed, and a table has one writer at a time.
+file appears has changed nothing. Files are never modified or removed.
+
+Only one job at a time may add rows to a table. Another may delete rows meanwhile, as the purge does during ingestion.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -22,6 +25,10 @@ from tapeloom.sources.schemas import Columns, conform, ddl
 
 # Marks a folder that can hold rows of any partition.
 MIXED = "*"
+# Spark's folder name for the rows whose partition value is null.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
+# A partition that appends have scattered over more folders than this is worth rewriting as one.
+MOST_FOLDERS = 64
 
 
 def by_day(time: str) -> str:
@@ -100,16 +107,12 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or just the folders that can hold some partitions. Later changes do not affect them."""
-        if self._is_derived:
-            return conform(self._derive(), self.layout.columns)
-        paths = self._paths(partitions)
-        if not paths:
-            return conform(self.spark.range(0).where("false").select(), self.layout.columns)
-        return self.spark.read.schema(ddl(self.layout.columns)).parquet(*paths)
+        return self._read(self._paths(partitions))
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """How many of the rows belong in each partition. Partitions are calendar periods, so there are few."""
-        return dict(rows.groupBy(self._partition().alias("part")).count().collect())
+        counts = rows.groupBy(self._partition().alias("part")).count()
+        return dict(counts.selectExpr(f"coalesce(string(part), '{UNDATED}')", "count").collect())
 
     def last_id(self) -> int:
         """A number above which all ids are unused. Only rows that this table did not write are scanned for it."""
@@ -118,9 +121,16 @@ class Table:
             self._known = replace(self._known, last_id=highest)
         return self._known.last_id
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
-        """Replace all rows, or those that ``read(partitions)`` gives, and return how many were written."""
-        return self._write(rows, self._paths(partitions))
+    def replace(self, rows: DataFrame, notes: dict | None = None) -> int:
+        """Replace all rows, and return how many were written."""
+        return self._write(rows, self._paths(None), notes)
+
+    def rewrite(
+        self, partitions: Collection[str] | None, change: Callable[[DataFrame], DataFrame], notes: dict | None = None
+    ) -> None:
+        """Replace the rows that ``read(partitions)`` gives by ``change(those rows)``. Other files stay in place."""
+        paths = self._paths(partitions)
+        self._write(change(self._read(paths)), paths, notes)
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> int:
         """Add rows, and return how many were written."""
@@ -137,8 +147,7 @@ class Table:
         is_partitioned = set(self.version.folders.values()) - {MIXED}
         touched = self.partitions_of(changes) if is_partitioned else None
         if touched != {}:
-            merged = combine(self.read(touched), conform(changes, self.layout.columns))
-            self._write(merged, self._paths(touched), notes)
+            self.rewrite(touched, lambda stored: combine(stored, conform(changes, self.layout.columns)), notes)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert the rows, in place of any stored rows with their keys. A key must not move between partitions."""
@@ -148,9 +157,15 @@ class Table:
         """Remove the rows for which the condition is true, and return their number."""
         doomed = self.partitions_of(self.read().where(condition))
         if doomed or self._is_derived:
-            self.replace(self.read(doomed).where(~condition | condition.isNull()), doomed)
+            self.rewrite(doomed, lambda stored: stored.where(~condition | condition.isNull()))
         return sum(doomed.values())
 
+    def compact(self, most_folders: int = MOST_FOLDERS) -> None:
+        """Rewrite the partitions that consist of too many folders."""
+        crowded = [part for part, count in Counter(self.version.folders.values()).items() if count > most_folders]
+        if crowded:
+            self.rewrite(crowded, lambda stored: stored)
+
     def publish(self, view: str) -> None:
         """Show the table in the catalog as ``schema.name``, and keep that view current through later changes."""
         self._store_derived()
@@ -177,34 +192,44 @@ class Table:
             self.replace(self.read())
 
     def _partition(self) -> Column:
-        return F.expr(f"coalesce(string({self.layout.partition or 'NULL'}), 'none')")
+        return F.expr(self.layout.partition or "date(NULL)")
 
     def _paths(self, partitions: Collection[str] | None) -> list[str]:
         folders = self.version.folders
         return [path for path, part in folders.items() if partitions is None or part == MIXED or part in partitions]
 
-    def _write(self, rows: DataFrame, superseded: Collection[str], notes: dict | None = None) -> int:
-        before, change, written = self.version, f"change-{uuid.uuid4().hex}", Observation()
-        highest_id = "max(id)" if "id" in self.layout.columns else "max(0)"
-        rows = conform(rows, self.layout.columns).observe(
-            written, F.expr("count(*) AS row_count"), F.expr(f"coalesce({highest_id}, 0) AS last_id")
-        )
-        if self.layout.partition:
-            rows.withColumn("part", self._partition()).write.partitionBy("part").parquet(self.folder.path_of(change))
-            parts = {name: name.removeprefix("part=") for name in self.folder.list(change, "part=*")}
-        else:
-            rows.write.parquet(self.folder.path_of(f"{change}/part=all"))
-            parts = {"part=all": MIXED}
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if paths:
+            return self.spark.read.schema(ddl(self.layout.columns)).parquet(*paths)
+        rows = self._derive() if self._is_derived else self.spark.range(0).where("false").select()
+        return conform(rows, self.layout.columns)
 
-        dropped = set(superseded)
-        kept = {path: part for path, part in before.folders.items() if path not in dropped}
-        is_unseen = before.last_id is None and bool(kept)
+    def _write(self, rows: DataFrame, superseded: Collection[str], notes: dict | None = None) -> int:
+        written, highest_id = Observation(), "max(id)" if "id" in self.layout.columns else "max(0)"
+        totals = F.expr("count(*) AS row_count"), F.expr(f"coalesce({highest_id}, 0) AS last_id")
+        added = self._write_folders(conform(rows, self.layout.columns).observe(written, *totals))
+        row_count, last_id = written.get["row_count"], written.get["last_id"]
+
+        current, dropped = self.version, set(superseded)
+        if not dropped <= current.folders.keys():
+            raise RuntimeError(f"another job rewrote {self.layout.name} meanwhile; run this one again")
+        kept = {path: part for path, part in current.folders.items() if path not in dropped}
         self._commit(
-            folders=kept | {self.folder.path_of(f"{change}/{name}"): part for name, part in parts.items()},
-            last_id=None if is_unseen else max(before.last_id or 0, written.get["last_id"]),
-            notes=before.notes | (notes or {}),
+            folders=kept | added if row_count else kept,
+            last_id=None if kept and current.last_id is None else max(current.last_id or 0, last_id),
+            notes=current.notes | (notes or {}),
         )
-        return written.get["row_count"]
+        return row_count
+
+    def _write_folders(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows where no reader looks yet, and return the new folders with their partitions."""
+        change = f"change-{uuid.uuid4().hex}"
+        path = self.folder.path_of(change)
+        if not self.layout.partition:
+            rows.write.parquet(f"{path}/part=all")
+            return {f"{path}/part=all": MIXED}
+        rows.withColumn("part", self._partition()).write.partitionBy("part").parquet(path)
+        return {f"{path}/{name}": name.removeprefix("part=") for name in self.folder.list(change, "part=*")}
 
     def _commit(self, **changes) -> None:
         """Record the version after the one last seen. This fails if another writer got there first."""

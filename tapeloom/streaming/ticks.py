@@ -34,6 +34,8 @@ def ingest(batch: Batch, bronze: Table, rejects: Table, as_of: datetime) -> None
         bronze.append(ticks.withColumn("ingested_at", instant(as_of)), batch.notes)
     if not batch.is_in(rejects):
         rejects.append(messages.rejected_messages(batch.rows), batch.notes)
+    bronze.compact()
+    rejects.compact()
 
 
 def append_unseen(ticks: DataFrame, unique: Table) -> None:
@@ -42,6 +44,7 @@ def append_unseen(ticks: DataFrame, unique: Table) -> None:
     if unique.exists:
         unseen = unseen.join(unique.read(unique.partitions_of(ticks)), TICK_KEY, "left_anti")
     unique.append(unseen)
+    unique.compact()
 
 
 def update_daily_totals(ticks: DataFrame, counted: Table, daily: Table) -> None:
@@ -50,8 +53,8 @@ def update_daily_totals(ticks: DataFrame, counted: Table, daily: Table) -> None:
     The ticks are kept because a copy with a lower id displaces a counted tick, and a high or low cannot be undone.
     """
     days = counted.partitions_of(ticks)
-    counted.replace(clean_ticks(counted.read(days).unionByName(ticks)), days)
-    daily.replace(gold.daily_totals(counted.read(days)), days)
+    counted.rewrite(days, lambda stored: clean_ticks(stored.unionByName(ticks)))
+    daily.rewrite(days, lambda _: gold.daily_totals(counted.read(days)))
 
 
 def update_snapshot(ticks: DataFrame, snapshot: Table) -> None:

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.functions.times import in_utc
 from tapeloom.market import gold, marts, silver
-from tapeloom.settings import DEFAULT_RUN_TIME
+from tapeloom.settings import DEFAULT_RUN_TIME, parallelism
 from tapeloom.sources import schemas
 from tapeloom.sources.catalog import create_view
 from tapeloom.sources.files import Folder
 from tapeloom.sources.scratch import fresh_folder
 from tapeloom.sources.table import Layout, Table, by_day, by_week
 
+BATCH_BYTES_PER_TASK = 256 * 2**20
+
 INPUTS = {
     "stock_prices": schemas.STOCK_PRICES,
     "tick_messages": schemas.TICK_MESSAGES,
@@ -71,10 +73,12 @@ class Warehouse:
         return self.spark.read.schema(schemas.ddl(INPUTS[name])).parquet(self.input.path_of(f"{name}.parquet"))
 
     def landed_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """An input table as a stream of its files."""
+        """An input table as a stream of its files. A backlog is worked off in batches that the cluster can hold."""
         reader = self.spark.readStream.schema(schemas.ddl(INPUTS[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * parallelism(self.spark))
         # A file stream takes a single file only when it is named by a pattern.
         return reader.parquet(self.input.path_of(f"{{{name}.parquet}}"))
 

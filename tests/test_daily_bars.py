@@ -67,7 +67,7 @@ def test_categories_and_ranks_at_their_boundaries(spark, tmp_path, either_size):
 
 def test_null_returns_take_a_place_in_the_trailing_days(spark, tmp_path):
     returns = [None, 0.1, 0.1, None, None, None, None, None]
-    days = [{"id": n, "symbol": "A", "date": date(2025, 1, 1 + 3 * n), "daily_return": r} for n, r in enumerate(returns)]
+    days = [{"symbol": "A", "date": date(2025, 1, 1 + 3 * n), "daily_return": r} for n, r in enumerate(returns)]
     performance = Site(spark, tmp_path, daily_stock_summary=days).run(queries.stock_performance)
     trends = [row[1:] for row in values(performance, "date", "cumulative_return", "avg_return_5d", "volatility_5d")]
     assert trends == [(None, None, None), (0.1, 0.1, None), *[(0.2, 0.1, 0)] * 4, (0.2, 0.1, None), (0.2, None, None)]

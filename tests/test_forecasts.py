@@ -9,10 +9,21 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tapeloom.forecasting import jobs, queries, sql
 from tapeloom.forecasting.forecasts import FORECAST_MODELS
-from tapeloom.forecasting.lstm import Lstm
+from tapeloom.forecasting.lstm import Lstm, LstmPass
 from tapeloom.forecasting.recurrent import RecurrentForecaster
 from tapeloom.forecasting.sequences import BLOCK_SEQUENCES, STEPS
-from tests.helpers import NOW, Site, ago, assert_same_rows, records, run_sql, stopping_before_commit, tick, values, watching
+from tests.helpers import (
+    NOW,
+    Site,
+    ago,
+    assert_same_rows,
+    records,
+    run_sql,
+    stopping_before_commit,
+    tick,
+    values,
+    watching,
+)
 
 SMALL_LSTM = RecurrentForecaster(Lstm(width=8), rate=0.01)
 
@@ -101,12 +112,13 @@ def test_the_lstm_gradient_matches_finite_differences():
     weights = network.starting_weights(draw).astype(np.float64)
     inputs, targets = draw.random((4, 5)), draw.random(4)
 
-    def loss_and_gradient(at):
-        return network.gradient(at, inputs, targets, np.random.default_rng(1))
+    def learn(at):
+        reused = LstmPass(network, at, steps=5, count=4)
+        reused.learn(1 - inputs, targets, np.random.default_rng(2))
+        return reused.learn(inputs, targets, np.random.default_rng(1))
 
-    nudges = 1e-6 * np.eye(len(weights))
-    slopes = [(loss_and_gradient(weights + nudge)[0] - loss_and_gradient(weights - nudge)[0]) / 2e-6 for nudge in nudges]
-    assert np.allclose(loss_and_gradient(weights)[1], slopes, atol=1e-8)
+    slopes = [(learn(weights + nudge)[0] - learn(weights - nudge)[0]) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))]
+    assert np.allclose(learn(weights)[1], slopes, atol=1e-8)
 
 
 def test_a_long_history_trained_in_shards_still_learns_from_all_of_it(spark, tmp_path):

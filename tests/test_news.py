@@ -129,8 +129,9 @@ def test_rescoring_trains_once_and_a_reloaded_model_scores_the_same(spark, tmp_p
     examples = [("sales fall hard", 0), ("sales rise fast", 2), ("orders fall", 0), ("orders rise", 2)] * 5
     labelled = [{"id": id, "text": text, "label": label} for id, (text, label) in enumerate(examples)]
     headlines = ["Orders  RISE", "orders rise", "sales fall", None]
-    scores = [{"id": id, "scorer": "lexicon", "headline": text, "analyzed_at": NOW} for id, text in enumerate(headlines)]
-    scores += [{"id": 4, "scorer": "lexicon", "analyzed_at": ago(days=1)}, {"id": 5, "scorer": "model", "analyzed_at": NOW}]
+    recent = {"scorer": "lexicon", "analyzed_at": NOW}
+    scores = [{**recent, "id": id, "headline": text} for id, text in enumerate(headlines)]
+    scores += [{**recent, "id": 4, "analyzed_at": ago(days=1)}, {**recent, "id": 5, "scorer": "model"}]
     site = Site(spark, tmp_path, labelled_headlines=labelled, sentiment_scores=scores)
 
     first = site.run(queries.headline_rescoring)
@@ -144,6 +145,7 @@ def test_rescoring_trains_once_and_a_reloaded_model_scores_the_same(spark, tmp_p
     with mock.patch.object(HeadlineModel, "fit", side_effect=AssertionError("trained again")):
         second = site.run(queries.headline_rescoring, as_of=ago(hours=-1))
         assert_same_rows(second.drop("analyzed_at"), first.drop("analyzed_at"))
+        assert site.run(queries.headline_rescoring, only_new=True, as_of=ago(hours=-3)).count() == 0
         site.run(queries.build_vocabulary)
         with pytest.raises(AssertionError, match="trained again"):
             site.run(queries.headline_rescoring, as_of=ago(hours=-2))

@@ -21,15 +21,15 @@ from tests.helpers import ago, assert_same_rows, frame, records, values
 COLUMNS = {"id": "bigint", "key": "string", "at": "int", "value": "int"}
 
 
-@pytest.fixture
-def lopsided(spark):
+@pytest.fixture(params=[[], [None] * 15 + [50] * 30], ids=["short_ties", "long_ties"])
+def lopsided(spark, request):
     """Rows with one dominant key, a null key, many ties, and nulls in the order and the values."""
     draw = random.Random(7)
     rows = [
         {
             "id": id,
             "key": draw.choice(["hot"] * 6 + ["warm", "warm", None, f"cold{id % 9}"]),
-            "at": draw.choice([None, 50, 50, *draw.sample(range(150), 7)]),
+            "at": draw.choice([None, *range(150), *request.param]),
             "value": draw.choice([None, *range(-5, 20)]),
         }
         for id in range(400)
@@ -37,6 +37,10 @@ def lopsided(spark):
     return frame(spark, COLUMNS, rows)
 
 
+def first_copies(rows):
+    return rows.join(rows.groupBy("key", "at").agg(F.min("id").alias("id")).select("id"), "id")
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -71,22 +75,33 @@ def test_rank_keeps_ties_together(lopsided, either_size):
     assert_same_rows(ranked.select(*COLUMNS, "rank"), lopsided.withColumn("rank", plain))
 
 
+def test_figures_count_repeated_rows_once(lopsided, either_size):
+    slicing = Slicing.fit(lopsided, ["key"], ["at"])
+    sliced = windows.with_figures(lopsided, slicing, {"total": windows.running_sum("value")}, first_by=["id"])
+    plain = first_copies(lopsided).withColumn("total", F.sum("value").over(Window.partitionBy("key").orderBy("at")))
+    assert_same_rows(sliced.select(plain.columns), plain)
+
+
+def test_long_ties_are_noticed(lopsided, as_if_large, request):
+    assert Slicing.fit(lopsided, ["key"], ["at"]).has_long_ties == (request.node.callspec.id == "long_ties")
+
+
 def nearby(window):
     return {"ids": F.collect_list("id").over(window.rowsBetween(-30, 2))}
 
 
 def test_neighbours_reach_across_several_slices(lopsided, either_size):
     slicing = Slicing.fit(lopsided, ["key"], ["at"])
-    sliced = windows.with_neighbours(lopsided, slicing, nearby, before=30, after=2, first_by=["id"])
-    firsts = lopsided.join(lopsided.groupBy("key", "at").agg(F.min("id").alias("id")).select("id"), "id")
-    assert_same_rows(sliced, firsts.withColumns(nearby(Window.partitionBy("key").orderBy("at"))))
+    sliced = windows.with_neighbours(lopsided, slicing, nearby, ["at", "id"], before=30, after=2, first_by=["id"])
+    assert_same_rows(sliced, first_copies(lopsided).withColumns(nearby(Window.partitionBy("key").orderBy("at"))))
 
 
 @hypothesis_settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.sampled_from(["hot", "other", None]), st.none() | st.integers(-9, 200)), max_size=60))
 def test_cuts_fitted_on_other_rows_are_still_exact(spark, lopsided, as_if_large, pairs):
     rows = frame(spark, COLUMNS, [{"id": id, "key": key, "at": at} for id, (key, at) in enumerate(pairs)])
-    sliced = windows.with_neighbours(rows, Slicing.fit(lopsided, ["key"], ["at", "id"]), nearby, before=30, after=2)
+    slicing = Slicing.fit(lopsided, ["key"], ["at", "id"])
+    sliced = windows.with_neighbours(rows, slicing, nearby, ["at", "id"], before=30, after=2)
     assert_same_rows(sliced, rows.withColumns(nearby(Window.partitionBy("key").orderBy("at", "id"))))
 
 
@@ -99,7 +114,7 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly_however_they_cluster(spark
 
 def test_without_large_groups_cleaning_and_windows_share_one_shuffle_and_sort(lopsided):
     slicing = Slicing.fit(lopsided, ["key"], ["at"])
-    plan = plan_of(windows.with_neighbours(lopsided, slicing, nearby, before=30, after=2, first_by=["id"]))
+    plan = plan_of(windows.with_neighbours(lopsided, slicing, nearby, ["at"], before=30, after=2, first_by=["id"]))
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
 
 

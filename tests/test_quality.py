@@ -67,10 +67,11 @@ def test_relationships_keep_repeats_and_ignore_null_keys(column, either_size):
     assert values(checks.relationships(children, "x", parents, "x"), "x") == [2] * 9
 
 
-def test_sequences_with_groups_steps_and_repeats(column, either_size):
-    rows = column("int", *range(0, 40, 2), 44, *[46] * 30, None, ("h", 1), ("h", 3), ("h", 4))
+@pytest.mark.parametrize("copies", [2, 30])
+def test_sequences_with_groups_steps_and_repeats(column, either_size, copies):
+    rows = column("int", *range(0, 40, 2), *[44] * copies, 46, None, ("h", 1), ("h", 3), ("h", 4))
     offending = checks.sequential_values(rows, "x", step=2, group_by=["part"])
-    assert values(offending, *offending.columns) == [("g", 44, 38, 1), ("g", 46, 44, 30), ("h", 4, 3, 1)]
+    assert values(offending, *offending.columns) == [("g", 44, 38, 1), ("g", 44, 44, copies - 1), ("h", 4, 3, 1)]
 
 
 def test_sequences_of_times(column):

@@ -11,10 +11,9 @@ from tests.helpers import frame, values
 
 @pytest.fixture
 def frames(spark):
-    return {
-        "first": frame(spark, {"id": "int", "lucky": "string"}, [{"id": 1, "lucky": "pi"}]),
-        "second": frame(spark, {"a.b": "boolean", "LUCKY": "int", "id": "bigint"}, [{"id": 2, "LUCKY": 7, "a.b": True}]),
-    }
+    first = frame(spark, {"id": "int", "lucky": "string"}, [{"id": 1, "lucky": "pi"}])
+    second = frame(spark, {"a.b": "boolean", "LUCKY": "int", "id": "bigint"}, [{"id": 2, "LUCKY": 7, "a.b": True}])
+    return {"first": first, "second": second}
 
 
 def test_a_stacked_column_has_its_first_type_unless_overridden(frames):
@@ -52,7 +51,8 @@ def test_tidying_columns(spark):
 
 def test_pivot_with_other_comparisons_and_aggregates(spark):
     rows = spark.range(5).selectExpr("id % 2 AS parity", "id")
-    assert values(tables.pivot(rows, ["parity"], "id", [3, 9], compare=ge), "parity", "_3", "_9") == [(0, 1, 0), (1, 1, 0)]
+    at_least = tables.pivot(rows, ["parity"], "id", [3, 9], compare=ge)
+    assert values(at_least, "parity", "_3", "_9") == [(0, 1, 0), (1, 1, 0)]
     widest = tables.pivot(rows, [], "parity", [0, 7], F.max, F.col("id"), None, name="top_{}".format)
     assert values(widest, "top_0", "top_7") == [(4, None)]
 

@@ -118,7 +118,7 @@ def test_each_symbol_gets_one_call_and_a_failure_becomes_its_report(site, tmp_pa
 
         def complete(self, prompt, sampling):
             with calls.open("a") as record:
-                record.write(f"{sampling.temperature} {sampling.top_p} {sampling.max_tokens} {sampling.timeout_seconds}\n")
+                print(sampling.temperature, sampling.top_p, sampling.max_tokens, sampling.timeout_seconds, file=record)
             if "BARE" in prompt:
                 raise ConnectionError("refused")
             return "\n A made-up answer. "
@@ -130,7 +130,8 @@ def test_each_symbol_gets_one_call_and_a_failure_becomes_its_report(site, tmp_pa
         ("BARE", "Unable to generate report: refused", "moody-1", NOW),
         *[(symbol, "A made-up answer.", "moody-1", NOW) for symbol in ("FULL", "HOLLOW")],
     ]
-    assert values(reports, "symbol", "data_snapshot") == values(site.run(queries.context_json), "symbol", "data_snapshot")
+    documents = site.run(queries.context_json).select("symbol", "data_snapshot")
+    assert_same_rows(reports.select(documents.columns), documents)
     assert calls.read_text().splitlines() == ["0.3 0.9 200 120"] * 3
     assert values(site.open().reports.read(), "id") == [9, 10, 11, 12]
 

@@ -1,5 +1,6 @@
 """Stored tables, logs, topics, databases and scratch space."""
 
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -73,6 +74,32 @@ def test_another_job_finds_the_newest_of_many_versions(spark, tmp_path, table, n
     assert values(other.read(), "id") == list(range(1, 10))
 
 
+def test_compaction_rewrites_only_crowded_partitions(table, notes):
+    for id in (4, 5):
+        table.append(notes((id, MONDAY, "more")))
+    table.compact(most_folders=2)
+    assert (values(table.read(), "id"), len(table.version.folders)) == ([1, 2, 3, 4, 5], 3)
+    assert {Path(folder).name for folder in table.unused_folders()} == {"part=2025-03-10"}
+
+
+@contextmanager
+def meanwhile(table, action):
+    """Let another job act after the table has written its files and before it records them."""
+    write = table._write_folders
+    with mock.patch.object(table, "_write_folders", lambda rows: (write(rows), action())[0]):
+        yield
+
+
+def test_a_purge_keeps_rows_appended_meanwhile_but_yields_to_another_rewrite(spark, tmp_path, table, notes):
+    other = Table(spark, str(tmp_path), NOTES)
+    with meanwhile(table, lambda: other.append(notes((4, MONDAY, "arrived")))):
+        table.delete(F.col("id") == 1)
+    assert values(table.read(), "id") == [2, 3, 4]
+    with meanwhile(table, lambda: other.replace(other.read())), pytest.raises(RuntimeError, match="another job"):
+        table.delete(F.col("id") == 2)
+    assert values(table.read(), "id") == [2, 3, 4]
+
+
 def test_adopted_files_are_used_in_place_and_left_alone(spark, tmp_path, notes):
     source = str(tmp_path / "given")
     notes((70, MONDAY, "a"), (80, TUESDAY, "b")).write.parquet(source)

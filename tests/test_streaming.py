@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order and batch sizes, and across stops and restarts."""
 
+import json
 import random
 from collections import defaultdict
 from decimal import Decimal
@@ -63,12 +64,23 @@ def run_roughly(site, query, name, table, last_written):
 
 def test_ingestion_stores_every_message_once(site, sample):
     site.land(stock_prices=[tick(500, "OLD", 0, 1)])
-    result = run_roughly(site, queries.ingest_ticks_stream, "tick_messages", sample("tick_messages"), "rejected_messages")
+    messages = sample("tick_messages")
+    result = run_roughly(site, queries.ingest_ticks_stream, "tick_messages", messages, "rejected_messages")
     assert_same_rows(result, run_sql(site.input, ACCEPTED_TICKS))
     assert_same_rows(site.open().table(ticks.REJECTED_MESSAGES).read(), run_sql(site.input, REJECTED_MESSAGES))
     assert values(site.open().bronze.read(), "id") == list(range(500, 501 + result.count()))
 
 
+def test_extreme_messages_stop_no_stream(site):
+    # These messages are made up for this test.
+    times = ["0001-01-01T00:00:00Z", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59Z"]
+    texts = [json.dumps({"symbol": "A", "price": 1, "volume": 2**63 - 1, "event_time": time}) for time in times]
+    texts += ["[" * 5000, '{"price": ' + "9" * 5000 + "}", '{"price": 1e-99999999999}', "\0"]
+    site.land(tick_messages=[{"msg_offset": offset, "msg_value": text} for offset, text in enumerate(texts)])
+    assert values(site.run(queries.ingest_ticks_stream), "msg_offset") == [0, 1, 2]
+    assert values(site.run(queries.stream_live_snapshot), "symbol", "ma5") == [("A", 1)]
+
+
 def test_each_key_keeps_one_whole_valid_copy(site, contested_ticks):
     result = run_roughly(site, queries.stream_dedupe_ticks, "stock_prices", contested_ticks, "live_unique_ticks")
     keys = run_sql(site.input, f"SELECT symbol, event_time FROM ({CLEAN_TICKS})")

@@ -109,7 +109,8 @@ def test_publishing_falls_back_on_the_callers_symbols(spark, tmp_path, watchlist
 
 def test_silver_drops_invalid_ticks_before_repeats_and_reports_its_counts(spark, tmp_path):
     ticks = [tick(10 + n, "A", n, 10 + n) for n in range(6)]
-    ticks += [tick(1, "A", 0, 99, volume=0), tick(2, "A", 1, -1), tick(3, "A", 2, 99, volume=None), tick(99, "A", 3, 99)]
+    ticks += [tick(1, "A", 0, 99, volume=0), tick(2, "A", 1, -1), tick(3, "A", 2, 99, volume=None)]
+    ticks.append(tick(99, "A", 3, 99))
     lake = Site(spark, tmp_path, stock_prices=ticks).open()
     for _ in range(2):
         assert jobs.rebuild_silver(lake) == jobs.SilverReport(rows_read=10, rows_removed=4, rows_written=6)
@@ -190,4 +191,5 @@ def test_the_purge_spares_the_cutoff_null_times_and_model_scores(spark, tmp_path
     assert jobs.purge_expired(site.open()) == {"silver": 0, "bronze": 1, "sentiment": 1}
     assert jobs.purge_expired(site.open()) == {"silver": 0, "bronze": 0, "sentiment": 0}
     lake = site.open()
-    assert [values(table.read(), "id") for table in (lake.bronze, lake.silver, lake.scores)] == [[1, 2, 3], [0, 1, 2], [1]]
+    survivors = [values(table.read(), "id") for table in (lake.bronze, lake.silver, lake.scores)]
+    assert survivors == [[1, 2, 3], [0, 1, 2], [1]]
