@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.forecasting.autoregression import RidgeForecaster
 from tapeloom.forecasting.recurrent import RecurrentForecaster
-from tapeloom.plans.nightly import nightly_refresh
+from tapeloom.market.jobs import EmptyBatchError
+from tapeloom.plans.nightly import RefreshStopped, nightly_refresh
 from tapeloom.serving.clients import HttpClient
 from tapeloom.settings import build_session
 from tapeloom.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -42,7 +43,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tapeloom").setLevel(logging.INFO)
     spark = build_session(f"tapeloom {name}")
-    jobs[name](spark, **_with_objects(spark, options)).show(rows, truncate=60)
+    try:
+        jobs[name](spark, **_with_objects(spark, options)).show(rows, truncate=60)
+    except (RefreshStopped, EmptyBatchError, FileNotFoundError) as error:
+        raise SystemExit(f"{name} stopped at run time {options['as_of'].isoformat()}: {error}") from error
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:

@@ -82,18 +82,12 @@ def active_price_blocks(lake: Warehouse) -> DataFrame:
     return price_blocks(price_history(lake.ticks(), lake.watchlist.read()))
 
 
-def train_forecasters(lake: Warehouse, blocks: DataFrame, forecaster: Forecaster) -> DataFrame:
-    """Train every symbol's model afresh, replace the table ``forecast_models``, and return it."""
-    store = lake.table(FORECAST_MODELS)
+def train_and_predict(lake: Warehouse, forecaster: Forecaster) -> DataFrame:
+    """Train every symbol's model afresh into ``forecast_models``, and return the blocks with its predictions."""
+    blocks, store = materialize(active_price_blocks(lake)), lake.table(FORECAST_MODELS)
     trained = store.replace(forecaster.fit(blocks).withColumn("model_type", F.lit(forecaster.name)))
     log.info("trained %d %s models", trained, forecaster.name)
-    return store.read()
-
-
-def train_and_predict(lake: Warehouse, forecaster: Forecaster) -> DataFrame:
-    """Train every symbol's model, and return the blocks with its predictions for the held-out and the next prices."""
-    blocks = materialize(active_price_blocks(lake))
-    return materialize(forecasts.predict_blocks(blocks, train_forecasters(lake, blocks, forecaster), forecaster))
+    return materialize(forecasts.predict_blocks(blocks, store.read(), forecaster))
 
 
 def forecast_prices(lake: Warehouse, forecaster: Forecaster = DEFAULT_FORECASTER) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tapeloom.forecasting import evaluation, forecasts, jobs, sequences
 from tapeloom.forecasting.direction import DirectionModel, split_samples
 from tapeloom.forecasting.features import FEATURE_SCALING, Z_FEATURES, Scaling
-from tapeloom.forecasting.forecasts import Forecaster
+from tapeloom.forecasting.forecasts import FORECAST_MODELS, Forecaster
+from tapeloom.forecasting.lstm import Lstm
 from tapeloom.forecasting.recurrent import RecurrentForecaster
 from tapeloom.market.silver import TICK_KEY
 from tapeloom.operators.holdout import accuracy_by_split
@@ -97,11 +98,16 @@ def price_forecasts(
 
 
 def train_recurrent_forecasters(
-    spark: SparkSession, input_dir: str, forecaster: RecurrentForecaster | None = None, **run
+    spark: SparkSession, input_dir: str, width: int = 64, layers: int = 2, epochs: int = 30, seed: int = 0, **run
 ) -> DataFrame:
-    """Train a two-layer LSTM of width 64 per active symbol for 30 epochs, and store the weights as a table."""
+    """Train an LSTM per active symbol on its whole history, and store the weights in the table ``forecast_models``.
+
+    The result describes each stored model by its size, its training loss and its held-out mean absolute error.
+    """
     lake = Warehouse(spark, input_dir, **run)
-    return jobs.train_forecasters(lake, jobs.active_price_blocks(lake), forecaster or RecurrentForecaster())
+    predicted = jobs.train_and_predict(lake, RecurrentForecaster(Lstm(width, layers), epochs, seed=seed))
+    models = lake.table(FORECAST_MODELS).read().selectExpr("* EXCEPT (weights)", "size(weights) AS weight_count")
+    return models.join(forecasts.holdout_errors(predicted), "symbol")
 
 
 def evaluate_predictions(spark: SparkSession, input_dir: str, **run) -> DataFrame:

@@ -18,8 +18,8 @@ _TURN = "struct(requested_at, request_id)"
 
 
 def active_symbols(watchlist: DataFrame) -> DataFrame:
-    """The ``symbol`` of every active entry."""
-    return watchlist.where("is_active").select("symbol")
+    """Every active ``symbol``, once."""
+    return watchlist.where("is_active").select("symbol").distinct()
 
 
 def list_active(watchlist: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def list_active(watchlist: DataFrame) -> DataFrame:
 
 def restrict_to_active(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The rows whose symbol is active."""
-    return lookup(rows, active_symbols(watchlist), "symbol", "left_semi")
+    return lookup(rows, watchlist.where("is_active").select("symbol"), "symbol", "left_semi")
 
 
 def seed_entries(watchlist: DataFrame, requests: DataFrame, as_of: datetime) -> DataFrame:

@@ -23,7 +23,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     frequent = _frequent_keys(rows, key)
     if frequent is None:
         return rows.join(table, key, how)
-    salt = f"pmod(xxhash64({', '.join(map(quoted, rows.columns))}), coalesce(_salts, 1))"
+    row_hash = f"xxhash64({', '.join(map(quoted, rows.columns))})"
+    # A null key matches nothing, so its rows may go anywhere.
+    salt = f"IF({quoted(key)} IS NULL, {row_hash}, pmod({row_hash}, coalesce(_salts, 1)))"
     every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1))"
     salted = rows.join(frequent, key, "left").selectExpr("*", f"{salt} AS _salt").drop("_salts")
     copied = table.join(frequent, key, "left").selectExpr("*", f"{every_salt} AS _salt").drop("_salts")
@@ -69,10 +71,9 @@ def _measure(table: DataFrame) -> int:
 
 def _frequent_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """The keys that fill several slices, with how many. There are fewer of them than slices, so they are broadcast."""
-    sampled = sample_slices(rows)
-    if sampled is None:
+    sample = sample_slices(rows)
+    if sample is None:
         return None
-    sample, per_slice = sampled
-    frequent = sample.groupBy(key).agg(F.expr(f"count(*) DIV {per_slice} AS _salts")).where("_salts > 1")
+    frequent = sample.rows.groupBy(key).agg(F.expr(f"count(*) DIV {sample.per_slice} AS _salts")).where("_salts > 1")
     fetched = frequent.toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(fetched, frequent.schema)) if fetched.num_rows else None

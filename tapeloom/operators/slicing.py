@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,16 +27,24 @@ SAMPLED_ROWS_PER_SLICE = 32
 MOST_SLICES = 2**16
 
 
-def sample_slices(df: DataFrame, row_count: int | None = None) -> tuple[DataFrame, int] | None:
-    """A sample of the rows and the number of sampled rows that stand for one slice; None if no group can be large."""
+class Sample(NamedTuple):
+    """Some rows of a table, how many of them stand for one slice, and how many tasks the table can keep busy."""
+
+    rows: DataFrame
+    per_slice: int
+    tasks: int
+
+
+def sample_slices(df: DataFrame, row_count: int | None = None) -> Sample | None:
+    """Sample a table, unless it is too small to hold a large group."""
     spark = df.sparkSession
     row_count = df.count() if row_count is None else row_count
-    slices = min(MOST_SLICES, SLICES_PER_TASK * settings.parallelism(spark))
-    slice_rows = max(settings.min_slice_rows(spark), math.ceil(row_count / slices))
+    tasks = settings.parallelism(spark)
+    slice_rows = max(settings.min_slice_rows(spark), math.ceil(row_count / min(MOST_SLICES, SLICES_PER_TASK * tasks)))
     if row_count < 2 * slice_rows:
         return None
     per_slice = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
-    return df.sample(fraction=per_slice / slice_rows, seed=1), per_slice
+    return Sample(df.sample(fraction=per_slice / slice_rows, seed=1), per_slice, min(tasks, row_count // slice_rows))
 
 
 def _struct(expressions: Sequence[str]) -> str:
@@ -58,6 +67,7 @@ class Slicing:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    tasks: int | None = None
     cuts: DataFrame | None = None
     cut_count: int = 0
     large_key_hashes: tuple[int, ...] = ()
@@ -69,16 +79,15 @@ class Slicing:
 
         The result serves any similar rows, so fit on a stored table rather than on a costly plan derived from it.
         """
-        uncut = cls(tuple(keys), tuple(order))
-        sampled = sample_slices(df, row_count)
-        if sampled is None:
-            return uncut
-        sample, step = sampled
+        sample = sample_slices(df, row_count)
+        if sample is None:
+            return cls(tuple(keys), tuple(order))
+        uncut, step = cls(tuple(keys), tuple(order), sample.tasks), sample.per_slice
         is_cut_at = f"""i % {step} = 0 AND i BETWEEN {step} AND size(places) - {step}
                         AND (i = {step} OR place != get(places, i - {step}))"""
         cut = f"struct(place, place <=> get(places, i + {step}) AS is_long_tie)"
         cuts = (
-            sample.selectExpr(f"{_place(keys, order)} AS place")
+            sample.rows.selectExpr(f"{_place(keys, order)} AS place")
             .groupBy("place.key")
             .agg(F.expr("sort_array(collect_list(place)) AS places"))
             .selectExpr(f"posexplode(array_compact(transform(places, (place, i) -> IF({is_cut_at}, {cut}, NULL))))")
@@ -139,6 +148,10 @@ class Slicing:
                 THEN struct(_passed - 1 - _last.nth AS {GROUP}, 4 * _passed AS {SLICE}) END"""
         return rows.selectExpr("*", f"inline(array({numbers}))").drop("_place", "_passed", "_next", "_last")
 
+    def shuffle(self, assigned: DataFrame) -> DataFrame:
+        """Bring each slice's rows together. The task count is fixed, as Spark would merge narrow rows into too few."""
+        return assigned.repartition(self.tasks, *self.partition) if self.tasks else assigned
+
     def large_groups(self, df: DataFrame) -> DataFrame:
         """Like :meth:`assign`, for the rows of the groups that are cut and no others."""
         return self.assign(df.where(self._may_be_large)).where(f"{SLICE} IS NOT NULL")

@@ -84,7 +84,8 @@ def with_figures(
     """Add row numbers, running aggregates and group totals under the given names."""
     if first_by and slicing.has_long_ties:
         return with_figures(_first_copies(df, slicing.keys, slicing, first_by), slicing, figures)
-    rows = _with_local_figures(_without_repeats(slicing.assign(df), slicing, first_by), slicing, figures)
+    rows = _without_repeats(slicing.shuffle(slicing.assign(df)), slicing, first_by)
+    rows = _with_local_figures(rows, slicing, figures)
     if not slicing.is_cut:
         return rows.drop(SLICE)
     return _with_carried_figures(rows, _first_copies(slicing.large_groups(df), [SLICE], slicing, first_by), figures)
@@ -128,7 +129,7 @@ def with_neighbours(
         if count and slicing.is_cut:
             large = slicing.large_groups(df.select(*dict.fromkeys([*slicing.keys, *uses, *first_by])))
             rows = rows.unionByName(_borrowed_rows(large, slicing, count, reverse, first_by), allowMissingColumns=True)
-    rows = _without_repeats(rows, slicing, first_by).withColumns(columns(slicing.window()))
+    rows = _without_repeats(slicing.shuffle(rows), slicing, first_by).withColumns(columns(slicing.window()))
     return rows.where("NOT _borrowed").drop(GROUP, SLICE, "_borrowed")
 
 

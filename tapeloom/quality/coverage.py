@@ -25,8 +25,8 @@ def calendar_coverage(
     def period_of(day: str) -> str:
         return f"int(timestampdiff({period}, TIMESTAMP_NTZ '{start}', CAST({day} AS timestamp_ntz))) + 1"
 
-    first_day = f"greatest({utc_date_sql('added_at')}, DATE '{start}')"
-    expected = watchlist.where("is_active").selectExpr("symbol", f"{period_of(first_day)} AS _expected_from")
+    first_day = f"min(greatest({utc_date_sql('added_at')}, DATE '{start}'))"
+    expected = watchlist.where("is_active").groupBy("symbol").agg(F.expr(f"{period_of(first_day)} AS _expected_from"))
     additions = expected.groupBy(F.expr(f"_expected_from AS {number}")).agg(F.expr("count(*) AS _added"))
 
     rows = summary.where(f"date >= DATE '{start}'").selectExpr("symbol", f"{period_of('date')} AS {number}")

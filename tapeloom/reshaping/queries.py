@@ -9,6 +9,7 @@ from tapeloom.functions.arithmetic import safe_add, safe_divide, safe_subtract
 from tapeloom.functions.keys import surrogate_key
 from tapeloom.functions.urls import url_host, url_parameter, url_path
 from tapeloom.operators.joins import lookup
+from tapeloom.operators.topk import deduplicate
 from tapeloom.reshaping import tables
 from tapeloom.warehouse import Warehouse
 
@@ -19,7 +20,8 @@ def pivot_sector_volume(spark: SparkSession, input_dir: str, sectors: Sequence[s
     """Give each date's traded volume in one column per chosen sector."""
     lake = Warehouse(spark, input_dir, **run)
     volumes = lake.daily_summary.read().select("symbol", "date", "volume")
-    labelled = lookup(volumes, lake.watchlist.read().select("symbol", "sector"), "symbol")
+    entries = deduplicate(lake.watchlist.read(), ["symbol"], ["id"])
+    labelled = lookup(volumes, entries.select("symbol", "sector"), "symbol")
     return tables.pivot(labelled, ["date"], "sector", sectors, then_value=F.zeroifnull("volume"))
 
 

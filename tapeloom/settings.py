@@ -23,7 +23,8 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a shuffled stage can be spread over."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def build_session(app_name: str = "tapeloom") -> SparkSession:

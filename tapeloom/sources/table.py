@@ -144,9 +144,9 @@ class Table:
 
         ``changes`` may be read more than once, so it should be stored or cheap.
         """
-        is_partitioned = set(self.version.folders.values()) - {MIXED}
-        touched = self.partitions_of(changes) if is_partitioned else None
-        if touched != {}:
+        can_spare_folders = any(part != MIXED for part in self.version.folders.values())
+        touched = self.partitions_of(changes) if can_spare_folders else None
+        if touched or not can_spare_folders:
             self.rewrite(touched, lambda stored: combine(stored, conform(changes, self.layout.columns)), notes)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:

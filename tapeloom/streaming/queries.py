@@ -60,9 +60,9 @@ def stream_daily_metrics(
 ) -> DataFrame:
     """Keep each symbol's daily open, high, low, close and volume current as ticks arrive."""
     lake = Warehouse(spark, input_dir, **run)
-    counted, table = lake.table(ticks.LIVE_DAILY_TICKS), lake.table(ticks.LIVE_DAILY)
-    valid = _valid_ticks(lake, source).select(*counted.layout.columns)
-    run_stream(lake, "daily_metrics", valid, lambda batch: ticks.update_daily_totals(batch.rows, counted, table), every)
+    seen, table = lake.table(ticks.LIVE_DAILY_TICKS), lake.table(ticks.LIVE_DAILY)
+    valid = _valid_ticks(lake, source).select(*seen.layout.columns)
+    run_stream(lake, "daily_metrics", valid, lambda batch: ticks.update_daily_totals(batch.rows, seen, table), every)
     return table.read()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapeloom.functions.times import instant
 from tapeloom.market import gold, messages
 from tapeloom.market.silver import TICK_KEY, clean_ticks
+from tapeloom.operators.joins import lookup
 from tapeloom.sources import schemas
 from tapeloom.sources.logs import with_new_ids
 from tapeloom.sources.table import Layout, Table, by_day
@@ -47,14 +48,19 @@ def append_unseen(ticks: DataFrame, unique: Table) -> None:
     unique.compact()
 
 
-def update_daily_totals(ticks: DataFrame, counted: Table, daily: Table) -> None:
-    """Merge ticks into those ``counted`` so far, and roll the days that they fall on up again.
+def update_daily_totals(ticks: DataFrame, seen: Table, daily: Table) -> None:
+    """Append ticks to those ``seen`` so far, and roll up again the symbols and days that they belong to.
 
-    The ticks are kept because a copy with a lower id displaces a counted tick, and a high or low cannot be undone.
+    The ticks are kept because a copy with a lower id displaces a counted tick, and a high or low cannot be undone. A
+    replayed batch only adds more copies, which count once.
     """
-    days = counted.partitions_of(ticks)
-    counted.rewrite(days, lambda stored: clean_ticks(stored.unionByName(ticks)))
-    daily.rewrite(days, lambda _: gold.daily_totals(counted.read(days)))
+    days, symbols = seen.partitions_of(ticks), ticks.select("symbol").distinct()
+    had_ticks = seen.exists
+    seen.append(ticks)
+    affected = lookup(seen.read(days), symbols, "symbol", "left_semi") if had_ticks else ticks
+    totals = gold.daily_totals(clean_ticks(affected))
+    daily.rewrite(days, lambda stored: stored.join(symbols, "symbol", "left_anti").unionByName(totals))
+    seen.compact()
 
 
 def update_snapshot(ticks: DataFrame, snapshot: Table) -> None:

@@ -64,7 +64,7 @@ class Warehouse:
         self.input = Folder(spark, input_dir)
         self.output = Folder(spark, output_dir or fresh_folder(spark, "warehouse"))
         if not self.input.exists():
-            raise FileNotFoundError(self.input.path)
+            raise FileNotFoundError(f"there is no input folder {self.input.path}")
         self.catalog_schema = catalog_schema or f"tapeloom_{hashlib.sha1(self.output.path.encode()).hexdigest()[:12]}"
         self._tables: dict[str, Table] = {}
 
@@ -94,7 +94,9 @@ class Warehouse:
 
     def publish_view(self, name: str, source: Table, query: str) -> DataFrame:
         """Publish ``query``, which reads ``{source}``, as a view that follows all later changes to that table."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.catalog_schema} LOCATION ?", [self.output.path])
+        # Dropping a schema removes its location, so that must not be a folder with tables in it.
+        location = self.output.path_of("_catalog")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.catalog_schema} LOCATION ?", [location])
         source_name, view = f"{self.catalog_schema}.{source.layout.name}", f"{self.catalog_schema}.{name}"
         source.publish(source_name)
         create_view(self.spark, view, query.format(source=source_name))

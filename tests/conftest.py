@@ -6,9 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tapeloom import settings
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import large_table_paths
 
 
 @pytest.fixture(scope="session")
@@ -38,13 +36,8 @@ def samples() -> Path:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths meant for large ones: groups are sliced, and lookups are salted."""
-    limits = {settings.MIN_SLICE_ROWS: 2, settings.MAX_BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    for name, value in limits.items():
-        spark.conf.set(name, str(value))
-    yield
-    for name in limits:
-        spark.conf.unset(name)
+    with large_table_paths(spark):
+        yield
 
 
 @pytest.fixture(params=["as_is", "as_if_large"])

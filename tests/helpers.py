@@ -2,8 +2,10 @@
 
 import math
 import uuid
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
@@ -16,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tapeloom.settings import DEFAULT_RUN_TIME as NOW
+from tapeloom import settings
 from tapeloom.sources import schemas
 from tapeloom.sources.table import Table
 from tapeloom.warehouse import Warehouse
 
+NOW = settings.DEFAULT_RUN_TIME
+
 
 def ago(**span) -> datetime:
     return NOW - timedelta(**span)
@@ -80,6 +84,29 @@ class Site:
         return query(self.spark, str(self.input), output_dir=str(self.output), **options)
 
 
+@contextmanager
+def large_table_paths(spark):
+    """Make small tables take the paths meant for large ones: groups are sliced, and lookups are salted."""
+    limits = {settings.MIN_SLICE_ROWS: 2, settings.MAX_BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    for name, value in limits.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+
+
+def run_side_by_side(spark, queries, tables: Path, scratch: Path) -> dict[Callable, Future]:
+    """Run many small jobs, each with an output folder of its own. One at a time, they would leave most cores idle."""
+
+    def run(query) -> pa.Table:
+        return query(spark, str(tables), output_dir=str(scratch / query.__name__)).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
@@ -140,8 +167,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.column_names == expected.column_names
     assert [_kind(kind) for kind in actual.schema.types] == [_kind(kind) for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert _close(got, wanted), f"{got} != {wanted}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name].cast(actual[name].type)):
+            for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert _close(got, wanted), f"{name} should be {wanted!r} in {actual.slice(row, 1).to_pylist()}"
 
 
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
@@ -154,13 +184,9 @@ def _kind(kind: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(kind) else str(kind)
 
 
-def _sorted_rows(table: pa.Table) -> list[list]:
-    rows = [
-        [value.astimezone(timezone.utc) if isinstance(value, datetime) else value for value in row.values()]
-        for row in table.to_pylist()
-    ]
-    exact = [index for index, kind in enumerate(table.schema.types) if not _kind(kind).endswith(("double", "float"))]
-    return sorted(rows, key=lambda row: [repr(row[index]) for index in exact])
+def _sorted(table: pa.Table) -> pa.Table:
+    exact = [field for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    return table.sort_by([(field.name, "ascending") for field in exact])
 
 
 def _close(a, b) -> bool:

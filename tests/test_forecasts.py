@@ -132,12 +132,15 @@ def test_a_long_history_trained_in_shards_still_learns_from_all_of_it(spark, tmp
 
 def test_the_full_size_network_trains_the_same_however_it_is_partitioned(spark, tmp_path, request):
     site = site_with(spark, tmp_path, A=wave(120), B=wave(70))
-    first = site.run(queries.train_recurrent_forecasters)
+    trained = site.run(queries.train_recurrent_forecasters)
     weight_count = 4 * 64 * (1 + 64 + 1) + 4 * 64 * (64 + 64 + 1) + 64 + 1
-    assert [len(weights) for weights in values(first, "weights")] == [weight_count] * 2
-    assert max(values(first, "train_loss")) < 0.15
+    assert values(trained, "symbol", "weight_count") == [("A", weight_count), ("B", weight_count)]
+    assert max(values(trained, "train_loss")) < 0.15
+
+    first = site.open().table(FORECAST_MODELS).read()
     request.getfixturevalue("as_if_large")
-    assert_same_rows(site.run(queries.train_recurrent_forecasters), first)
+    site.run(queries.train_recurrent_forecasters)
+    assert_same_rows(site.open().table(FORECAST_MODELS).read(), first)
 
 
 def test_evaluation_has_strict_bounds_and_can_be_stopped_and_repeated(spark, tmp_path):

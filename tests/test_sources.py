@@ -7,6 +7,7 @@ from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tapeloom.market.jobs import refresh_database_table
@@ -171,9 +172,27 @@ def test_kafka_offsets_become_unique_across_partitions(spark):
     assert set(values(messages, "msg_key", "msg_value")) == {("A", "é")}
 
 
-def test_a_database_refresh_keeps_values_and_the_dependent_view(spark, tmp_path):
+@pytest.fixture
+def database(spark, tmp_path):
+    """A fresh database inside the session's own process."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = Database("jdbc:derby:memory:refresh;create=true", connections=3)
+    return Database(f"jdbc:derby:memory:{tmp_path.name};create=true", connections=3)
+
+
+def test_a_refill_that_inserted_rows_twice_is_done_again(spark, database):
+    write, repeats = DataFrameWriter.jdbc, [spark.range(2)]
+
+    def write_with_a_retried_task(writer, url, table, *options):
+        write(writer, url, table, *options)
+        if repeats:
+            write(repeats.pop().write, url, table, "append")
+
+    with mock.patch.object(DataFrameWriter, "jdbc", write_with_a_retried_task):
+        database.replace_rows("numbers", spark.range(5))
+    assert values(database.read(spark, "numbers"), "id") == [0, 1, 2, 3, 4]
+
+
+def test_a_database_refresh_keeps_values_and_the_dependent_view(spark, database):
     valid = [tick(2**40 + n, "A", n, "99999999.9999", volume=2**62, ingested_at=ago(microseconds=n)) for n in range(9)]
     valid.append(tick(None, "É", 0, "0.0001"))
     invalid = [tick(1, "A", 0, 0), tick(2, "A", 0, 5, volume=None)]
