@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ SLICE = "_slice"
 
 SLICES_PER_TASK = 8
 SAMPLED_ROWS_PER_SLICE = 32
-# Bounds the sample, the list of cuts and every per-slice table, whatever the size of the data.
+# Bounds the sample, the cuts and every per-slice table, whatever the size of the data.
 MOST_SLICES = 2**16
 
 
@@ -47,14 +48,13 @@ def sample_slices(df: DataFrame, row_count: int | None = None) -> Sample | None:
     return Sample(df.sample(fraction=per_slice / slice_rows, seed=1), per_slice, min(tasks, row_count // slice_rows))
 
 
-def _struct(expressions: Sequence[str]) -> str:
-    fields = [f"{expression} AS c{index}" for index, expression in enumerate(expressions or ["0"])]
-    return f"struct({', '.join(fields)})"
+class Cuts(NamedTuple):
+    """Where the large groups are cut. Both tables are held in memory, so every plan and every retry sees the same."""
 
-
-def _place(keys: Sequence[str], order: Sequence[str]) -> str:
-    """SQL for a row's place among all rows, as one comparable value."""
-    return f"struct({_struct(keys)} AS key, {_struct(order)} AS spot)"
+    points: DataFrame  # one row, with the cut points of all large groups in one array
+    groups: DataFrame  # per large group: its keys, its number, and where its points start and end in that array
+    most_per_group: int
+    has_long_ties: bool
 
 
 @dataclass(frozen=True)
@@ -65,13 +65,10 @@ class Slicing:
     with nulls first. Negate a number to sort it descending, and put ``x IS NULL`` before ``x`` for nulls last.
     """
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
+    keys: Sequence[str]
+    order: Sequence[str]
     tasks: int | None = None
-    cuts: DataFrame | None = None
-    cut_count: int = 0
-    large_key_hashes: tuple[int, ...] = ()
-    has_long_ties: bool = False  # whether more rows than fit a slice are equal in keys and order
+    cuts: Cuts | None = None
 
     @classmethod
     def fit(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Slicing:
@@ -80,37 +77,17 @@ class Slicing:
         The result serves any similar rows, so fit on a stored table rather than on a costly plan derived from it.
         """
         sample = sample_slices(df, row_count)
-        if sample is None:
-            return cls(tuple(keys), tuple(order))
-        uncut, step = cls(tuple(keys), tuple(order), sample.tasks), sample.per_slice
-        is_cut_at = f"""i % {step} = 0 AND i BETWEEN {step} AND size(places) - {step}
-                        AND (i = {step} OR place != get(places, i - {step}))"""
-        cut = f"struct(place, place <=> get(places, i + {step}) AS is_long_tie)"
-        cuts = (
-            sample.rows.selectExpr(f"{_place(keys, order)} AS place")
-            .groupBy("place.key")
-            .agg(F.expr("sort_array(collect_list(place)) AS places"))
-            .selectExpr(f"posexplode(array_compact(transform(places, (place, i) -> IF({is_cut_at}, {cut}, NULL))))")
-            .selectExpr("col.*", "pos AS nth", "xxhash64(col.place.key) AS key_hash")
-            .selectExpr("sort_array(collect_list(struct(*))) AS cuts")
-        )
-        # Fetching the cuts once keeps them the same for every branch of a plan and for every retried task.
-        fetched = cuts.toArrow()
-        found = fetched["cuts"][0].values
-        if not len(found):
-            return uncut
-        return replace(
-            uncut,
-            cuts=df.sparkSession.createDataFrame(fetched, cuts.schema),
-            cut_count=len(found),
-            large_key_hashes=tuple(found.field("key_hash").unique().to_pylist()),
-            has_long_ties=found.field("is_long_tie").true_count > 0,
-        )
+        return cls(keys, order, sample.tasks, _choose_cuts(sample, keys, order)) if sample else cls(keys, order)
 
     @property
     def is_cut(self) -> bool:
         """Whether any group is spread over several slices."""
-        return self.cut_count > 0
+        return self.cuts is not None
+
+    @property
+    def has_long_ties(self) -> bool:
+        """Whether more rows than fit a slice are equal in keys and order."""
+        return self.is_cut and self.cuts.has_long_ties
 
     @property
     def partition(self) -> list[str]:
@@ -134,29 +111,66 @@ class Slicing:
         """
         if not self.is_cut:
             return df if self.keys else df.withColumn(SLICE, computed_once(F.expr("int(NULL)")))
-        cuts, place = self.cuts.scalar(), f"IF({self._may_be_large}, {_place(self.keys, self.order)}, NULL)"
-        rows = df.selectExpr("*", f"{place} AS _place", "0 AS _passed")
-        # A binary search for the number of cuts before the row, unrolled so that it stays in generated code.
-        for step in (2**power for power in reversed(range(self.cut_count.bit_length()))):
-            rows = rows.withColumn("_next", F.get(cuts, F.expr(f"_passed + {step - 1}")))
-            rows = rows.withColumn("_passed", F.expr(f"_passed + IF(_place > _next.place, {step}, 0)"))
-        rows = rows.withColumns({"_next": F.get(cuts, F.expr("_passed")), "_last": F.get(cuts, F.expr("_passed - 1"))})
-        numbers = f"""CASE
-            WHEN _place.key = _next.place.key
-                THEN struct(_passed - _next.nth AS {GROUP}, 4 * _passed + IF(_place = _next.place, 3, 2) AS {SLICE})
-            WHEN _place.key = _last.place.key
-                THEN struct(_passed - 1 - _last.nth AS {GROUP}, 4 * _passed AS {SLICE}) END"""
-        return rows.selectExpr("*", f"inline(array({numbers}))").drop("_place", "_passed", "_next", "_last")
+        points = self.cuts.points.scalar()
+        rows = self._with_groups(df).selectExpr("*", f"{_point(self.order)} AS _point")
+        search_limit = "coalesce(IF(_point IS NULL, _cuts_start, _cuts_end), 0)"
+        rows = rows.selectExpr("*", "coalesce(_cuts_start, 0) AS _passed", f"{search_limit} AS _limit")
 
-    def shuffle(self, assigned: DataFrame) -> DataFrame:
-        """Bring each slice's rows together. The task count is fixed, as Spark would merge narrow rows into too few."""
-        return assigned.repartition(self.tasks, *self.partition) if self.tasks else assigned
+        # A binary search for the cuts before the row, unrolled so that it stays in generated code.
+        for step in (2**power for power in reversed(range(self.cuts.most_per_group.bit_length()))):
+            is_past = f"_passed + {step} <= _limit AND (_point > _cut) IS NOT FALSE"
+            rows = rows.withColumn("_cut", F.get(points, F.expr(f"_passed + {step - 1}")))
+            rows = rows.withColumn("_passed", F.expr(f"_passed + IF({is_past}, {step}, 0)"))
+
+        number = F.expr(f"2 * ({GROUP} + _passed) + int(_passed < _cuts_end AND _point <=> _cut)")
+        rows = rows.withColumn("_cut", F.get(points, "_passed")).withColumn(SLICE, computed_once(number))
+        return rows.drop("_cuts_start", "_cuts_end", "_point", "_passed", "_limit", "_cut")
 
     def large_groups(self, df: DataFrame) -> DataFrame:
         """Like :meth:`assign`, for the rows of the groups that are cut and no others."""
-        return self.assign(df.where(self._may_be_large)).where(f"{SLICE} IS NOT NULL")
+        return self.assign(df).where(f"{GROUP} IS NOT NULL")
 
-    @property
-    def _may_be_large(self) -> str:
-        """A quick test that spares the rows of most groups the search."""
-        return f"xxhash64({_struct(self.keys)}) IN ({', '.join(f'{value}L' for value in self.large_key_hashes)})"
+    def shuffle(self, assigned: DataFrame) -> DataFrame:
+        """Bring each slice's rows together. The task count is fixed, as Spark would merge narrow rows into too few."""
+        return assigned.repartition(self.tasks, *self.partition) if self.tasks else assigned
+
+    def _with_groups(self, df: DataFrame) -> DataFrame:
+        if not self.keys:
+            return df.selectExpr("*", f"0 AS {GROUP}", "0 AS _cuts_start", f"{self.cuts.most_per_group} AS _cuts_end")
+        aliases = {f"_key{index}": key for index, key in enumerate(self.keys)}
+        same_keys = F.expr(" AND ".join(f"{key} <=> {alias}" for alias, key in aliases.items()))
+        groups = self.cuts.groups.toDF(*aliases, GROUP, "_cuts_start", "_cuts_end")
+        # There are fewer large groups than slices, and those have a fixed bound.
+        return df.join(F.broadcast(groups), same_keys, "left").drop(*aliases)
+
+
+def _point(order: Sequence[str]) -> str:
+    """SQL for a row's place in its group, as one comparable value."""
+    fields = ", ".join(f"{expression} AS c{index}" for index, expression in enumerate(order))
+    return order[0] if len(order) == 1 else f"struct({fields})"
+
+
+def _choose_cuts(sample: Sample, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    """Cut each group that fills two slices or more after every slice's worth of its sampled rows."""
+    step, spark = sample.per_slice, sample.rows.sparkSession
+    chosen = (
+        sample.rows.groupBy(*keys)
+        .agg(F.expr(f"sort_array(collect_list(struct({_point(order)} AS point))).point AS _seen"))
+        .where(f"size(_seen) >= {2 * step}")
+        .selectExpr("*", f"filter(_seen, (_, i) -> i % {step} = 0 AND i BETWEEN 1 AND size(_seen) - {step}) AS _steps")
+        .selectExpr("*", "filter(_steps, (point, i) -> i = 0 OR NOT point <=> get(_steps, i - 1)) AS _points")
+        .selectExpr(*keys, "_points", "size(_points) < size(_steps) AS _has_long_ties")
+    )
+    fetched = chosen.toArrow()
+    if not fetched.num_rows:
+        return None
+    lists = fetched["_points"].combine_chunks()
+    ranges = {GROUP: range(len(lists)), "_cuts_start": lists.offsets[:-1], "_cuts_end": lists.offsets[1:]}
+    groups = pa.table({key: fetched[key] for key in fetched.column_names[: len(keys)]} | ranges)
+    points = pa.table({"_points": pa.ListArray.from_arrays([0, len(lists.values)], lists.values)})
+    return Cuts(
+        points=spark.createDataFrame(points, chosen.select("_points").schema),
+        groups=spark.createDataFrame(groups, chosen.selectExpr(*keys, *(f"0 AS {name}" for name in ranges)).schema),
+        most_per_group=max(lists.value_lengths().to_pylist()),
+        has_long_ties=any(fetched["_has_long_ties"].to_pylist()),
+    )

@@ -85,16 +85,24 @@ class Site:
 
 
 @contextmanager
-def large_table_paths(spark):
-    """Make small tables take the paths meant for large ones: groups are sliced, and lookups are salted."""
-    limits = {settings.MIN_SLICE_ROWS: 2, settings.MAX_BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    for name, value in limits.items():
-        spark.conf.set(name, str(value))
+def configured(spark, changes: dict):
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in limits:
+        for name, value in before.items():
             spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
+def large_table_paths(spark):
+    """Make small tables take the paths meant for large ones: groups are sliced, and lookups are salted."""
+    limits = {settings.MIN_SLICE_ROWS: 2, settings.MAX_BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    return configured(spark, limits)
 
 
 def run_side_by_side(spark, queries, tables: Path, scratch: Path) -> dict[Callable, Future]:

@@ -1,6 +1,7 @@
 """The sliced windows and salted joins equal their plain counterparts, and they spread a dominant key."""
 
 import random
+import re
 from datetime import date, datetime, timezone
 
 import pytest
@@ -11,12 +12,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tapeloom import settings
+from tapeloom.market.silver import enrich_ticks
 from tapeloom.operators import windows
 from tapeloom.operators.joins import lookup, next_row_after
 from tapeloom.operators.series import date_spine, generate_series
-from tapeloom.operators.slicing import SLICE, Slicing
+from tapeloom.operators.slicing import MOST_SLICES, SLICE, Slicing
 from tapeloom.operators.topk import latest_n
-from tests.helpers import ago, assert_same_rows, frame, records, values
+from tapeloom.sources.schemas import SILVER, conform
+from tests.helpers import ago, assert_same_rows, configured, frame, records, values
 
 COLUMNS = {"id": "bigint", "key": "string", "at": "int", "value": "int"}
 
@@ -112,6 +115,20 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly_however_they_cluster(spark
     assert values(sizes.where(f"{SLICE} IS NOT NULL").select("key").distinct(), "key") == [-1]
 
 
+def test_the_longest_search_on_the_widest_table_can_still_be_compiled(spark, tmp_path, capsys):
+    """The JVM only interprets methods of over 8,000 bytes."""
+    rows = spark.range(2 * MOST_SLICES).selectExpr("id", "'A' AS symbol", "timestamp_micros(id) AS event_time")
+    conform(rows, SILVER).write.parquet(str(tmp_path / "wide"))
+    wide = spark.read.parquet(str(tmp_path / "wide"))
+    with configured(spark, {settings.MIN_SLICE_ROWS: 2, "spark.sql.shuffle.partitions": 10_000}):
+        slicing = Slicing.fit(wide, ["symbol"], ["event_time"])
+    assert slicing.cuts.most_per_group == MOST_SLICES - 1
+
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        enrich_ticks(wide, slicing).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_without_large_groups_cleaning_and_windows_share_one_shuffle_and_sort(lopsided):
     slicing = Slicing.fit(lopsided, ["key"], ["at"])
     plan = plan_of(windows.with_neighbours(lopsided, slicing, nearby, ["at"], before=30, after=2, first_by=["id"]))
