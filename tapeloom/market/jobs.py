@@ -94,7 +94,7 @@ def merge_messages_into_silver(lake: Warehouse, tick_messages: DataFrame) -> Non
     """Add the ticks of new messages to silver. Their ids follow all stored ones, so stored ticks win over copies."""
     accepted = materialize(messages.accepted_ticks(messages.decode_ticks(tick_messages)))
     arrivals = with_new_ids(accepted, lake.silver, ["msg_offset"]).withColumn("ingested_at", instant(lake.as_of))
-    silver.merge_into_silver(lake.silver, arrivals, lake.as_of)
+    silver.merge_into_silver(lake.silver, materialize(arrivals), lake.as_of)
 
 
 def rebuild_gold(lake: Warehouse) -> dict[str, int]:

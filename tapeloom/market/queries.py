@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.times import instant
 from tapeloom.market import bars, gold, jobs, marts, messages, silver, watchlist
+from tapeloom.operators.spreading import spread_over_cores
 from tapeloom.sources.schemas import TICK_FIGURES
 from tapeloom.sources.topics import FolderTopic, Topic
 from tapeloom.warehouse import Warehouse
@@ -27,7 +28,7 @@ def publish_ticks(
 def rejected_messages(spark: SparkSession, input_dir: str, **run) -> DataFrame:
     """List the tick messages that ingestion refuses, with the reason, so that they can be repaired."""
     lake = Warehouse(spark, input_dir, **run)
-    return messages.rejected_messages(messages.decode_ticks(lake.landed("tick_messages")))
+    return messages.rejected_messages(messages.decode_ticks(spread_over_cores(lake.landed("tick_messages"))))
 
 
 def bronze_to_silver(spark: SparkSession, input_dir: str, **run) -> DataFrame:
@@ -42,7 +43,7 @@ def incremental_silver_merge(spark: SparkSession, input_dir: str, **run) -> Data
     lake = Warehouse(spark, input_dir, **run)
     if not lake.silver.is_written:
         jobs.rebuild_silver(lake)
-    jobs.merge_messages_into_silver(lake, lake.landed("tick_messages"))
+    jobs.merge_messages_into_silver(lake, spread_over_cores(lake.landed("tick_messages")))
     columns = [*silver.TICK_KEY, "price", "volume", *TICK_FIGURES, "msg_offset IS NOT NULL AS is_new"]
     return lake.silver.read().selectExpr(*columns)
 

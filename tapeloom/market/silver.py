@@ -90,19 +90,20 @@ def build_silver(bronze: DataFrame, as_of: datetime, slicing: Slicing | None = N
 def silver_changes(silver: DataFrame, arrivals: DataFrame, as_of: datetime) -> DataFrame:
     """The silver rows that arriving ticks add or alter.
 
-    A symbol is recomputed only from its earliest arrival on, with the stored ticks just before that as context. Rows
-    that come out as they are stored are left out, so replaying ticks gives nothing.
+    A symbol is recomputed only from its first arrival to its last, together with the few stored ticks on either side:
+    those before as context, and those after because their figures reach back. Rows that come out as they are stored
+    are left out, so replaying ticks gives nothing.
     """
     arrivals = valid_ticks(arrivals)
-    starts = arrivals.groupBy("symbol").agg(F.expr("min(event_time) AS _start"))
-    figures = f"struct({', '.join(TICK_FIGURES)})"
-    stored = lookup(silver, starts, "symbol", "inner").selectExpr("*", f"{figures} AS _stored")
-    context = top_n(stored.where("event_time < _start"), ["symbol"], [F.desc("event_time")], LOOKBACK).drop("position")
-    affected = stored.where("event_time >= _start")
-    series = materialize(context.unionByName(affected).unionByName(arrivals, allowMissingColumns=True))
+    spans = arrivals.groupBy("symbol").agg(F.expr("min(event_time) AS _start"), F.expr("max(event_time) AS _end"))
+    figures, in_span = f"struct({', '.join(TICK_FIGURES)})", F.expr("event_time BETWEEN _start AND _end")
+    stored = lookup(silver, spans, "symbol", "inner").selectExpr("*", f"{figures} AS _stored")
+    side, distance = F.expr("event_time < _start"), F.expr("abs(unix_micros(event_time) - unix_micros(_start))")
+    nearby = top_n(stored.where(~in_span), ["symbol", side], [distance], LOOKBACK).drop("position")
+    series = materialize(stored.where(in_span).unionByName(nearby).unionByName(arrivals, allowMissingColumns=True))
     recomputed = enrich_ticks(series.selectExpr("*", "_stored IS NULL AS _arrived"), first_by=["id", "_arrived"])
     changed = recomputed.where(f"_arrived OR (event_time >= _start AND _stored != {figures})")
-    return stamped(changed.drop("_start", "_stored", "_arrived"), as_of, "silver")
+    return stamped(changed.drop("_start", "_end", "_stored", "_arrived"), as_of, "silver")
 
 
 def merge_into_silver(silver: Table, arrivals: DataFrame, as_of: datetime) -> None:

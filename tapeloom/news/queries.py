@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.news import feeds, jobs, lexicon, vocabulary
+from tapeloom.operators.spreading import spread_over_cores
 from tapeloom.sources.scratch import materialize
 from tapeloom.warehouse import Warehouse
 
 
 def extract_headlines(spark: SparkSession, input_dir: str, **run) -> DataFrame:
     """Pull the first five item titles out of every fetched feed."""
-    headlines = feeds.extract_headlines(Warehouse(spark, input_dir, **run).landed("news_feeds"))
+    headlines = feeds.extract_headlines(spread_over_cores(Warehouse(spark, input_dir, **run).landed("news_feeds")))
     return headlines.select("feed_id", "position", "symbol", "headline")
 
 

@@ -155,10 +155,13 @@ class Table:
 
     def delete(self, condition: Column) -> int:
         """Remove the rows for which the condition is true, and return their number."""
-        doomed = self.partitions_of(self.read().where(condition))
-        if doomed or self._is_derived:
-            self.rewrite(doomed, lambda stored: stored.where(~condition | condition.isNull()))
-        return sum(doomed.values())
+        # Derived rows have to be written anyway, and looking through them first would compute them twice.
+        touched = None if self._is_derived else self.partitions_of(self.read().where(condition))
+        if touched == {}:
+            return 0
+        removed, is_doomed = Observation(), condition.eqNullSafe(True)
+        self.rewrite(touched, lambda rows: rows.observe(removed, F.count_if(is_doomed).alias("n")).where(~is_doomed))
+        return removed.get["n"]
 
     def compact(self, most_folders: int = MOST_FOLDERS) -> None:
         """Rewrite the partitions that consist of too many folders."""

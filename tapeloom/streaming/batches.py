@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tapeloom.operators.spreading import spread_over_cores
 from tapeloom.sources.table import Table
 from tapeloom.warehouse import Warehouse
 
@@ -28,13 +29,21 @@ class Batch:
 
 
 def run_stream(
-    lake: Warehouse, name: str, stream: DataFrame, handle: Callable[[Batch], None], every: str | None = None
+    lake: Warehouse,
+    name: str,
+    stream: DataFrame,
+    handle: Callable[[Batch], None],
+    every: str | None = None,
+    parse: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Run or resume the stream ``name`` until it has caught up or, if it runs ``every`` so often, is stopped."""
+    """Run or resume the stream ``name`` until it has caught up or, if it runs ``every`` so often, is stopped.
+
+    Each batch first goes through ``parse``, once and on all cores, however few files or topic partitions it came from.
+    """
 
     def handle_cached(rows: DataFrame, number: int) -> None:
         stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows.persist()
+        rows = (parse(spread_over_cores(rows)) if parse else rows).persist()
         try:
             handle(Batch(rows, stream_id, number))
         finally:

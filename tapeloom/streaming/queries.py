@@ -6,6 +6,7 @@ folder's files with any stream of the same schema, such as a topic's.
 """
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +30,8 @@ def ingest_ticks_stream(
     def handle(batch: Batch) -> None:
         ticks.ingest(batch, bronze, rejects, datetime.now(timezone.utc) if every else lake.as_of)
 
-    decoded = messages.decode_ticks(source or lake.landed_stream("tick_messages"))
-    run_stream(lake, "ingest_ticks", decoded, handle, every)
+    source = source or lake.landed_stream("tick_messages")
+    run_stream(lake, "ingest_ticks", source, handle, every, parse=messages.decode_ticks)
     return bronze.read().where("msg_offset IS NOT NULL").select("msg_offset", *messages.TICK_FIELDS, "ingested_at")
 
 
@@ -72,9 +73,12 @@ def stream_live_snapshot(
     """Go straight from raw tick messages to a live snapshot of each symbol's price, averages and signal."""
     lake = Warehouse(spark, input_dir, **run)
     table = lake.table(ticks.LIVE_SNAPSHOT)
-    decoded = messages.decode_ticks(source or lake.landed_stream("tick_messages"))
-    accepted = messages.accepted_ticks(decoded).withColumnRenamed("msg_offset", "id")
-    run_stream(lake, "snapshot", accepted, lambda batch: ticks.update_snapshot(batch.rows, table), every)
+
+    def handle(batch: Batch) -> None:
+        ticks.update_snapshot(messages.accepted_ticks(batch.rows).withColumnRenamed("msg_offset", "id"), table)
+
+    source = source or lake.landed_stream("tick_messages")
+    run_stream(lake, "snapshot", source, handle, every, parse=messages.decode_ticks)
     return table.read().drop("recent")
 
 
@@ -94,9 +98,9 @@ def stream_news_sentiment(
 ) -> DataFrame:
     """Score headlines as feeds arrive, and keep a daily sentiment tally per symbol."""
     lake = Warehouse(spark, input_dir, **run)
-    table = lake.table(upserts.SENTIMENT_TALLY)
-    tallies = upserts.headline_tallies(source or lake.landed_stream("news_feeds"))
-    run_stream(lake, "sentiment_tally", tallies, lambda batch: upserts.add_tallies(batch, table), every)
+    table, feeds = lake.table(upserts.SENTIMENT_TALLY), source or lake.landed_stream("news_feeds")
+    handle = partial(upserts.add_tallies, tally=table)
+    run_stream(lake, "sentiment_tally", feeds, handle, every, parse=upserts.headline_tallies)
     return table.read().selectExpr("* EXCEPT (confidence_sum)", "double(confidence_sum) / headlines AS avg_confidence")
 
 

@@ -51,10 +51,12 @@ def frame(spark, columns: schemas.Columns, rows: list[dict]) -> DataFrame:
 
 
 def land(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table. It appears whole, as a running stream requires."""
     table = rows if isinstance(rows, pa.Table) else arrow_table(getattr(schemas, name.upper()), rows)
     (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+    draft = folder / f"{name}.parquet" / "_draft"
+    pq.write_table(table, draft)
+    draft.rename(draft.with_name(f"{uuid.uuid4().hex}.parquet"))
 
 
 class Site:

@@ -2,7 +2,10 @@
 
 import json
 import random
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import pyarrow as pa
@@ -71,10 +74,34 @@ def test_ingestion_stores_every_message_once(site, sample):
     assert values(site.open().bronze.read(), "id") == list(range(500, 501 + result.count()))
 
 
+def test_a_running_ingest_picks_up_new_messages_and_stamps_them_with_the_clock(site, sample):
+    messages, started = sample("tick_messages"), datetime.now(timezone.utc)
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while number not in site.open().table(ticks.REJECTED_MESSAGES).version.notes.values():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    site.land(tick_messages=messages.slice(0, 100))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(site.run, queries.ingest_ticks_stream, every="1 second")
+        try:
+            wait_for_batch(0)
+            site.land(tick_messages=messages.slice(100))
+            wait_for_batch(1)
+        finally:
+            for stream in site.spark.streams.active:
+                stream.processAllAvailable()
+                stream.stop()
+    assert_same_rows(running.result().drop("ingested_at"), run_sql(site.input, ACCEPTED_TICKS).drop("ingested_at"))
+    assert min(values(running.result(), "ingested_at")) > started
+
+
 def test_extreme_messages_stop_no_stream(site):
     # These messages are made up for this test.
     times = ["0001-01-01T00:00:00Z", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59Z"]
-    texts = [json.dumps({"symbol": "A", "price": 1, "volume": 2**63 - 1, "event_time": time}) for time in times]
+    texts = [json.dumps({"symbol": "A", "price": 1, "volume": 2**63 - 1, "event_time": text}) for text in times]
     texts += ["[" * 5000, '{"price": ' + "9" * 5000 + "}", '{"price": 1e-99999999999}', "\0"]
     site.land(tick_messages=[{"msg_offset": offset, "msg_value": text} for offset, text in enumerate(texts)])
     assert values(site.run(queries.ingest_ticks_stream), "msg_offset") == [0, 1, 2]
