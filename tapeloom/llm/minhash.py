@@ -89,7 +89,7 @@ def near_duplicate_components(docs: DataFrame, options: MinHashOptions = MinHash
     ``kept`` (whether that is its own). Null and empty texts and rows without an id are linked with nothing and kept.
     Texts of any length are read whole. Rows that share an id share a component. Other columns are ignored.
     """
-    texts = docs.selectExpr("long(doc_id) AS doc_id", "text")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     with Staging(docs.sparkSession, "minhash") as staging:
         columns = "n_shingles long, set_hash binary, buckets array<long>"
         signed = staging.table(annotate(texts, "text", columns, partial(_signer, options), drop=["text"]))

@@ -50,7 +50,7 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
         "doc_id",
         "n_words",
         "n_hit",
-        "long(size(item_ids)) AS n_items",
+        "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
     )

@@ -50,7 +50,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, cell_segments: i
     """
     if window < 1 or cell_segments < 2:
         raise ValueError("window must be at least 1 and cell_segments at least 2")
-    texts = docs.where("doc_id IS NOT NULL").selectExpr("long(doc_id) AS doc_id", "hash(text) AS version", "text")
+    texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "hash(text) AS version", "text")
     with Staging(docs.sparkSession, "passages") as staging:
         candidates = staging.table(_candidate_segments(texts, window, cell_segments, staging))
         segments = map_batches(
@@ -61,7 +61,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, cell_segments: i
         repeats = _locate_repeats(segments, window, cell_segments, staging)
         spans = materialize(repeats.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop"))))
     rows, spans = docs.drop("removed_spans").alias("rows"), spans.toDF("id", "version", "removed_spans").alias("spans")
-    matches = F.expr("long(rows.doc_id) = spans.id AND hash(rows.text) = spans.version")
+    matches = F.expr("bigint(rows.doc_id) = spans.id AND hash(rows.text) = spans.version")
     marked = rows.join(spans.hint("shuffle_hash"), matches, "left").select("rows.*", "spans.removed_spans")
     added = f"text string, n_words long, n_removed long, removed_spans {Spans.SCHEMA}"
     return annotate(marked, "text", added, lambda: _cut)
