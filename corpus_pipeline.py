@@ -6,6 +6,7 @@ gives an empty result at every stage, and texts of any length are processed whol
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeloom.llm import decontamination, language, minhash, queries, substrings
 from tapeloom.sources.files import Folder
@@ -34,7 +35,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without words or without an id stay unchanged. Repeated rows count as one document.
     """
-    return substrings.keep_first_occurrences(docs)
+    return _with_current_length(substrings.keep_first_occurrences(docs))
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row is judged on its own, and rows without words stay unchanged.
     """
-    return decontamination.decontaminate(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _with_current_length(decontamination.decontaminate(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +51,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return queries.sequence_layout(docs)
 
 
+def _with_current_length(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 STAGES = [
     ("language_id", filter_languages),
     ("near_dedup", drop_near_duplicates),

@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.llm import decontamination, language, minhash, packing, substrings
+from tapeloom.llm import (
+    backoff,
+    decontamination,
+    language,
+    licences,
+    main_text,
+    minhash,
+    packing,
+    search,
+    substrings,
+    token_files,
+)
+from tapeloom.sources.scratch import fresh_folder
 
 _BYTES_PER_CORE = 4 * 2**20
 
@@ -43,6 +55,25 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return main_text.extract_main_text(read_table(spark, input_dir, "pages").select("page_id", "url", "html"))
+
+
+def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, find the five others with the highest inner product."""
+    embeddings = spark.read.parquet(f"{input_dir}/embeddings.parquet")
+    vectors = embeddings.select("vec_id", search.quantize(F.col("embedding"), 256).alias("vector"))
+    return search.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def stored_tokens(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents as compressed token files, read those back, and give each document's place and checksum."""
+    path = output_dir or fresh_folder(spark, "tokens")
+    token_files.write_token_files(spark.read.parquet(f"{input_dir}/documents.parquet"), path, end_id=1)
+    return token_files.read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how much of each document is text of benchmark items, and of which."""
     items = spark.read.parquet(f"{input_dir}/benchmark.parquet")
@@ -56,6 +87,17 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def document_licences(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Name the licences whose notices each document carries."""
+    docs = _texts(spark, input_dir)
+    return licences.scan_licences(docs, licences.train_licence_model(docs))
+
+
+def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document by a trigram model of all the others."""
+    return backoff.backoff_scores(_texts(spark, input_dir), order=3)
+
+
 def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group documents that share 80% of their word pairs, and mark the one of each group to keep."""
     return minhash.near_duplicate_components(_texts(spark, input_dir), minhash.MinHashOptions(shingle_words=2))
