@@ -5,7 +5,7 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeloom.forecasting.autoregression import RidgeForecaster
 from tapeloom.forecasting.recurrent import RecurrentForecaster
 from tapeloom.market.jobs import EmptyBatchError
+from tapeloom.plans.first_load import first_time_load
 from tapeloom.plans.nightly import RefreshStopped, nightly_refresh
 from tapeloom.serving.clients import HttpClient
-from tapeloom.settings import build_session
+from tapeloom.settings import build_session, default_run_time
 from tapeloom.sources.topics import FolderTopic, KafkaTopic, Topic
 
 AREAS = ("market", "streaming", "news", "forecasting", "serving", "quality", "reshaping")
@@ -25,8 +26,8 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """The nightly refresh, and the public functions of each area's ``queries`` module."""
-    jobs: dict[str, Job] = {"nightly_refresh": nightly_refresh}
+    """The first load, the nightly refresh, and the public functions of each area's ``queries`` module."""
+    jobs: dict[str, Job] = {"first_time_load": first_time_load, "nightly_refresh": nightly_refresh}
     for area in AREAS:
         module = importlib.import_module(f"tapeloom.{area}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
@@ -60,7 +61,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--input", dest="input_dir", required=True, help="the folder of input tables")
         command.add_argument("--output", dest="output_dir", help="where tables are kept; by default a fresh folder")
         command.add_argument(
-            "--as-of", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="the run time (now)"
+            "--as-of", type=datetime.fromisoformat, default=default_run_time(), help="the run time (now)"
         )
         command.add_argument("--catalog-schema", help="the schema in which views are published")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print (20)")

@@ -26,14 +26,14 @@ class RidgeForecaster:
 
     def fit(self, blocks: DataFrame) -> DataFrame:
         """One row per symbol, with its ``weights``."""
-        products = F.pandas_udf(_step_products, "array<double>")("values")
+        products = F.pandas_udf(step_products, "array<double>")("values")
         sums = (
             training_runs(blocks)
             .withColumn("products", array_to_vector(products))
             .groupBy("symbol", "train_sequences")
             .agg(vector_to_array(Summarizer.sum(F.col("products"))).alias("products"))
         )
-        weights = F.pandas_udf(_solve, "array<float>")("products", self.prior_sequences / F.col("train_sequences"))
+        weights = F.pandas_udf(solve, "array<float>")("products", self.prior_sequences / F.col("train_sequences"))
         return sums.select("symbol", "train_sequences", weights.alias("weights"))
 
     def predict(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
@@ -41,13 +41,13 @@ class RidgeForecaster:
         return inputs[:, -1] + np.diff(inputs) @ weights
 
 
-def _step_products(runs: pd.Series) -> pd.Series:
+def step_products(runs: pd.Series) -> pd.Series:
     """For each run of values, the sums of products of any two steps of a sequence; the target's step comes last."""
     steps = (sliding_window_view(np.diff(values), STEPS).copy() for values in runs)
     return pd.Series([(matrix.T @ matrix).ravel() for matrix in steps])
 
 
-def _solve(products: pd.Series, prior_shares: pd.Series) -> pd.Series:
+def solve(products: pd.Series, prior_shares: pd.Series) -> pd.Series:
     """Solve each symbol's penalised normal equations. A constant series gets zero weights."""
     grams = np.stack(products).reshape(-1, STEPS, STEPS)
     squares = np.trace(grams, axis1=1, axis2=2) / STEPS

@@ -6,6 +6,7 @@ connected one of :mod:`tapeloom.forecasting.network`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.forecasting.features import Z_FEATURES, Scaling
+from tapeloom.forecasting.features import AT_REST, Z_FEATURES, Scaling
 from tapeloom.forecasting.network import network_probability_up, train_network
 from tapeloom.functions.keys import holdout_split
 from tapeloom.market.silver import TICK_KEY
@@ -24,12 +25,16 @@ from tapeloom.sources.table import Layout, Table
 
 # With fewer samples than this, no model is trained.
 MIN_SAMPLES = 100
-# The logistic learner clips this share off each end of every feature, so that price spikes cannot steer it.
-CLIPPED_SHARE = 0.02
+LEARNERS = ("logistic", "network")
+# The logistic fit ends when its loss settles to this tolerance. One that has not by the limit is an error.
+TOLERANCE, ITERATION_LIMIT = 1e-6, 1000
 
-DIRECTION_MODEL = Layout(
-    "direction_model", {"learner": "string", "weights": "array<double>", "scaling": "map<string, array<double>>"}
-)
+
+def model_table(learner: str) -> Layout:
+    """The table in which a learner's model is saved."""
+    _require_learner(learner)
+    columns = {"learner": "string", "weights": "array<double>", "scaling": "map<string, array<double>>"}
+    return Layout(f"direction_model_{learner}", columns)
 
 
 def split_samples(samples: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -48,11 +53,11 @@ class DirectionModel:
     @classmethod
     def fit(cls, samples: DataFrame, learner: str = "logistic") -> DirectionModel:
         """Fit the scaling on all rows of :func:`split_samples`, and the learner on the training rows."""
-        if learner not in ("logistic", "network"):
-            raise ValueError(f"learner must be 'logistic' or 'network', not {learner!r}")
+        _require_learner(learner)
         scaling = Scaling.fit(samples)
         training = scaling.apply(samples.where("split = 'train'"))
-        return cls(learner, _fit_logistic(training) if learner == "logistic" else train_network(training)[0], scaling)
+        weights = _fit_logistic(training, scaling) if learner == "logistic" else train_network(training)[0]
+        return cls(learner, weights, scaling)
 
     @classmethod
     def load(cls, store: Table) -> DirectionModel | None:
@@ -66,7 +71,7 @@ class DirectionModel:
     def save(self, store: Table) -> None:
         """Save the weights and the scaling as one row, so that either both exist or neither does."""
         row = (self.learner, self.weights.tolist(), list(self.scaling.statistics.items()))
-        store.replace(local_frame(store.spark, [row], DIRECTION_MODEL.columns))
+        store.replace(local_frame(store.spark, [row], store.layout.columns))
 
     def score(self, featured: DataFrame) -> DataFrame:
         """Add ``prob_up``, the probability that the next price is higher, and the ``predicted`` label."""
@@ -74,10 +79,10 @@ class DirectionModel:
         scored = self.scaling.apply(featured).withColumn("prob_up", probability(self.weights))
         return scored.selectExpr(*featured.columns, "prob_up", "int(prob_up > 0.5) AS predicted")
 
-    def calls(self, featured: DataFrame) -> DataFrame:
-        """Each symbol's call on its latest tick. Even odds count as ``DOWN``."""
-        latest = self.score(featured.where("label IS NULL"))
-        return latest.withColumn("prob_up", F.col("prob_up").cast(PROBABILITY)).selectExpr(
+    def calls(self, latest: DataFrame) -> DataFrame:
+        """Each symbol's call from the features of its latest tick. Even odds count as ``DOWN``."""
+        scored = self.score(latest).withColumn("prob_up", F.col("prob_up").cast(PROBABILITY))
+        return scored.selectExpr(
             "symbol",
             "price AS current_price",
             "IF(prob_up > 0.5, 'UP', 'DOWN') AS predicted_dir",
@@ -87,22 +92,40 @@ class DirectionModel:
         )
 
 
-def _fit_logistic(training: DataFrame) -> np.ndarray:
-    """The intercept, then for each feature its lower limit, upper limit and coefficient."""
-    limits = training.approxQuantile(list(Z_FEATURES), [CLIPPED_SHARE, 1 - CLIPPED_SHARE], 0.001)
-    if not all(limits):
-        return np.zeros(1 + 3 * len(Z_FEATURES))
-    features = array_to_vector(F.expr(f"array({', '.join(map(_clipped, Z_FEATURES, limits))})"))
-    learner = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=15)
+def _require_learner(learner: str) -> None:
+    if learner not in LEARNERS:
+        raise ValueError(f"learner must be one of {', '.join(LEARNERS)}, not {learner!r}")
+
+
+def _fit_logistic(training: DataFrame, scaling: Scaling) -> np.ndarray:
+    """The intercept, then for each feature its value at rest, its typical distance from that, and its coefficient.
+
+    A feature enters as the inverse hyperbolic sine of its distance from rest over the typical one, the geometric mean.
+    That is linear for ordinary moves and logarithmic for price spikes, which would otherwise steer the fit.
+    """
+    typical = [f"coalesce(exp(avg(ln(abs({name} - {AT_REST.get(name, 0)})))), 1)" for name in scaling.statistics]
+    count, *distances = training.selectExpr("count(*)", *typical).first()
+    shapes = [
+        ((AT_REST.get(name, 0) - mean) / scale, distance / scale)
+        for (name, (mean, scale)), distance in zip(scaling.statistics.items(), distances)
+    ]
+    if not count:
+        return np.append(0, np.column_stack([shapes, np.zeros(len(shapes))]))
+    features = array_to_vector(F.expr(f"array({', '.join(map(_softened, Z_FEATURES, shapes))})"))
+    learner = LogisticRegression(weightCol="weight", regParam=1e-4, tol=TOLERANCE, maxIter=ITERATION_LIMIT)
     model = learner.fit(training.withColumn("features", features))
-    return np.append(model.intercept, np.column_stack([limits, model.coefficients.toArray()]))
+    if model.summary.totalIterations >= ITERATION_LIMIT:
+        raise RuntimeError(f"the direction model did not converge in {ITERATION_LIMIT} iterations")
+    return np.append(model.intercept, np.column_stack([shapes, model.coefficients.toArray()]))
 
 
 def _logistic_probability_up(weights: np.ndarray) -> Column:
     per_feature = zip(Z_FEATURES, weights[1:].reshape(-1, 3).tolist())
-    terms = [f"{coefficient!r}D * {_clipped(name, limits)}" for name, (*limits, coefficient) in per_feature]
+    terms = [f"{coefficient!r}D * {_softened(name, shape)}" for name, (*shape, coefficient) in per_feature]
     return 1 / (1 + F.exp(-(F.expr(" + ".join(terms)) + float(weights[0]))))
 
 
-def _clipped(name: str, limits: list[float]) -> str:
-    return f"least(greatest({name}, {limits[0]!r}D), {limits[1]!r}D)"
+def _softened(name: str, shape: Sequence[float]) -> str:
+    """Spark's ``asinh`` loses all precision for large negative numbers, so the sign is taken apart."""
+    distance = f"({name} - ({shape[0]!r}D))"
+    return f"sign({distance}) * asinh(abs({distance}) / {shape[1]!r}D)"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapeloom.functions.arithmetic import rounded_mean, rounded_ratio
 from tapeloom.functions.times import instant
 from tapeloom.market.silver import valid_ticks
-from tapeloom.operators.joins import next_row_after
+from tapeloom.operators.joins import lookup, next_row_after
 from tapeloom.operators.windows import with_position
 from tapeloom.sources.schemas import PERCENT
 from tapeloom.sources.scratch import materialize
@@ -27,11 +27,20 @@ def match_actuals(predictions: DataFrame, ticks: DataFrame) -> DataFrame:
     """Give each prediction its symbol's earliest clean tick strictly inside its horizon.
 
     That is ``actual_time``, ``actual_price``, ``actual_direction`` and ``tick_id``, all null without such a tick.
-    Repeated ticks need no separate pass, as the join itself prefers the lowest id.
+    Repeated ticks need no separate pass, as the join itself prefers the lowest id. Ticks outside the horizons of their
+    symbol's first and last prediction are dropped before they are sorted.
     """
-    candidates = valid_ticks(ticks).select("symbol", "event_time", "id", "price")
+    predictions, horizon = materialize(predictions), HORIZON // timedelta(microseconds=1)
+    spans = predictions.groupBy("symbol").agg(
+        F.expr("min(predicted_at) AS _first"), F.expr(f"unix_micros(max(predicted_at)) + {horizon} AS _limit")
+    )
+    candidates = (
+        lookup(valid_ticks(ticks).select("symbol", "event_time", "id", "price"), materialize(spans), "symbol", "inner")
+        .where("event_time > _first AND unix_micros(event_time) < _limit")
+        .drop("_first", "_limit")
+    )
     following = next_row_after(predictions, candidates, "symbol", "predicted_at", "event_time", "_tick")
-    in_horizon = f"unix_micros(_tick.event_time) - unix_micros(predicted_at) < {HORIZON // timedelta(microseconds=1)}"
+    in_horizon = f"unix_micros(_tick.event_time) - unix_micros(predicted_at) < {horizon}"
     actuals = {
         "actual_time": "_tick.event_time",
         "actual_price": "_tick.price",

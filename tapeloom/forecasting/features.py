@@ -6,8 +6,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tapeloom.market.silver import TICK_KEY, enrich_ticks, tick_slicing
+from tapeloom.market.gold import recent_ticks, snapshot_of_recent_ticks
+from tapeloom.market.silver import LOOKBACK, TICK_KEY, enrich_ticks, tick_slicing
 from tapeloom.market.watchlist import restrict_to_active
 from tapeloom.sources.schemas import local_frame
 from tapeloom.sources.table import Layout, Table
@@ -20,6 +22,8 @@ FEATURES = {
     "volume_m": "volume / 1e6",
     "ma_gap": "double(ma5 - ma20) / double(ma20)",
 }
+# The features that are not 0 while nothing moves, and what they are then.
+AT_REST = {"ma5_ratio": 1, "ma20_ratio": 1}
 Z_FEATURES = tuple(f"z_{name}" for name in FEATURES)
 
 FEATURE_SCALING = Layout("feature_scaling", {"feature": "string", "mean": "double", "scale": "double"})
@@ -37,6 +41,17 @@ def featured_ticks(ticks: DataFrame, watchlist: DataFrame) -> DataFrame:
     return enriched.selectExpr(*TICK_KEY, "price", *features, "int(next_price > price) AS label")
 
 
+def latest_features(ticks: DataFrame, watchlist: DataFrame, counted_ticks: int = LOOKBACK + 1) -> DataFrame:
+    """The features of each active symbol's latest tick, from its last few ticks alone.
+
+    ``samples`` says how many labelled samples its last ``counted_ticks`` ticks hold.
+    """
+    recent = recent_ticks(restrict_to_active(ticks, watchlist), counted_ticks)
+    change = F.expr("min_by(price, position) - max(IF(position = 2, price, NULL)) AS price_change")
+    latest = snapshot_of_recent_ticks(recent, change, F.expr("count(*) - 2 AS samples")).where("samples >= 0")
+    return latest.selectExpr("symbol", "price", "samples", *(f"{value} AS {name}" for name, value in FEATURES.items()))
+
+
 def labelled_samples(featured: DataFrame) -> DataFrame:
     """The featured ticks whose next move is known."""
     return featured.where("label IS NOT NULL").drop("price")

@@ -5,16 +5,18 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.forecasting import evaluation, forecasts
+from tapeloom.forecasting import backtest, evaluation, forecasts
 from tapeloom.forecasting.autoregression import RidgeForecaster
-from tapeloom.forecasting.direction import DIRECTION_MODEL, MIN_SAMPLES, DirectionModel, split_samples
-from tapeloom.forecasting.features import Scaling, featured_ticks, labelled_samples
-from tapeloom.forecasting.forecasts import FORECAST_MODELS, Forecaster
+from tapeloom.forecasting.direction import MIN_SAMPLES, DirectionModel, model_table, split_samples
+from tapeloom.forecasting.features import Scaling, featured_ticks, labelled_samples, latest_features
+from tapeloom.forecasting.forecasts import RECURRENT_MODELS, Forecaster
 from tapeloom.forecasting.network import EPOCHS, train_network
+from tapeloom.forecasting.recurrent import RecurrentForecaster
 from tapeloom.forecasting.sequences import price_blocks, price_history
 from tapeloom.functions.times import instant
 from tapeloom.market.watchlist import active_symbols
 from tapeloom.operators.holdout import accuracy_by_split
+from tapeloom.operators.joins import lookup
 from tapeloom.sources.logs import append_run
 from tapeloom.sources.schemas import PERCENT, local_frame
 from tapeloom.sources.scratch import materialize
@@ -25,7 +27,21 @@ log = logging.getLogger(__name__)
 
 DEFAULT_FORECASTER = RidgeForecaster()
 
-FORECAST_TRAINING = Layout("forecast_training", {"symbol": "string", "is_skipped": "boolean", "mae": "double"})
+FORECAST_TRAINING = Layout(
+    "forecast_training", {"symbol": "string", "is_skipped": "boolean", "mae": "double", "is_clamped": "boolean"}
+)
+RECURRENT_TRAINING = Layout("recurrent_training", FORECAST_TRAINING.columns)
+BACKTEST_ACCURACY = Layout(
+    "backtest_accuracy",
+    {
+        "symbol": "string",
+        "forecasts": "bigint",
+        "matched": "bigint",
+        "direction_accuracy_pct": "decimal(4,1)",
+        "avg_price_error": PERCENT,
+        "avg_naive_error": PERCENT,
+    },
+)
 FORECAST_ACCURACY = Layout(
     "forecast_accuracy",
     {
@@ -47,32 +63,40 @@ def direction_samples(lake: Warehouse) -> DataFrame:
 def call_directions(lake: Warehouse, learner: str = "logistic") -> DataFrame:
     """Call each active symbol's next move, and return the rows appended to the log.
 
-    The saved model is used if there is one. Otherwise one is trained and saved first, given enough samples.
+    The learner's saved model is used if there is one, and then only each symbol's last ticks are shuffled. Otherwise
+    one is trained and saved first. With too few samples there are no calls, either way.
     """
-    featured = featured_ticks(lake.ticks(), lake.watchlist.read())
-    model = DirectionModel.load(lake.table(DIRECTION_MODEL))
+    ticks, watchlist, store = lake.ticks(), lake.watchlist.read(), lake.table(model_table(learner))
+    model = DirectionModel.load(store)
+    if model is None:
+        featured = materialize(featured_ticks(ticks, watchlist))
+        latest, sample_count = featured.where("label IS NULL"), labelled_samples(featured).count()
+    else:
+        latest = materialize(latest_features(ticks, watchlist))
+        sample_count = _count_samples(latest)
+        if sample_count < MIN_SAMPLES:
+            sample_count = _count_samples(latest_features(ticks, watchlist, MIN_SAMPLES + 2))
+    if sample_count < MIN_SAMPLES:
+        log.warning("too few samples for direction calls")
+        return lake.direction_calls.read().limit(0)
     if model is None:
-        featured = materialize(featured)
-        if labelled_samples(featured).count() < MIN_SAMPLES:
-            log.warning("too few samples to train the direction model")
-            return lake.direction_calls.read().limit(0)
         samples = split_samples(labelled_samples(featured))
         model = DirectionModel.fit(samples, learner)
-        model.save(lake.table(DIRECTION_MODEL))
+        model.save(store)
         log.info("direction model accuracy in percent: %s", accuracy_by_split(model.score(samples)))
-    calls = model.calls(featured).withColumn("predicted_at", instant(lake.as_of))
-    return append_run(lake.direction_calls, lake.run_name("direction_calls"), calls, ["symbol"])
+    calls = model.calls(latest).withColumn("predicted_at", instant(lake.as_of))
+    return append_run(lake.direction_calls, lake.run_name(f"direction_calls/{learner}"), calls, ["symbol"])
 
 
 def train_direction_network(lake: Warehouse, epochs: int = EPOCHS) -> DataFrame:
-    """Train the network on all samples and save it as the direction model. Returns each epoch's loss."""
+    """Train the network on all samples and save it as that learner's model. Returns each epoch's loss."""
     samples = materialize(direction_samples(lake))
     total, rises = samples.selectExpr("count(*)", "count_if(label = 1)").first()
     losses = []
     if total >= MIN_SAMPLES and 0 < rises < total:
         scaling = Scaling.fit(samples)
         weights, losses = train_network(scaling.apply(split_samples(samples, test_share=0)), epochs)
-        DirectionModel("network", weights, scaling).save(lake.table(DIRECTION_MODEL))
+        DirectionModel("network", weights, scaling).save(lake.table(model_table("network")))
     rows = [(epoch, loss, total) for epoch, loss in enumerate(losses, start=1)]
     return local_frame(lake.spark, rows, {"epoch": "int", "loss": "double", "samples": "bigint"})
 
@@ -82,25 +106,40 @@ def active_price_blocks(lake: Warehouse) -> DataFrame:
     return price_blocks(price_history(lake.ticks(), lake.watchlist.read()))
 
 
-def train_and_predict(lake: Warehouse, forecaster: Forecaster) -> DataFrame:
-    """Train every symbol's model afresh into ``forecast_models``, and return the blocks with its predictions."""
-    blocks, store = materialize(active_price_blocks(lake)), lake.table(FORECAST_MODELS)
-    trained = store.replace(forecaster.fit(blocks).withColumn("model_type", F.lit(forecaster.name)))
+def train_and_predict(lake: Warehouse, forecaster: Forecaster, layout: Layout | None = None) -> DataFrame:
+    """Train every symbol's model afresh into the table of its kind, and return the blocks with its predictions."""
+    blocks, store = materialize(active_price_blocks(lake)), lake.table(layout or forecasts.retrained_models(forecaster))
+    trained = store.replace(forecasts.fit_models(blocks, forecaster))
     log.info("trained %d %s models", trained, forecaster.name)
     return materialize(forecasts.predict_blocks(blocks, store.read(), forecaster))
 
 
 def forecast_prices(lake: Warehouse, forecaster: Forecaster = DEFAULT_FORECASTER) -> DataFrame:
-    """Forecast each active symbol's next price, and return the rows appended to the log.
+    """Retrain and forecast each active symbol's next price, and return the rows appended to the log."""
+    return _log_forecasts(lake, train_and_predict(lake, forecaster), forecaster, FORECAST_TRAINING)
+
 
-    The table ``forecast_training`` gets each symbol's held-out error, or marks it as skipped for too few ticks.
+def forecast_from_stored_networks(lake: Warehouse, forecaster: RecurrentForecaster) -> DataFrame:
+    """Log each active symbol's next price from its stored network, and return that with its held-out forecasts.
+
+    Only the symbols without a stored network of this size are trained first.
     """
-    predicted = train_and_predict(lake, forecaster)
-    errors = active_symbols(lake.watchlist.read()).join(forecasts.holdout_errors(predicted), "symbol", "left")
-    lake.table(FORECAST_TRAINING).replace(errors.selectExpr("*", "mae IS NULL AS is_skipped"))
-    stamps = {"model_type": F.lit(forecaster.name), "predicted_at": instant(lake.as_of)}
-    rows = forecasts.next_prices(predicted).withColumns(stamps)
-    return append_run(lake.forecasts, lake.run_name("price_forecasts"), rows, ["symbol"])
+    blocks, store = materialize(active_price_blocks(lake)), lake.table(RECURRENT_MODELS)
+    usable = store.read().where(f"size(weights) = {forecaster.network.weight_count}").select("symbol")
+    lacking = lookup(blocks, materialize(usable), "symbol", "left_anti") if store.exists else blocks
+    if not lacking.isEmpty():
+        store.upsert(materialize(forecasts.fit_models(lacking, forecaster)), ["symbol"])
+    predicted = materialize(forecasts.predict_blocks(blocks, store.read(), forecaster))
+    _log_forecasts(lake, predicted, forecaster, RECURRENT_TRAINING)
+    return _stamped(forecasts.priced_forecasts(predicted).drop("is_clamped"), lake, forecaster)
+
+
+def backtest_forecasts(lake: Warehouse) -> DataFrame:
+    """Replay and score every night's forecasts. Of all tables, only ``backtest_accuracy`` is written."""
+    replayed = backtest.replay_forecasts(price_history(lake.ticks(), lake.watchlist.read()), DEFAULT_FORECASTER)
+    scored = materialize(backtest.score_replay(replayed, lake.ticks()))
+    lake.table(BACKTEST_ACCURACY).replace(backtest.replay_accuracy(scored))
+    return scored
 
 
 def settle_due_forecasts(lake: Warehouse) -> DataFrame:
@@ -118,3 +157,21 @@ def evaluate_forecasts(lake: Warehouse) -> DataFrame:
         log.info("evaluated %d forecasts, %d right (%s%%)", *summary)
     lake.table(FORECAST_ACCURACY).replace(evaluation.accuracy_report(lake.forecasts.read()))
     return settled
+
+
+def _count_samples(latest: DataFrame) -> int:
+    return latest.selectExpr("coalesce(sum(samples), 0)").first()[0]
+
+
+def _log_forecasts(lake: Warehouse, predicted: DataFrame, forecaster: Forecaster, report: Layout) -> DataFrame:
+    """Append the next prices to the log. The report gives each symbol's held-out error, or marks it as skipped."""
+    latest = forecasts.next_prices(predicted)
+    outcomes = forecasts.holdout_errors(predicted).join(latest.select("symbol", "is_clamped"), "symbol")
+    per_symbol = active_symbols(lake.watchlist.read()).join(outcomes, "symbol", "left")
+    lake.table(report).replace(per_symbol.selectExpr("*", "mae IS NULL AS is_skipped"))
+    run = lake.run_name(f"{report.name}/{forecaster.name}")
+    return append_run(lake.forecasts, run, _stamped(latest, lake, forecaster), ["symbol"])
+
+
+def _stamped(rows: DataFrame, lake: Warehouse, forecaster: Forecaster) -> DataFrame:
+    return rows.withColumns({"model_type": F.lit(forecaster.name), "predicted_at": instant(lake.as_of)})

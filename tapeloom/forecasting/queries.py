@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapeloom.forecasting import evaluation, forecasts, jobs, sequences
 from tapeloom.forecasting.direction import DirectionModel, split_samples
 from tapeloom.forecasting.features import FEATURE_SCALING, Z_FEATURES, Scaling
-from tapeloom.forecasting.forecasts import FORECAST_MODELS, Forecaster
+from tapeloom.forecasting.forecasts import RECURRENT_MODELS, Forecaster
 from tapeloom.forecasting.lstm import Lstm
 from tapeloom.forecasting.recurrent import RecurrentForecaster
 from tapeloom.market.silver import TICK_KEY
@@ -100,16 +100,34 @@ def price_forecasts(
 def train_recurrent_forecasters(
     spark: SparkSession, input_dir: str, width: int = 64, layers: int = 2, epochs: int = 30, seed: int = 0, **run
 ) -> DataFrame:
-    """Train an LSTM per active symbol on its whole history, and store the weights in the table ``forecast_models``.
+    """Train an LSTM per active symbol on its whole history, and store the weights in the table ``recurrent_models``.
 
     The result describes each stored model by its size, its training loss and its held-out mean absolute error.
     """
     lake = Warehouse(spark, input_dir, **run)
-    predicted = jobs.train_and_predict(lake, RecurrentForecaster(Lstm(width, layers), epochs, seed=seed))
-    models = lake.table(FORECAST_MODELS).read().selectExpr("* EXCEPT (weights)", "size(weights) AS weight_count")
+    forecaster = RecurrentForecaster(Lstm(width, layers), epochs, seed=seed)
+    predicted = jobs.train_and_predict(lake, forecaster, RECURRENT_MODELS)
+    stored = lake.table(RECURRENT_MODELS).read()
+    models = stored.selectExpr("* EXCEPT (weights, lowest, highest)", "size(weights) AS weight_count")
     return models.join(forecasts.holdout_errors(predicted), "symbol")
 
 
+def recurrent_price_forecasts(
+    spark: SparkSession, input_dir: str, width: int = 64, layers: int = 2, epochs: int = 30, seed: int = 0, **run
+) -> DataFrame:
+    """Forecast each active symbol's held-out and next prices from its stored LSTM, and log the next ones.
+
+    Symbols without a stored network are trained first. The table ``recurrent_training`` gets each one's held-out error.
+    """
+    forecaster = RecurrentForecaster(Lstm(width, layers), epochs, seed=seed)
+    return jobs.forecast_from_stored_networks(Warehouse(spark, input_dir, **run), forecaster)
+
+
+def forecast_backtest(spark: SparkSession, input_dir: str, **run) -> DataFrame:
+    """Replay the nightly training, forecast and evaluation over all history, each night knowing only its past."""
+    return jobs.backtest_forecasts(Warehouse(spark, input_dir, **run))
+
+
 def evaluate_predictions(spark: SparkSession, input_dir: str, **run) -> DataFrame:
     """Settle due forecasts by the first real price after them, and return the updated log with this run's errors."""
     lake = Warehouse(spark, input_dir, **run)

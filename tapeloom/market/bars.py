@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.times import instant, utc_date
+from tapeloom.operators.joins import lookup
 from tapeloom.operators.topk import deduplicate
 from tapeloom.quality.checks import broken_rules
 from tapeloom.sources.schemas import MONEY, WIDE_PERCENT
@@ -32,21 +33,13 @@ def latest_fetches(bars: DataFrame) -> DataFrame:
 def bars_to_ticks(bars: DataFrame, symbols: DataFrame, as_of: datetime) -> DataFrame:
     """One tick per listed symbol from its latest minute bar. If that bar is unusable, the symbol gets none."""
     latest = _last_bars(bars.where("bar_size = '1m'"), ["symbol"]).join(symbols, "symbol", "left_semi")
-    return (
-        _with_money_prices(latest)
-        .withColumn("event_time", instant(as_of))
-        .selectExpr(
-            "symbol",
-            "close AS price",
-            "open",
-            "high",
-            "low",
-            "volume",
-            "0L AS market_cap",
-            "event_time",
-            "bar_time AS last_market_time",
-        )
-    )
+    return _as_ticks(_with_money_prices(latest).withColumn("event_time", instant(as_of)))
+
+
+def polls_to_ticks(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """One tick per listed symbol and fetch time, from the latest usable minute bar of that fetch."""
+    usable = lookup(_with_money_prices(bars.where("bar_size = '1m'")), symbols, "symbol", "left_semi")
+    return _as_ticks(_last_bars(usable, ["symbol", "fetched_at"]).withColumnRenamed("fetched_at", "event_time"))
 
 
 def priced_daily_bars(bars: DataFrame) -> DataFrame:
@@ -84,6 +77,11 @@ def upsert_daily(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return old.join(new, ["symbol", "date"], "full").selectExpr("symbol", "date", *merged)
 
 
+def _as_ticks(bars: DataFrame) -> DataFrame:
+    figures = ["close AS price", "open", "high", "low", "volume", "0L AS market_cap"]
+    return bars.selectExpr("symbol", *figures, "event_time", "bar_time AS last_market_time")
+
+
 def _last_bars(bars: DataFrame, keys: list[str]) -> DataFrame:
     return deduplicate(bars, keys, [F.desc("bar_time"), F.desc("fetched_at")])
 

@@ -2,13 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.arithmetic import percent_change, rounded_mean, rounded_stddev
 from tapeloom.functions.times import utc_date
 from tapeloom.market.silver import AVERAGE_SIZES, IS_VALID, LOOKBACK, TICK_KEY, clean_ticks, enrich_ticks, stamped
-from tapeloom.operators.topk import top_n
 from tapeloom.sources.schemas import LATEST_TICK
 
 SIGNAL = "IF(price > ma5, 'BULLISH', 'BEARISH') AS ma5_signal"
@@ -46,10 +45,14 @@ def symbol_snapshot(silver: DataFrame) -> DataFrame:
     return silver.groupBy("symbol").agg(*latest).selectExpr("*", SIGNAL)
 
 
-def recent_ticks(ticks: DataFrame) -> DataFrame:
-    """The clean ticks that a symbol's snapshot depends on, with ``position`` 1 for the latest."""
-    clean = clean_ticks(ticks.select("id", *TICK_KEY, "price", "volume"))
-    return top_n(clean, ["symbol"], [F.desc("event_time")], LOOKBACK + 1)
+def recent_ticks(ticks: DataFrame, count: int = LOOKBACK + 1) -> DataFrame:
+    """Each symbol's last clean ticks, by default those behind its snapshot, with ``position`` 1 for the latest.
+
+    Copies share a dense rank, so every task can drop all but its last times before the shuffle.
+    """
+    position = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("event_time")))
+    ranked = ticks.where(IS_VALID).select("id", *TICK_KEY, "price", "volume", position.alias("position"))
+    return clean_ticks(ranked.where(f"position <= {count:d}"))
 
 
 def snapshot_of_recent_ticks(recent: DataFrame, *more: Column) -> DataFrame:

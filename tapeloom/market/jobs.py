@@ -1,9 +1,10 @@
 """The jobs that maintain the price tables and the watchlist. Each logs and returns a report of what it did."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,6 +16,7 @@ from tapeloom.market import bars, gold, marts, messages, silver, watchlist
 from tapeloom.sources import schemas
 from tapeloom.sources.jdbc import Database
 from tapeloom.sources.logs import with_new_ids
+from tapeloom.sources.ranges import MICROSECOND, period_starts
 from tapeloom.sources.scratch import materialize
 from tapeloom.sources.table import Layout, Table
 from tapeloom.sources.topics import Topic
@@ -66,18 +68,37 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class Retention:
-    """For how many days a table keeps the rows that meet ``applies_to``."""
+    """For how many days a table, partitioned by periods of the same time column, keeps all or some of its rows."""
 
     table: Table
     time_column: str
     days: int
-    applies_to: str = "true"
+    period: timedelta = timedelta(days=1)
+    applies_to: str | None = None
 
+    def purge(self, as_of: datetime) -> int:
+        """Drop the partitions that have expired whole, and read only those that the cutoff or ``applies_to`` splits."""
+        cutoff = as_of - timedelta(days=self.days)
+        limit = (cutoff - datetime.fromtimestamp(0, timezone.utc)) // MICROSECOND
+        begun = {part: start for part, start in period_starts(self.table).items() if start < limit}
+        over = [part for part, start in begun.items() if start + self.period // MICROSECOND <= limit]
+        dropped = 0 if self.applies_to else self.table.drop(over)
+        is_expired = (F.col(self.time_column) < instant(cutoff)) & F.expr(self.applies_to or "true")
+        return dropped + self.table.delete(is_expired, begun)
 
-def publish_ticks(lake: Warehouse, topic: Topic, fallback_symbols: Sequence[str] = ()) -> None:
-    """Publish each active symbol's latest minute bar as a tick; without a readable watchlist, the fallback symbols'."""
-    ticks = bars.bars_to_ticks(lake.landed("quote_bars"), _symbols_to_poll(lake, fallback_symbols), lake.as_of)
-    topic.publish(messages.encode_ticks(ticks), lake.as_of)
+
+def publish_ticks(lake: Warehouse, topic: Topic, fallback_symbols: Sequence[str] = ()) -> DataFrame:
+    """Publish each active symbol's latest minute bar as a tick, once per run time, and read those messages back.
+
+    Without a readable watchlist, the fallback symbols are used.
+    """
+    run = f"_published/{lake.as_of:%Y%m%dT%H%M%S.%f}-{hashlib.sha1(repr(topic).encode()).hexdigest()}"
+    if not lake.output.exists(run):
+        ticks = bars.bars_to_ticks(lake.landed("quote_bars"), symbols_to_poll(lake, fallback_symbols), lake.as_of)
+        receipt = topic.publish(messages.encode_ticks(ticks), lake.as_of, lake.run_name("publish_ticks"))
+        lake.output.create_text(run, receipt)
+    published = messages.with_published_fields(topic.read(lake.spark, lake.output.read_text(run)))
+    return published.where(F.col("event_time") == instant(lake.as_of))
 
 
 def rebuild_silver(lake: Warehouse) -> SilverReport:
@@ -90,9 +111,9 @@ def rebuild_silver(lake: Warehouse) -> SilverReport:
     return report
 
 
-def merge_messages_into_silver(lake: Warehouse, tick_messages: DataFrame) -> None:
-    """Add the ticks of new messages to silver. Their ids follow all stored ones, so stored ticks win over copies."""
-    accepted = materialize(messages.accepted_ticks(messages.decode_ticks(tick_messages)))
+def merge_messages_into_silver(lake: Warehouse, decoded: DataFrame) -> None:
+    """Add the ticks of decoded messages to silver. They get the highest ids, so stored ticks win over copies."""
+    accepted = materialize(messages.accepted_ticks(decoded))
     arrivals = with_new_ids(accepted, lake.silver, ["msg_offset"]).withColumn("ingested_at", instant(lake.as_of))
     silver.merge_into_silver(lake.silver, materialize(arrivals), lake.as_of)
 
@@ -134,17 +155,19 @@ def load_daily_summary(
 ) -> LoadReport:
     """Upsert the nightly batches of daily bars, or only that of ``run_date``, into the daily summary.
 
-    A batch with any broken rule is left out whole, and its breaches replace the table ``daily_load_violations``.
+    A batch with any broken rule is left out whole, and ``daily_load_violations`` shows its breaches until it is
+    repaired.
     """
-    symbols = _symbols_to_poll(lake, fallback_symbols)
+    symbols = symbols_to_poll(lake, fallback_symbols)
     records = materialize(bars.daily_records(lake.landed("quote_bars"), symbols, run_date))
     report = _sort_batches(records)
     if run_date is not None and not report.loaded and not report.rejected:
         raise EmptyBatchError(f"no usable daily bars were fetched on {run_date}")
-    if report.rejected:
-        lake.table(LOAD_VIOLATIONS).replace(bars.validate_daily(records))
-        for day, breaches in report.rejected.items():
-            log.warning("rejected the daily batch of %s: %s", day, breaches)
+    violations, other_dates = lake.table(LOAD_VIOLATIONS), ~F.col("date").isin([*report.loaded, *report.rejected])
+    if report.rejected or violations.exists:
+        violations.replace(violations.read().where(other_dates).unionByName(bars.validate_daily(records)))
+    for day, breaches in report.rejected.items():
+        log.warning("rejected the daily batch of %s: %s", day, breaches)
     if report.loaded or not lake.daily_summary.exists:
         accepted = records.where(F.col("date").isin(list(report.loaded))).withColumn("created_at", instant(lake.as_of))
         lake.daily_summary.merge(with_new_ids(accepted, lake.daily_summary, ["date", "symbol"]), bars.upsert_daily)
@@ -157,8 +180,8 @@ def retention_rules(lake: Warehouse) -> dict[str, Retention]:
     return {
         "silver": Retention(lake.silver, "event_time", 3),
         "bronze": Retention(lake.bronze, "ingested_at", 3),
-        "sentiment": Retention(lake.scores, "analyzed_at", 30, "scorer = 'lexicon'"),
-        "forecasts": Retention(lake.forecasts, "predicted_at", 30),
+        "sentiment": Retention(lake.scores, "analyzed_at", 30, timedelta(weeks=1), "scorer = 'lexicon'"),
+        "forecasts": Retention(lake.forecasts, "predicted_at", 30, timedelta(weeks=1)),
     }
 
 
@@ -169,8 +192,7 @@ def purge_expired(lake: Warehouse) -> dict[str, int]:
         if not rule.table.exists:
             log.warning("there is no %s table to purge", name)
             continue
-        cutoff = instant(lake.as_of - timedelta(days=rule.days))
-        deleted[name] = rule.table.delete((F.col(rule.time_column) < cutoff) & F.expr(rule.applies_to))
+        deleted[name] = rule.purge(lake.as_of)
     log.info("purged rows: %s", deleted)
     return deleted
 
@@ -211,7 +233,7 @@ def _sort_batches(records: DataFrame) -> LoadReport:
     return report
 
 
-def _symbols_to_poll(lake: Warehouse, fallback: Sequence[str]) -> DataFrame:
+def symbols_to_poll(lake: Warehouse, fallback: Sequence[str]) -> DataFrame:
     """The active symbols. Given a fallback list, the watchlist is read at once to see whether the list is needed."""
     if not fallback:
         return watchlist.active_symbols(lake.watchlist.read())

@@ -19,13 +19,16 @@ TICK_FIELDS = {
 PUBLISHED_FIELDS = {**TICK_FIELDS, "last_market_time": "timestamp"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ISO_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
+# The usual spelling of a time, which Spark reads as it is, and all calendar forms of ISO 8601: with or without
+# separators, down to the hour, minute or second, and with a point or a comma before the fraction.
+_USUAL_TIME = r'^"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?))"$'
+_ISO_TIME = r'^"(\d{4})(-?)(\d\d)\2(\d\d)T(\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)"$'
 
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:
-    """One JSON message per tick, keyed by its symbol."""
+    """One JSON message per tick, keyed by its symbol, with the ``event_time`` by which a topic orders them."""
     fields = [iso_text(name).alias(name) if kind == "timestamp" else name for name, kind in PUBLISHED_FIELDS.items()]
-    return ticks.select(F.col("symbol").alias("msg_key"), F.to_json(F.struct(*fields)).alias("msg_value"))
+    return ticks.select(F.col("symbol").alias("msg_key"), F.to_json(F.struct(*fields)).alias("msg_value"), "event_time")
 
 
 def with_published_fields(messages: DataFrame) -> DataFrame:
@@ -46,8 +49,9 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
     objects = parsed.selectExpr("*", f"{is_whole} AS _whole", "get(_values, 0) AS _json")
 
     typed = ", ".join(f"{_typed(f'_json.{name}', kind)} AS {name}" for name, kind in TICK_FIELDS.items())
+    # A value that no variant can hold, such as an object with a repeated key, looks absent. As text it does not.
     optional_is_wrong = " OR ".join(
-        f"({name} IS NULL AND _json.{name} IS NOT NULL AND NOT is_variant_null(_json.{name}))"
+        f"({name} IS NULL AND from_json(msg_value, '{name} string').{name} IS NOT NULL)"
         for name in TICK_FIELDS
         if name not in REQUIRED_FIELDS
     )
@@ -79,11 +83,14 @@ def _typed(value: str, kind: str) -> str:
     Numbers and times are read from the value's JSON text. A string has its quotes there, so it is never a number.
     """
     text = f"to_json({value})"
+    spelled_out = f"regexp_replace({text}, r'{_ISO_TIME}', '$1-$3-$4T$5:$7:$8.$90$10')"
+    any_time = f"IF({text} RLIKE r'{_ISO_TIME}', replace(replace({spelled_out}, '::', ':00:'), ':.', ':00.'), NULL)"
     return {
         "string": f"IF(schema_of_variant({value}) = 'STRING', string({value}), NULL)",
         "bigint": f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({text} AS bigint), NULL)",
         MONEY: f"try_cast({text} AS {MONEY})",
-        "timestamp": f"""try_cast(regexp_extract({text}, r'^"({_ISO_TIME})"$') AS timestamp)""",
+        "timestamp": f"""coalesce(try_cast(regexp_extract({text}, r'{_USUAL_TIME}') AS timestamp),
+                                  try_cast({any_time} AS timestamp))""",
     }[kind]
 
 

@@ -5,14 +5,14 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tapeloom.functions.times import instant
 from tapeloom.market import bars, gold, jobs, marts, messages, silver, watchlist
 from tapeloom.operators.spreading import spread_over_cores
 from tapeloom.sources.schemas import TICK_FIGURES
 from tapeloom.sources.topics import FolderTopic, Topic
-from tapeloom.warehouse import Warehouse
+from tapeloom.sources.usage import storage_usage
+from tapeloom.streaming.batches import Batch, run_stream
+from tapeloom.warehouse import ALL_FILES, TOPIC_FOLDER, Warehouse
 
 
 def publish_ticks(
@@ -20,9 +20,7 @@ def publish_ticks(
 ) -> DataFrame:
     """Publish each active symbol's latest minute bar as a JSON tick, and read this run's messages back."""
     lake = Warehouse(spark, input_dir, **run)
-    topic = topic or FolderTopic(lake.output.path_of("tick_topic"))
-    jobs.publish_ticks(lake, topic, fallback_symbols)
-    return messages.with_published_fields(topic.read(spark)).where(F.col("event_time") == instant(lake.as_of))
+    return jobs.publish_ticks(lake, topic or FolderTopic(lake.output.path_of(TOPIC_FOLDER)), fallback_symbols)
 
 
 def rejected_messages(spark: SparkSession, input_dir: str, **run) -> DataFrame:
@@ -43,7 +41,12 @@ def incremental_silver_merge(spark: SparkSession, input_dir: str, **run) -> Data
     lake = Warehouse(spark, input_dir, **run)
     if not lake.silver.is_written:
         jobs.rebuild_silver(lake)
-    jobs.merge_messages_into_silver(lake, spread_over_cores(lake.landed("tick_messages")))
+
+    def merge(batch: Batch) -> None:
+        jobs.merge_messages_into_silver(lake, batch.rows)
+
+    # The stream's checkpoint remembers the files that earlier merges have read.
+    run_stream(lake, "silver_merge", lake.landed_stream("tick_messages", ALL_FILES), merge, parse=messages.decode_ticks)
     columns = [*silver.TICK_KEY, "price", "volume", *TICK_FIGURES, "msg_offset IS NOT NULL AS is_new"]
     return lake.silver.read().selectExpr(*columns)
 
@@ -96,6 +99,11 @@ def retention_cleanup(spark: SparkSession, input_dir: str, **run) -> DataFrame:
     return reduce(DataFrame.unionByName, survivors)
 
 
+def storage_report(spark: SparkSession, input_dir: str, **run) -> DataFrame:
+    """List each table's rows and bytes, and the superseded folders whose space can be reclaimed."""
+    return storage_usage(Warehouse(spark, input_dir, **run))
+
+
 def deduplicate_bars(spark: SparkSession, input_dir: str, **run) -> DataFrame:
     """Keep only the latest fetch of every landed bar."""
     return bars.latest_fetches(Warehouse(spark, input_dir, **run).landed("quote_bars"))

@@ -5,7 +5,8 @@ and event time.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from tapeloom.functions.arithmetic import UNITS, in_units, percent_change, round
 from tapeloom.functions.times import instant, utc_date_sql, utc_hour_sql
 from tapeloom.operators.joins import lookup
 from tapeloom.operators.slicing import Slicing
-from tapeloom.operators.topk import top_n
+from tapeloom.operators.topk import deduplicate, top_n
 from tapeloom.operators.windows import with_neighbours
-from tapeloom.sources.schemas import TICK_FIGURES
+from tapeloom.sources.ranges import MICROSECOND, Extent, period_starts
+from tapeloom.sources.schemas import TICK_FIGURES, conform
 from tapeloom.sources.scratch import materialize
 from tapeloom.sources.table import Table
 
@@ -25,6 +27,8 @@ IS_VALID = "price > 0 AND volume > 0"
 AVERAGE_SIZES = (5, 20)
 # How many earlier ticks enter a tick's figures.
 LOOKBACK = max(AVERAGE_SIZES) - 1
+# How far from arriving ticks their stored neighbours are first looked for, and by what factor that search widens.
+_FIRST_MARGIN, _WIDENING = timedelta(days=1), 16
 
 STAGED_TICKS_QUERY = f"""
     SELECT symbol, price, open, high, low, volume, ma5, ma20, price_change, pct_change, event_time,
@@ -87,28 +91,70 @@ def build_silver(bronze: DataFrame, as_of: datetime, slicing: Slicing | None = N
     return stamped(enrich_ticks(bronze, slicing), as_of, "silver")
 
 
-def silver_changes(silver: DataFrame, arrivals: DataFrame, as_of: datetime) -> DataFrame:
-    """The silver rows that arriving ticks add or alter.
+def latest_revisions(rows: DataFrame) -> DataFrame:
+    """Each tick's current row, in a table to which corrections are appended with a higher ``revision``."""
+    return deduplicate(rows, TICK_KEY, [F.desc("revision")]).drop("revision") if "revision" in rows.columns else rows
+
+
+def silver_changes(silver: Table, arrivals: DataFrame, as_of: datetime) -> DataFrame | None:
+    """The silver rows that arriving ticks add or alter, with ``_replaces`` true for the latter. No ticks give ``None``.
 
     A symbol is recomputed only from its first arrival to its last, together with the few stored ticks on either side:
     those before as context, and those after because their figures reach back. Rows that come out as they are stored
     are left out, so replaying ticks gives nothing.
     """
     arrivals = valid_ticks(arrivals)
-    spans = arrivals.groupBy("symbol").agg(F.expr("min(event_time) AS _start"), F.expr("max(event_time) AS _end"))
-    figures, in_span = f"struct({', '.join(TICK_FIGURES)})", F.expr("event_time BETWEEN _start AND _end")
-    stored = lookup(silver, spans, "symbol", "inner").selectExpr("*", f"{figures} AS _stored")
-    side, distance = F.expr("event_time < _start"), F.expr("abs(unix_micros(event_time) - unix_micros(_start))")
-    nearby = top_n(stored.where(~in_span), ["symbol", side], [distance], LOOKBACK).drop("position")
-    series = materialize(stored.where(in_span).unionByName(nearby).unionByName(arrivals, allowMissingColumns=True))
+    extent = Extent.of(arrivals)
+    if extent is None:
+        return None
+    figures = f"struct({', '.join(TICK_FIGURES)})"
+    stored = _stored_around(silver, extent).selectExpr("*", f"{figures} AS _stored")
+    series = stored.unionByName(arrivals, allowMissingColumns=True)
     recomputed = enrich_ticks(series.selectExpr("*", "_stored IS NULL AS _arrived"), first_by=["id", "_arrived"])
     changed = recomputed.where(f"_arrived OR (event_time >= _start AND _stored != {figures})")
-    return stamped(changed.drop("_start", "_end", "_stored", "_arrived"), as_of, "silver")
+    marked = changed.join(stored.selectExpr(*TICK_KEY, "true AS _replaces"), TICK_KEY, "left")
+    return stamped(marked.drop("_start", "_end", "_stored", "_arrived"), as_of, "silver")
 
 
 def merge_into_silver(silver: Table, arrivals: DataFrame, as_of: datetime) -> None:
-    """Bring stored silver to what a rebuild with the arriving ticks would give, rewriting only the days affected."""
-    if silver.exists:
-        silver.upsert(materialize(silver_changes(silver.read(), arrivals, as_of)), TICK_KEY)
-    else:
+    """Bring stored silver to what a rebuild with the arriving ticks would give.
+
+    New rows are appended. Only a day in which a late tick alters stored rows is rewritten.
+    """
+    if not silver.exists:
         silver.replace(build_silver(arrivals, as_of))
+        return
+    if not silver.is_written:
+        silver.replace(silver.read())
+    changes = silver_changes(silver, arrivals, as_of)
+    if changes is not None and not (changes := materialize(changes)).isEmpty():
+        altered, rows = silver.partitions_of(changes.where("_replaces")), conform(changes, silver.layout.columns)
+        silver.rewrite(altered, lambda stored: stored.join(rows, TICK_KEY, "left_anti").unionByName(rows))
+        silver.compact()
+
+
+def _stored_around(silver: Table, extent: Extent) -> DataFrame:
+    """The stored ticks within each symbol's span, and the ``LOOKBACK`` nearest on either side of it.
+
+    The search starts close to the span. It widens only for the symbols that are still short of neighbours on a side on
+    which the table reaches further.
+    """
+    side, distance = F.expr("event_time < _start"), F.expr("abs(unix_micros(event_time) - unix_micros(_start))")
+    in_span, starts = F.expr("event_time BETWEEN _start AND _end"), period_starts(silver).values()
+    begin, end = min(starts, default=extent.last), max(starts, default=extent.first) + timedelta(days=1) // MICROSECOND
+    settled, margin = [], _FIRST_MARGIN
+    while extent is not None:
+        near = latest_revisions(extent.read(silver, margin, margin))
+        beside = top_n(near.where(~in_span), ["symbol", side], [distance], LOOKBACK).drop("position")
+        found = materialize(near.where(in_span).unionByName(beside))
+        counts = found.groupBy("symbol").agg(
+            F.expr("count_if(event_time < _start) AS _before"), F.expr("count_if(event_time > _end) AS _after")
+        )
+        reach = margin // MICROSECOND
+        short = extent.spans.join(counts, "symbol", "left").where(
+            f"""(coalesce(_before, 0) < {LOOKBACK} AND unix_micros(_start) - {reach} > {begin})
+                OR (coalesce(_after, 0) < {LOOKBACK} AND unix_micros(_end) + {reach} < {end})"""
+        )
+        extent, margin = Extent.of_spans(short.drop("_before", "_after")), margin * _WIDENING
+        settled.append(found if extent is None else lookup(found, extent.spans.select("symbol"), "symbol", "left_anti"))
+    return reduce(DataFrame.unionByName, settled)

@@ -1,8 +1,10 @@
 """The price queries stated as plain DuckDB SQL over the input tables. The tests hold the Spark jobs to these."""
 
-from tapeloom.settings import DEFAULT_RUN_TIME
+from datetime import datetime, timezone
 
-RUN_TIME = f"TIMESTAMPTZ '{DEFAULT_RUN_TIME.isoformat()}'"
+# The statements describe a run at this time.
+STATED_RUN_TIME = datetime(2025, 3, 14, 21, 30, tzinfo=timezone.utc)
+RUN_TIME = f"TIMESTAMPTZ '{STATED_RUN_TIME.isoformat()}'"
 
 
 def exact_ratio(numerator: str, denominator: str, precision: int, places: int = 4) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.columns import computed_once
+from tapeloom.news import markup
 from tapeloom.operators.topk import deduplicate, top_n
 
 HEADLINES_PER_FEED = 5
@@ -12,7 +13,6 @@ DEFAULT_HEADLINE = "no news today"
 
 _CHANNELS = "channel array<struct<item: array<struct<title: array<string>>>>>"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_NOT_ELEMENTS = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>]*>"
 
 
 def feed_titles(feeds: DataFrame, limit: int = HEADLINES_PER_FEED) -> DataFrame:
@@ -20,7 +20,8 @@ def feed_titles(feeds: DataFrame, limit: int = HEADLINES_PER_FEED) -> DataFrame:
 
     That is so if it is not one well-formed RSS document, has no items, or has an item without a title.
     """
-    items = feeds.withColumn("_items", computed_once(_items("xml")))
+    document = markup.without_document_type(F.regexp_replace("xml", _BYTE_ORDER_MARK, ""))
+    items = feeds.withColumn("xml", computed_once(document)).withColumn("_items", computed_once(_items(F.col("xml"))))
     is_usable = "size(_items) > 0 AND forall(_items, item -> get(item.title, 0) IS NOT NULL)"
     titles = f"IF({is_usable}, transform(slice(_items, 1, {limit:d}), item -> get(item.title, 0)), NULL)"
     return items.selectExpr("* EXCEPT (xml, _items)", f"{titles} AS titles")
@@ -52,13 +53,18 @@ def current_headlines(
     return _one_row_each(chosen.select("symbol", F.expr(source).alias("source"), titles.alias("titles")))
 
 
-def _items(xml: str) -> Column:
+def _items(document: Column) -> Column:
     """The items of an RSS document. Spark's parser checks neither the root's name nor what follows it, so this does."""
-    document = F.regexp_replace(xml, _BYTE_ORDER_MARK, "")
-    elements = F.regexp_replace(document, _NOT_ELEMENTS, "")
+
+    def parse(text: Column) -> Column:
+        parsed = F.from_xml(text, _CHANNELS, {"ignoreSurroundingSpaces": "false"})
+        return F.flatten(F.array_compact(parsed["channel"]["item"]))
+
+    elements = F.regexp_replace(document, f"(?s){markup.VERBATIM}", "")
     is_one_rss = elements.rlike(r"\A\s*<rss[\s>]") & ~elements.rlike(r"</rss\s*>\s*\S")
-    parsed = F.from_xml(document, _CHANNELS, {"ignoreSurroundingSpaces": "false"})
-    return F.when(is_one_rss, F.flatten(F.array_compact(parsed["channel"]["item"])))
+    # Dropping tags could mend a broken document, so it has to parse with them too.
+    plain = F.when(parse(document).isNotNull(), parse(markup.with_plain_titles(document)))
+    return F.when(is_one_rss, F.when(markup.has_markup_in_titles(document), plain).otherwise(parse(document)))
 
 
 def _one_row_each(titled: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ halfway simply runs again: it replaces or merges its tables, and appends to a lo
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +13,11 @@ from tapeloom.forecasting import jobs as forecasting
 from tapeloom.forecasting.forecasts import Forecaster
 from tapeloom.market import jobs as market
 from tapeloom.news import jobs as news
+from tapeloom.plans.stages import Stages, run_stages
 from tapeloom.quality.assertions import check_marts
 from tapeloom.quality.report import QUALITY_REPORT, quality_report
 from tapeloom.serving.clients import OfflineClient, TextClient
-from tapeloom.serving.reports import generate_reports
+from tapeloom.serving.reports import DEFAULT_CONCURRENCY, generate_reports
 from tapeloom.sources.schemas import local_frame
 from tapeloom.warehouse import Warehouse
 
@@ -36,8 +36,9 @@ class NightlyRefresh:
     client: TextClient = OfflineClient()
     forecaster: Forecaster = forecasting.DEFAULT_FORECASTER
     stop_on_failure: bool = True
+    concurrency: int = DEFAULT_CONCURRENCY
 
-    def stages(self) -> dict[str, Callable[[], int]]:
+    def stages(self) -> Stages:
         """The stages in order. Each returns the size of its result; the checks return how many of them failed."""
         lake = self.lake
         return {
@@ -50,7 +51,7 @@ class NightlyRefresh:
             "news_sentiment": lambda: news.score_news(lake).count(),
             "headline_rescoring": lambda: news.rescore_headlines(lake).count(),
             "direction_calls": lambda: forecasting.call_directions(lake).count(),
-            "generate_reports": lambda: generate_reports(lake, self.client).count(),
+            "generate_reports": lambda: generate_reports(lake, self.client, concurrency=self.concurrency).count(),
             "price_forecasts": lambda: forecasting.forecast_prices(lake, self.forecaster).count(),
             "evaluate_predictions": self._evaluate_forecasts,
             "quality_report": lambda: lake.table(QUALITY_REPORT).replace(quality_report(lake)),
@@ -58,17 +59,8 @@ class NightlyRefresh:
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run the stages that are not finished yet, up to ``stop_after``, and return one row per finished stage."""
-        stages, folder, finished = self.stages(), self.lake.output, []
-        if stop_after is not None and stop_after not in stages:
-            raise ValueError(f"stop_after must be one of {', '.join(stages)}, not {stop_after!r}")
-        for position, (name, stage) in enumerate(stages.items(), start=1):
-            marker = f"_nightly/{self.lake.as_of:%Y%m%dT%H%M%S}/{name}"
-            if not folder.exists(marker):
-                log.info("starting stage %d, %s", position, name)
-                folder.create_text(marker, str(stage()))
-            finished.append((name, position, int(folder.read_text(marker))))
-            if name == stop_after:
-                break
+        sizes = run_stages(self.stages(), self.lake.output, f"_nightly/{self.lake.as_of:%Y%m%dT%H%M%S}", stop_after)
+        finished = [(name, position, size) for position, (name, size) in enumerate(sizes.items(), start=1)]
         return local_frame(self.lake.spark, finished, {"stage": "string", "position": "int", "row_count": "bigint"})
 
     def _load_daily_summary(self) -> int:
@@ -108,11 +100,12 @@ def nightly_refresh(
     forecaster: Forecaster = forecasting.DEFAULT_FORECASTER,
     stop_on_failure: bool = True,
     stop_after: str | None = None,
+    concurrency: int = DEFAULT_CONCURRENCY,
     **run,
 ) -> DataFrame:
     """Run or resume the nightly refresh. An empty or rejected daily batch or a failed mart check stops it."""
     lake = Warehouse(spark, input_dir, **run)
-    return NightlyRefresh(lake, client or OfflineClient(), forecaster, stop_on_failure).run(stop_after)
+    return NightlyRefresh(lake, client or OfflineClient(), forecaster, stop_on_failure, concurrency).run(stop_after)
 
 
 def ungated_nightly_refresh(spark: SparkSession, input_dir: str, **options) -> DataFrame:

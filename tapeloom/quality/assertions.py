@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeloom.functions.times import in_utc
 from tapeloom.market.bars import LOAD_RULES
 from tapeloom.quality import checks
 from tapeloom.sources.schemas import local_frame
@@ -75,6 +76,19 @@ def mart_failures(summary: DataFrame, performance: DataFrame, stats: DataFrame,
     return reduce(DataFrame.unionByName, counts)
 
 
+def gate_figures(summary: DataFrame, performance: DataFrame, as_of: datetime) -> DataFrame:
+    """One row with the figures and verdicts of the ``recency`` and ``equal_rowcount`` assertions."""
+    both = performance.selectExpr("date", "true AS in_mart").union(summary.selectExpr("date(NULL)", "false"))
+    return both.selectExpr(
+        "max(date) AS last_date",
+        f"datediff(DATE '{in_utc(as_of).date()}', max(date)) AS days_since_last_update",
+        f"(days_since_last_update > {FRESH_DAYS}) IS NOT TRUE AS recency_passed",
+        "count_if(NOT in_mart) AS source_rows",
+        "count_if(in_mart) AS mart_rows",
+        "source_rows = mart_rows AS rowcount_passed",
+    )
+
+
 def check_marts(lake: Warehouse) -> Verdict:
     """Run every assertion on the warehouse's marts, whether or not earlier ones fail."""
     counts = mart_failures(lake.daily_summary.read(), lake.performance.read(), lake.symbol_stats.read(), lake.as_of)

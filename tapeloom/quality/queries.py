@@ -27,6 +27,14 @@ def mart_checks(spark: SparkSession, input_dir: str, **run) -> DataFrame:
     return assertions.check_marts(lake).to_frame(spark)
 
 
+def mart_gate_figures(spark: SparkSession, input_dir: str, **run) -> DataFrame:
+    """Show the figures behind the marts' recency and row-count checks, building the marts first if need be."""
+    lake = Warehouse(spark, input_dir, **run)
+    if not lake.performance.is_written:
+        jobs.rebuild_marts(lake)
+    return assertions.gate_figures(lake.daily_summary.read(), lake.performance.read(), lake.as_of)
+
+
 def mart_violations(spark: SparkSession, input_dir: str, **run) -> DataFrame:
     """List the performance rows behind failed mart checks."""
     return assertions.mart_violations(Warehouse(spark, input_dir, **run).performance.read())

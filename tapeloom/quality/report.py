@@ -40,13 +40,18 @@ def _sections(lake: Warehouse) -> dict[str, DataFrame]:
     lexicon, model = (lake.scores.read().where(f"scorer = '{scorer}'") for scorer in ("lexicon", "model"))
     forecasts, calls = lake.forecasts.read(), lake.direction_calls.read()
     reports = lake.reports.read().selectExpr("*", f"left(report, {PREVIEW_CHARACTERS}) AS preview")
+    metrics, silver_rows = lake.daily_metrics.read(), None
+    if not (lake.silver.is_written or lake.daily_metrics.is_written):
+        # Silver has to be derived for the metrics anyway, and they count its rows.
+        metrics = materialize(metrics.select("symbol", "date", "close", "price_volatility", "tick_count"))
+        silver_rows = _row_count(metrics, "coalesce(sum(tick_count), 0)")
     return {
         "bronze": _row_count(lake.bronze.read()),
-        "silver": _row_count(lake.silver.read()),
+        "silver": silver_rows or _row_count(lake.silver.read()),
         "snapshot": _lines(lake.snapshot.read(), "price", "price, ma5, ma20, ma5_signal, pct_change"),
         "stats": _lines(lake.symbol_stats.read(), "total_days", "total_days, avg_daily_return, volatility"),
         "accuracy": _lines(accuracy_by_symbol(forecasts), "total", "total, correct, avg_error"),
-        "metrics": _last_days(lake.daily_metrics.read(), 5, "close", "close, price_volatility, tick_count"),
+        "metrics": _last_days(metrics, 5, "close", "close, price_volatility, tick_count"),
         "performance": _last_days(
             lake.performance.read(), 5, "cumulative_return", "close, cumulative_return, daily_rank", rank="daily_rank"
         ),
@@ -71,8 +76,8 @@ def _lines(rows: DataFrame, figure: str, fields: str, age: str = "0", rank: str
     )
 
 
-def _row_count(rows: DataFrame) -> DataFrame:
-    return _lines(rows.selectExpr("string(NULL) AS symbol", "count(*) AS total_rows"), "total_rows", "total_rows")
+def _row_count(rows: DataFrame, count: str = "count(*)") -> DataFrame:
+    return _lines(rows.selectExpr("string(NULL) AS symbol", f"{count} AS total_rows"), "total_rows", "total_rows")
 
 
 def _last_days(rows: DataFrame, count: int, figure: str, fields: str, rank: str = "0") -> DataFrame:

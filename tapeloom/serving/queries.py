@@ -73,6 +73,13 @@ def report_prompts(spark: SparkSession, input_dir: str, **run) -> DataFrame:
     return context.with_prompt(gathered).drop(*gathered.columns[1:])
 
 
-def generate_reports(spark: SparkSession, input_dir: str, client: TextClient | None = None, **run) -> DataFrame:
+def generate_reports(
+    spark: SparkSession,
+    input_dir: str,
+    client: TextClient | None = None,
+    concurrency: int = reports.DEFAULT_CONCURRENCY,
+    **run,
+) -> DataFrame:
     """Have a language model write a short report per active symbol, and log it. The default client is a stand-in."""
-    return reports.generate_reports(Warehouse(spark, input_dir, **run), client or OfflineClient()).drop("id")
+    lake = Warehouse(spark, input_dir, **run)
+    return reports.generate_reports(lake, client or OfflineClient(), concurrency=concurrency).drop("id")

@@ -19,19 +19,23 @@ from tapeloom.warehouse import Warehouse
 
 FAILURE_PREFIX = "Unable to generate report: "
 DEFAULT_SAMPLING = Sampling()
+DEFAULT_CONCURRENCY = 4
 
 
 def complete_prompts(
     prompts: DataFrame,
     client: TextClient,
     sampling: Sampling = DEFAULT_SAMPLING,
-    tasks: int | None = None,
-    calls_per_task: int = 4,
+    concurrency: int = DEFAULT_CONCURRENCY,
 ) -> DataFrame:
     """Add ``report``, the client's answer to each ``prompt``. A failed or late call gives its error as the text.
 
-    At most ``tasks`` times ``calls_per_task`` calls are waited for at once; set them to what the server can take.
+    At most ``concurrency`` calls are waited for at once, on a cluster of any size; set it to what the server can take.
     """
+    if concurrency < 1:
+        raise ValueError("concurrency must be at least 1")
+    tasks = min(concurrency, settings.parallelism(prompts.sparkSession))
+    calls_per_task = concurrency // tasks
 
     def complete(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(calls_per_task) as pool:
@@ -39,7 +43,7 @@ def complete_prompts(
                 yield batch.assign(report=list(pool.map(partial(_answer, client, sampling), batch["prompt"])))
 
     schema = StructType([*prompts.schema, StructField("report", StringType())])
-    return prompts.repartition(tasks or settings.parallelism(prompts.sparkSession)).mapInPandas(complete, schema)
+    return prompts.repartition(tasks).mapInPandas(complete, schema)
 
 
 def generate_reports(lake: Warehouse, client: TextClient, **call_options) -> DataFrame:

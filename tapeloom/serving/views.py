@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tapeloom.forecasting.evaluation import accuracy_by_symbol
 from tapeloom.functions.arithmetic import rounded_mean
 from tapeloom.news.jobs import last_day_scores
+from tapeloom.operators.slicing import Slicing
 from tapeloom.operators.topk import latest, latest_n
+from tapeloom.operators.windows import row_number, with_figures
 
 LISTED_ROWS = 5
 
@@ -47,7 +49,7 @@ def dashboard(
 
 def prices_view(bronze: DataFrame, snapshot: DataFrame, limit: int = 10) -> DataFrame:
     """Each symbol's most recently stored raw ticks, valid or not, each with the symbol's snapshot."""
-    ticks = latest_n(bronze, "ingested_at", limit).selectExpr(
+    ticks = _last_stored(bronze, limit).selectExpr(
         "symbol", "position", "id", "price", "open", "high", "low", "volume", "event_time", "ingested_at"
     )
     state = snapshot.selectExpr(
@@ -131,3 +133,12 @@ def scorer_agreement(scores: DataFrame) -> DataFrame:
         )
         .agg(F.expr("count(*) AS headlines"), F.expr("avg(double(confidence)) AS avg_model_confidence"))
     )
+
+
+def _last_stored(bronze: DataFrame, limit: int) -> DataFrame:
+    """Each symbol's newest raw ticks. A limit too large for Spark to apply on the map side is numbered in slices."""
+    if limit <= int(bronze.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return latest_n(bronze, "ingested_at", limit)
+    slicing = Slicing.fit(bronze, ["symbol"], ["-unix_micros(ingested_at)", "~id"])
+    numbered = with_figures(bronze, slicing, {"position": row_number()}).where(f"position <= {limit:d}")
+    return numbered.withColumn("position", F.col("position").cast("int"))

@@ -1,16 +1,21 @@
 """Session settings that tune the library, and a session builder with suitable defaults."""
 
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-# Jobs never read the clock, so that a run can be repeated. This is the run time of callers who give none.
-DEFAULT_RUN_TIME = datetime(2025, 3, 14, 21, 30, tzinfo=timezone.utc)
-
+RUN_TIME_VARIABLE = "TAPELOOM_RUN_TIME"
 MIN_SLICE_ROWS = "spark.tapeloom.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.tapeloom.maxBroadcastBytes"
 
 
+def default_run_time() -> datetime:
+    """The run time of callers who give none: now, unless a scheduler has set ``TAPELOOM_RUN_TIME`` to an ISO time."""
+    pinned = os.environ.get(RUN_TIME_VARIABLE)
+    return datetime.fromisoformat(pinned) if pinned else datetime.now(timezone.utc)
+
+
 def min_slice_rows(spark: SparkSession) -> int:
     """The fewest rows for which a part of a large group is worth a task of its own."""
     return int(spark.conf.get(MIN_SLICE_ROWS, "16384"))

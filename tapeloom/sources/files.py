@@ -1,6 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,15 @@ class Folder:
         matches = self._files.globStatus(self._locate(f"{name}/{pattern}")) or []
         return sorted(match.getPath().getName() for match in matches)
 
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        self._files.mkdirs(self._locate(""))
+
+    def size_of(self, paths: Iterable[str]) -> int:
+        """The bytes under some full paths, on whichever file system each lies."""
+        places, settings = map(self._hadoop_path, paths), self._files.getConf()
+        return sum(place.getFileSystem(settings).getContentSummary(place).getLength() for place in places)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))
@@ -37,13 +47,17 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._locate(name)):
+        self.reveal(draft, name)
+
+    def reveal(self, draft: str, name: str) -> None:
+        """Give a finished draft its final name, in one step. An existing entry is never replaced."""
+        if self.exists(name) or not self._files.rename(self._locate(draft), self._locate(name)):
             raise FileExistsError(self.path_of(name))
 
     def _locate(self, name: str):

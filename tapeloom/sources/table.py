@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -27,8 +27,9 @@ from tapeloom.sources.schemas import Columns, conform, ddl
 MIXED = "*"
 # Spark's folder name for the rows whose partition value is null.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
-# A partition that appends have scattered over more folders than this is worth rewriting as one.
+# Once appends have left more small folders than this in a partition, they are worth merging into one.
 MOST_FOLDERS = 64
+SMALL_FOLDER_BYTES = 32 * 2**20
 
 
 def by_day(time: str) -> str:
@@ -43,7 +44,7 @@ def by_week(time: str) -> str:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name and columns, and the date expression by which changes to it are kept local."""
+    """A table's name and columns, and the expression, mostly a date, by which changes to it are kept local."""
 
     name: str
     columns: Columns
@@ -153,21 +154,36 @@ class Table:
         """Insert the rows, in place of any stored rows with their keys. A key must not move between partitions."""
         self.merge(changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
 
-    def delete(self, condition: Column) -> int:
-        """Remove the rows for which the condition is true, and return their number."""
+    def delete(self, condition: Column, partitions: Collection[str] | None = None) -> int:
+        """Remove the rows of ``read(partitions)`` for which the condition is true, and return their number."""
         # Derived rows have to be written anyway, and looking through them first would compute them twice.
-        touched = None if self._is_derived else self.partitions_of(self.read().where(condition))
+        touched = None if self._is_derived else self.partitions_of(self.read(partitions).where(condition))
         if touched == {}:
             return 0
         removed, is_doomed = Observation(), condition.eqNullSafe(True)
         self.rewrite(touched, lambda rows: rows.observe(removed, F.count_if(is_doomed).alias("n")).where(~is_doomed))
         return removed.get["n"]
 
-    def compact(self, most_folders: int = MOST_FOLDERS) -> None:
-        """Rewrite the partitions that consist of too many folders."""
-        crowded = [part for part, count in Counter(self.version.folders.values()).items() if count > most_folders]
-        if crowded:
-            self.rewrite(crowded, lambda stored: stored)
+    def drop(self, partitions: Collection[str]) -> int:
+        """Let go of the folders of whole partitions. Their rows are counted from the file footers and never read."""
+        paths = [path for path, part in self.version.folders.items() if part in partitions]
+        if not paths:
+            return 0
+        row_count = self._read(paths).count()
+        self._commit(folders={path: part for path, part in self.version.folders.items() if path not in paths})
+        return row_count
+
+    def compact(self, most_folders: int | None = None) -> None:
+        """Merge the small folders of each partition that has too many. Adopted and merged ones are left alone."""
+        appended = defaultdict(list)
+        for path, part in self.version.folders.items():
+            if path.startswith(self.folder.path_of("change-")):
+                appended[part].append(path)
+        for paths in appended.values():
+            if len(paths) > (most_folders or MOST_FOLDERS):
+                small = [path for path in paths if self.folder.size_of([path]) < SMALL_FOLDER_BYTES]
+                if len(small) > (most_folders or MOST_FOLDERS):
+                    self._write(self._read(small).hint("rebalance"), small, kind="merged")
 
     def publish(self, view: str) -> None:
         """Show the table in the catalog as ``schema.name``, and keep that view current through later changes."""
@@ -181,7 +197,7 @@ class Table:
         """Folders of superseded or unfinished changes. Their owner can remove them once no job is using the table."""
         written = [
             self.folder.path_of(f"{change}/{part}")
-            for change in self.folder.list(pattern="change-*")
+            for change in self.folder.list(pattern="{change,merged}-*")
             for part in self.folder.list(change, "part=*")
         ]
         return sorted(set(written) - set(self.version.folders))
@@ -207,10 +223,12 @@ class Table:
         rows = self._derive() if self._is_derived else self.spark.range(0).where("false").select()
         return conform(rows, self.layout.columns)
 
-    def _write(self, rows: DataFrame, superseded: Collection[str], notes: dict | None = None) -> int:
+    def _write(
+        self, rows: DataFrame, superseded: Collection[str], notes: dict | None = None, kind: str = "change"
+    ) -> int:
         written, highest_id = Observation(), "max(id)" if "id" in self.layout.columns else "max(0)"
         totals = F.expr("count(*) AS row_count"), F.expr(f"coalesce({highest_id}, 0) AS last_id")
-        added = self._write_folders(conform(rows, self.layout.columns).observe(written, *totals))
+        added = self._write_folders(conform(rows, self.layout.columns).observe(written, *totals), kind)
         row_count, last_id = written.get["row_count"], written.get["last_id"]
 
         current, dropped = self.version, set(superseded)
@@ -224,9 +242,9 @@ class Table:
         )
         return row_count
 
-    def _write_folders(self, rows: DataFrame) -> dict[str, str]:
+    def _write_folders(self, rows: DataFrame, kind: str) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the new folders with their partitions."""
-        change = f"change-{uuid.uuid4().hex}"
+        change = f"{kind}-{uuid.uuid4().hex}"
         path = self.folder.path_of(change)
         if not self.layout.partition:
             rows.write.parquet(f"{path}/part=all")

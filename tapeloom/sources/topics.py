@@ -4,6 +4,9 @@ Both kinds take ``msg_key`` and ``msg_value``, keep a key's messages in one part
 ``TICK_MESSAGES`` schema.
 """
 
+import hashlib
+import time
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
@@ -19,16 +22,21 @@ from tapeloom.sources.scratch import materialize
 
 # Kafka counts offsets per partition. Leaving this much room per offset makes them unique across the topic.
 MOST_KAFKA_PARTITIONS = 2**16
+# How far the clocks that stamp Kafka records may lag behind the publisher's.
+CLOCK_SKEW_SECONDS = 300
 
 
 class Topic(Protocol):
     """Where ticks travel from the publisher to the ingest stream."""
 
-    def publish(self, messages: DataFrame, sent_at: datetime) -> None:
-        """Send the messages and wait until they are stored."""
+    def publish(self, messages: DataFrame, sent_at: datetime, name: str | None = None) -> str:
+        """Send the messages, wait until they are stored, and return a receipt.
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages so far."""
+        Any further columns order a key's messages. ``name`` identifies the sending, in case it is repeated.
+        """
+
+    def read(self, spark: SparkSession, receipt: str | None = None) -> DataFrame:
+        """All messages so far or, given a receipt, a part of the topic that holds those of its sending."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest."""
@@ -36,29 +44,47 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, with one subfolder per partition."""
+    """A topic kept as Parquet files. Each sending is a folder that appears whole, and only once for its name."""
 
     path: str
     partitions: int = 8
 
-    def publish(self, messages: DataFrame, sent_at: datetime) -> None:
-        spark = messages.sparkSession
-        has_messages = Folder(spark, self.path).exists()
-        last = self.read(spark).selectExpr("coalesce(max(msg_offset), 0)").first()[0] if has_messages else 0
-        numbered = with_position(materialize(messages), ["msg_key", "msg_value"])
-        records = numbered.selectExpr(
+    def publish(self, messages: DataFrame, sent_at: datetime, name: str | None = None) -> str:
+        folder, draft = Folder(messages.sparkSession, self.path), f"_draft-{uuid.uuid4().hex}"
+        label, sendings = hashlib.sha1((name or draft).encode()).hexdigest(), folder.list(pattern="until-*")
+        if repeated := [sending for sending in sendings if sending.endswith(label)]:
+            return repeated[0]
+        messages = materialize(messages)
+        last, count = self._last_offset(messages.sparkSession, sendings), messages.count()
+        order = ["msg_key", *messages.drop("msg_key", "msg_value").columns, "msg_value"]
+        records = with_position(messages, order, row_count=count).selectExpr(
             f"position + {last}L AS msg_offset",
             "msg_key",
             "msg_value",
             f"pmod(xxhash64(msg_key), {self.partitions:d}) AS partition",
         ).withColumn("received_at", instant(sent_at))
-        records.write.mode("append").partitionBy("partition").parquet(self.path)
+        records.write.partitionBy("partition").parquet(folder.path_of(draft))
+        receipt = f"until-{last + count:019d}-{label}"
+        folder.reveal(draft, receipt)
+        return receipt
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(ddl(TICK_MESSAGES)).parquet(self.path, recursiveFileLookup=True)
+    def read(self, spark: SparkSession, receipt: str | None = None) -> DataFrame:
+        return self._load(spark, spark.read, receipt or "")
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(ddl(TICK_MESSAGES)).parquet(self.path, recursiveFileLookup=True)
+        return self._load(spark, spark.readStream, "")
+
+    def _last_offset(self, spark: SparkSession, sendings: list[str]) -> int:
+        """The last sending's name says it. Only a folder that others have filled needs to be read."""
+        if sendings:
+            return int(sendings[-1].split("-")[1])
+        is_filled = Folder(spark, self.path).list(pattern="[^_]*")
+        return self.read(spark).selectExpr("coalesce(max(msg_offset), 0)").first()[0] if is_filled else 0
+
+    def _load(self, spark: SparkSession, reader, sending: str) -> DataFrame:
+        folder = Folder(spark, self.path)
+        folder.create()
+        return reader.schema(ddl(TICK_MESSAGES)).parquet(folder.path_of(sending), recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -69,13 +95,17 @@ class KafkaTopic:
     name: str
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
-    def publish(self, messages: DataFrame, sent_at: datetime) -> None:
-        """Send the messages. The broker stamps them, so ``sent_at`` is not used."""
-        records = messages.selectExpr("msg_key AS key", "msg_value AS value")
+    def publish(self, messages: DataFrame, sent_at: datetime, name: str | None = None) -> str:
+        """Send the messages at least once. Kafka stamps them itself, and the receipt is a time before its stamps."""
+        receipt = str(int(1000 * (time.time() - CLOCK_SKEW_SECONDS)))
+        in_order = messages.repartition("msg_key").sortWithinPartitions(*messages.drop("msg_value").columns)
+        records = in_order.selectExpr("msg_key AS key", "msg_value AS value")
         records.write.format("kafka").option("kafka.acks", "all").options(topic=self.name, **self._options).save()
+        return receipt
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.read)
+    def read(self, spark: SparkSession, receipt: str | None = None) -> DataFrame:
+        since = {"startingTimestamp": receipt, "startingOffsetsByTimestampStrategy": "latest"} if receipt else {}
+        return self._load(spark.read.options(**since))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._load(spark.readStream)

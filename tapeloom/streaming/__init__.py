@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 A tick may arrive any time late and still correct the result, so no watermark could ever expire operator state. These
-jobs therefore keep their state in the tables that they maintain, and a batch rewrites only the days that it touches.
+jobs therefore keep their state in the tables that they maintain, and a batch reads only its own symbols and times.
 Every batch can be replayed safely, which together with the stream's checkpoint gives exactly-once results.
 """

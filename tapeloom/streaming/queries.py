@@ -5,16 +5,37 @@ Each job resumes from its checkpoint in the output folder, catches up with its s
 folder's files with any stream of the same schema, such as a topic's.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeloom.market import messages, silver
+from tapeloom.operators.topk import deduplicate
 from tapeloom.sources.schemas import TICK_FIGURES
-from tapeloom.streaming import ticks, upserts
+from tapeloom.sources.topics import FolderTopic, Topic
+from tapeloom.streaming import polls, ticks, upserts
 from tapeloom.streaming.batches import Batch, run_stream
-from tapeloom.warehouse import Warehouse
+from tapeloom.warehouse import TOPIC_FOLDER, Warehouse
+
+
+def stream_publish_ticks(
+    spark: SparkSession,
+    input_dir: str,
+    topic: Topic | None = None,
+    every: str | None = None,
+    fallback_symbols: Sequence[str] = (),
+    files_per_batch: int | None = None,
+    **run,
+) -> DataFrame:
+    """Publish every poll of an active symbol as its minute bars land, and read each poll's last message back."""
+    lake = Warehouse(spark, input_dir, **run)
+    topic = topic or FolderTopic(lake.output.path_of(TOPIC_FOLDER))
+    polls.publish_landing_bars(lake, lake.landed_stream("quote_bars", files_per_batch), topic, every, fallback_symbols)
+    published = messages.with_published_fields(topic.read(spark))
+    return deduplicate(published, ["msg_key", "event_time"], [F.desc("last_market_time")])
 
 
 def ingest_ticks_stream(
@@ -52,8 +73,8 @@ def stream_moving_averages(
     """Keep a silver table current as ticks arrive, correcting the rows after a late tick."""
     lake = Warehouse(spark, input_dir, **run)
     table, valid = lake.table(ticks.LIVE_SILVER), _valid_ticks(lake, source)
-    run_stream(lake, "silver", valid, lambda batch: silver.merge_into_silver(table, batch.rows, lake.as_of), every)
-    return table.read().select(*silver.TICK_KEY, "id", "price", *TICK_FIGURES)
+    run_stream(lake, "silver", valid, lambda batch: ticks.append_silver_revisions(batch.rows, table, lake.as_of), every)
+    return silver.latest_revisions(table.read()).select(*silver.TICK_KEY, "id", "price", *TICK_FIGURES)
 
 
 def stream_daily_metrics(
@@ -63,8 +84,8 @@ def stream_daily_metrics(
     lake = Warehouse(spark, input_dir, **run)
     seen, table = lake.table(ticks.LIVE_DAILY_TICKS), lake.table(ticks.LIVE_DAILY)
     valid = _valid_ticks(lake, source).select(*seen.layout.columns)
-    run_stream(lake, "daily_metrics", valid, lambda batch: ticks.update_daily_totals(batch.rows, seen, table), every)
-    return table.read()
+    run_stream(lake, "daily_metrics", valid, lambda batch: ticks.update_daily_totals(batch, seen, table), every)
+    return table.read().drop("first_time", "last_time")
 
 
 def stream_live_snapshot(
@@ -112,7 +133,7 @@ def stream_forecast_outcomes(
     table = lake.table(upserts.FORECAST_OUTCOMES)
 
     def handle(batch: Batch) -> None:
-        upserts.merge_outcomes(batch.rows, lake.forecasts.read(), table)
+        upserts.merge_outcomes(batch.rows, lake.forecasts, table)
 
     valid = _valid_ticks(lake, source).select("id", *silver.TICK_KEY, "price", "volume")
     run_stream(lake, "forecast_outcomes", valid, handle, every)

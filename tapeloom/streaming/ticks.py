@@ -1,31 +1,50 @@
 """What each batch of ticks or tick messages does to the stored tables."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.times import instant
+from tapeloom.functions.times import instant, utc_date
 from tapeloom.market import gold, messages
-from tapeloom.market.silver import TICK_KEY, clean_ticks
-from tapeloom.operators.joins import lookup
+from tapeloom.market.silver import TICK_KEY, build_silver, clean_ticks, silver_changes
 from tapeloom.sources import schemas
 from tapeloom.sources.logs import with_new_ids
+from tapeloom.sources.ranges import Extent
+from tapeloom.sources.scratch import materialize
 from tapeloom.sources.table import Layout, Table, by_day
 from tapeloom.streaming.batches import Batch
 
 _TICK = {"symbol": "string", "event_time": "timestamp", "id": "bigint", "price": schemas.MONEY, "volume": "bigint"}
+_DAY = ["symbol", "date"]
+# Each daily total as that of a single tick, and as the merger of partial totals.
+_TOTALS = {
+    "open": ("price", "min_by(open, first_time)"),
+    "high": ("high", "max(high)"),
+    "low": ("low", "min(low)"),
+    "close": ("price", "max_by(close, last_time)"),
+    "total_volume": ("volume", "sum(total_volume)"),
+    "tick_count": ("1L", "sum(tick_count)"),
+    "first_time": ("event_time", "min(first_time)"),
+    "last_time": ("event_time", "max(last_time)"),
+}
 
 REJECTED_MESSAGES = Layout(
     "rejected_messages", {"msg_offset": "bigint", "msg_key": "string", "msg_value": "string", "reason": "string"}
 )
 UNIQUE_TICKS = Layout("live_unique_ticks", _TICK, by_day("event_time"))
-LIVE_SILVER = Layout("live_silver", schemas.SILVER, by_day("event_time"))
-LIVE_DAILY = Layout("live_daily_metrics", schemas.DAILY_TOTALS, "date")
+LIVE_SILVER = Layout("live_silver", {**schemas.SILVER, "revision": "bigint"}, by_day("event_time"))
+LIVE_DAILY = Layout(
+    "live_daily_metrics", {**schemas.DAILY_TOTALS, "first_time": "timestamp", "last_time": "timestamp"}, "date"
+)
 LIVE_DAILY_TICKS = Layout(
     "live_daily_ticks", {**_TICK, "high": schemas.MONEY, "low": schemas.MONEY}, by_day("event_time")
 )
-LIVE_SNAPSHOT = Layout("live_snapshot", {**schemas.LATEST_TICK, "recent": f"array<struct<{schemas.ddl(_TICK)}>>"})
+LIVE_SNAPSHOT = Layout(
+    "live_snapshot",
+    {**schemas.LATEST_TICK, "recent": f"array<struct<{schemas.ddl(_TICK)}>>"},
+    "pmod(xxhash64(symbol), 16)",
+)
 
 
 def ingest(batch: Batch, bronze: Table, rejects: Table, as_of: datetime) -> None:
@@ -41,31 +60,66 @@ def ingest(batch: Batch, bronze: Table, rejects: Table, as_of: datetime) -> None
 
 def append_unseen(ticks: DataFrame, unique: Table) -> None:
     """Append the clean ticks whose symbol and event time the table does not hold yet."""
-    unseen = clean_ticks(ticks)
-    if unique.exists:
-        unseen = unseen.join(unique.read(unique.partitions_of(ticks)), TICK_KEY, "left_anti")
-    unique.append(unseen)
+    unique.append(_with_stored_ids(clean_ticks(ticks), ticks, unique).where("_stored_id IS NULL"))
     unique.compact()
 
 
-def update_daily_totals(ticks: DataFrame, seen: Table, daily: Table) -> None:
-    """Append ticks to those ``seen`` so far, and roll up again the symbols and days that they belong to.
+def append_silver_revisions(ticks: DataFrame, live: Table, as_of: datetime) -> None:
+    """Append the rows that ticks add or correct as a new revision, so that a late tick rewrites nothing."""
+    changes = silver_changes(live, ticks, as_of) if live.exists else build_silver(ticks, as_of)
+    if changes is not None:
+        live.append(changes.withColumn("revision", F.lit(live.version.number)))
+        live.compact()
+
 
-    The ticks are kept because a copy with a lower id displaces a counted tick, and a high or low cannot be undone. A
-    replayed batch only adds more copies, which count once.
+def update_daily_totals(batch: Batch, seen: Table, daily: Table) -> None:
+    """Fold a batch's new ticks into the stored totals, and append them to those ``seen`` so far.
+
+    The ticks are kept because a copy with a lower id displaces a counted tick, and a high or low cannot be undone. Only
+    such a symbol and day is rolled up again.
     """
-    days, symbols = seen.partitions_of(ticks), ticks.select("symbol").distinct()
-    had_ticks = seen.exists
-    seen.append(ticks)
-    affected = lookup(seen.read(days), symbols, "symbol", "left_semi") if had_ticks else ticks
-    totals = gold.daily_totals(clean_ticks(affected))
-    daily.rewrite(days, lambda stored: stored.join(symbols, "symbol", "left_anti").unionByName(totals))
+    compared = _with_stored_ids(clean_ticks(batch.rows), batch.rows, seen).withColumn("date", utc_date("event_time"))
+    counted = materialize(compared.where("_stored_id IS NULL OR id < _stored_id"))
+    days = daily.partitions_of(counted)
+    if days and not batch.is_in(daily):
+        daily.rewrite(days, lambda stored: _revised_totals(stored, counted, seen), batch.notes)
+    seen.append(counted)
     seen.compact()
 
 
 def update_snapshot(ticks: DataFrame, snapshot: Table) -> None:
-    """Merge ticks into each symbol's row, which keeps its latest twenty so that late ones still enter the averages."""
-    remembered = snapshot.read().selectExpr("inline(recent)")
-    recent = gold.recent_ticks(remembered.unionByName(ticks.select(*_TICK)))
-    remember = F.expr(f"collect_list(struct({', '.join(_TICK)})) AS recent")
-    snapshot.replace(gold.snapshot_of_recent_ticks(recent, remember))
+    """Merge ticks into their symbols' rows, which keep the latest twenty so that late ones still enter the averages."""
+    arrived = materialize(gold.recent_ticks(ticks).select(*_TICK))
+    symbols, remember = arrived.select("symbol"), F.expr(f"collect_list(struct({', '.join(_TICK)})) AS recent")
+
+    def revise(stored: DataFrame) -> DataFrame:
+        remembered = stored.join(symbols, "symbol", "left_semi").selectExpr("inline(recent)")
+        revised = gold.snapshot_of_recent_ticks(gold.recent_ticks(remembered.unionByName(arrived)), remember)
+        return stored.join(symbols, "symbol", "left_anti").unionByName(revised)
+
+    if buckets := snapshot.partitions_of(arrived):
+        snapshot.rewrite(buckets, revise)
+
+
+def _with_stored_ids(clean: DataFrame, batch: DataFrame, stored: Table) -> DataFrame:
+    """Give each clean tick of a batch the lowest id under which the table holds its symbol and time, if it does."""
+    extent = Extent.of(batch) if stored.exists else None
+    if extent is None:
+        return clean.selectExpr("*", "bigint(NULL) AS _stored_id")
+    return clean.join(extent.read(stored).groupBy(*TICK_KEY).agg(F.expr("min(id) AS _stored_id")), TICK_KEY, "left")
+
+
+def _revised_totals(stored: DataFrame, counted: DataFrame, seen: Table) -> DataFrame:
+    parts, displacing = stored.unionByName(_as_totals(counted)), counted.where("_stored_id IS NOT NULL")
+    extent = Extent.of(displacing) if seen.exists else None
+    if extent is not None:
+        days, whole_day = displacing.select(*_DAY).distinct(), timedelta(days=1)
+        ticks = extent.read(seen, whole_day, whole_day).unionByName(counted, allowMissingColumns=True)
+        recounted = _as_totals(clean_ticks(ticks.select(*seen.layout.columns))).join(days, _DAY, "left_semi")
+        parts = parts.join(days, _DAY, "left_anti").unionByName(recounted)
+    return parts.groupBy(*_DAY).agg(*(F.expr(f"{merged} AS {name}") for name, (_, merged) in _TOTALS.items()))
+
+
+def _as_totals(ticks: DataFrame) -> DataFrame:
+    own = [F.expr(f"{of_tick} AS {name}") for name, (of_tick, _) in _TOTALS.items()]
+    return ticks.select("symbol", utc_date("event_time").alias("date"), *own)

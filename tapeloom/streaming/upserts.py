@@ -1,15 +1,17 @@
 """What each batch does to the stored daily bars, sentiment tallies and forecast outcomes."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.forecasting.evaluation import settle_forecasts
+from tapeloom.forecasting.evaluation import HORIZON, settle_forecasts
 from tapeloom.functions.times import utc_date
 from tapeloom.market.bars import REVISED, priced_daily_bars
 from tapeloom.news.feeds import extract_headlines
 from tapeloom.news.lexicon import lexicon_sentiment
-from tapeloom.operators.topk import deduplicate
 from tapeloom.sources import schemas
+from tapeloom.sources.ranges import Extent
 from tapeloom.sources.scratch import materialize
 from tapeloom.sources.table import Layout, Table, by_week
 from tapeloom.streaming.batches import Batch
@@ -79,13 +81,22 @@ def add_tallies(batch: Batch, tally: Table) -> None:
         tally.merge(batch.rows, lambda stored, new: _per_symbol_day(stored, new, sums), batch.notes)
 
 
-def merge_outcomes(ticks: DataFrame, forecasts: DataFrame, outcomes: Table) -> None:
-    """Settle open forecasts by the ticks. A match displaces a stored one if its tick is earlier, or a lower-id copy."""
-
-    def earliest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return deduplicate(stored.unionByName(new), ["id"], ["actual_time", "tick_id"])
-
-    outcomes.merge(materialize(settle_forecasts(forecasts, ticks)), earliest)
+def merge_outcomes(ticks: DataFrame, forecasts: Table, outcomes: Table) -> None:
+    """Settle open forecasts by the ticks. A match displaces a stored one if its tick is earlier, or a lower-id copy.
+
+    Only the forecasts whose horizon holds one of their symbol's ticks are read, and new outcomes are appended.
+    """
+    extent = Extent.of(ticks)
+    if extent is None:
+        return
+    in_reach = extent.read(forecasts, before=HORIZON, time="predicted_at", period=timedelta(weeks=1))
+    stored = extent.read(outcomes, before=HORIZON, time="predicted_at", period=timedelta(weeks=1))
+    matches = schemas.conform(settle_forecasts(in_reach.drop("_start", "_end"), ticks), outcomes.layout.columns)
+    compared = matches.join(stored.selectExpr("id", "struct(actual_time, tick_id) AS _stored"), "id", "left")
+    better = materialize(compared.where("_stored IS NULL OR struct(actual_time, tick_id) < _stored"))
+    if not better.isEmpty():
+        displaced, rows = outcomes.partitions_of(better.where("_stored IS NOT NULL")), better.drop("_stored")
+        outcomes.rewrite(displaced, lambda old: old.join(rows, "id", "left_anti").unionByName(rows))
 
 
 def _per_symbol_day(stored: DataFrame, new: DataFrame, aggregates: list[str]) -> DataFrame:

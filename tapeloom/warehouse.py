@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.functions.times import in_utc
 from tapeloom.market import gold, marts, silver
-from tapeloom.settings import DEFAULT_RUN_TIME, parallelism
+from tapeloom.settings import default_run_time, parallelism
 from tapeloom.sources import schemas
 from tapeloom.sources.catalog import create_view
 from tapeloom.sources.files import Folder
@@ -17,6 +17,10 @@ from tapeloom.sources.scratch import fresh_folder
 from tapeloom.sources.table import Layout, Table, by_day, by_week
 
 BATCH_BYTES_PER_TASK = 256 * 2**20
+# As ``files_per_batch``, this makes one batch of all that has landed.
+ALL_FILES = 2**31 - 1
+# Where in the output folder ticks are published if the caller names no topic.
+TOPIC_FOLDER = "tick_topic"
 
 INPUTS = {
     "stock_prices": schemas.STOCK_PRICES,
@@ -48,7 +52,7 @@ class Warehouse:
     The input folder holds ``<table>.parquet`` files or folders and is never written to. Those that jobs maintain, such
     as bronze and the logs, are adopted in place as the first state of their tables. All changes go to the output
     folder, by default a fresh one under ``spark.checkpoint.dir``. A layer that has not been built there yet is derived
-    from its sources when it is read, so every job also runs on its own.
+    from its sources when it is read, so every job also runs on its own. Without ``adopt``, all tables start empty.
     """
 
     def __init__(
@@ -56,16 +60,18 @@ class Warehouse:
         spark: SparkSession,
         input_dir: str,
         output_dir: str | None = None,
-        as_of: datetime = DEFAULT_RUN_TIME,
+        as_of: datetime | None = None,
         catalog_schema: str | None = None,
+        adopt: bool = True,
     ) -> None:
         self.spark = spark
-        self.as_of = in_utc(as_of)
+        self.as_of = in_utc(as_of or default_run_time())
         self.input = Folder(spark, input_dir)
         self.output = Folder(spark, output_dir or fresh_folder(spark, "warehouse"))
         if not self.input.exists():
             raise FileNotFoundError(f"there is no input folder {self.input.path}")
         self.catalog_schema = catalog_schema or f"tapeloom_{hashlib.sha1(self.output.path.encode()).hexdigest()[:12]}"
+        self._adopts = adopt
         self._tables: dict[str, Table] = {}
 
     def landed(self, name: str) -> DataFrame:
@@ -171,4 +177,5 @@ class Warehouse:
 
     def _adopted(self, layout: Layout) -> Table:
         file = f"{layout.name}.parquet"
-        return self.table(layout, adopt=self.input.path_of(file) if self.input.exists(file) else None)
+        is_given = self._adopts and self.input.exists(file)
+        return self.table(layout, adopt=self.input.path_of(file) if is_given else None)

@@ -10,8 +10,8 @@ def headlines_of(xml: str | None) -> list[str]:
         root = ElementTree.fromstring(xml or "")
     except ElementTree.ParseError:
         return []
-    titles = [item.findtext("title") for item in root.findall("channel/item")]
-    return titles[:5] if root.tag == "rss" and None not in titles else []
+    titles = [item.find("title") for item in root.findall("channel/item")]
+    return ["".join(title.itertext()) for title in titles[:5]] if root.tag == "rss" and None not in titles else []
 
 
 def word_list_score(headline: str) -> tuple[str, float]:

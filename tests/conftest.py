@@ -6,7 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.helpers import large_table_paths
+from tapeloom.settings import RUN_TIME_VARIABLE
+from tests.helpers import NOW, large_table_paths
+
+os.environ[RUN_TIME_VARIABLE] = NOW.isoformat()
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -19,11 +19,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapeloom import settings
+from tapeloom.market.sql import STATED_RUN_TIME
 from tapeloom.sources import schemas
 from tapeloom.sources.table import Table
 from tapeloom.warehouse import Warehouse
 
-NOW = settings.DEFAULT_RUN_TIME
+NOW = STATED_RUN_TIME
 
 
 def ago(**span) -> datetime:

@@ -47,6 +47,15 @@ def test_one_bad_record_rejects_its_batch_and_every_broken_rule_is_reported(spar
     assert values(lake.table(jobs.LOAD_VIOLATIONS).read(), "symbol", "rule") == [("B", rule) for rule in rules]
 
 
+def test_a_repaired_batch_no_longer_shows_its_breaches(spark, tmp_path):
+    bars = [day_bar("A", 1, volume=0), day_bar("A", volume=0)]
+    site = Site(spark, tmp_path, quote_bars=bars, watched_symbols=watching("A"))
+    site.run(queries.daily_summary_load)
+    site.land(quote_bars=[{**day_bar("A"), "fetched_at": ago(hours=-1)}])
+    site.run(queries.daily_summary_load, run_date=TODAY)
+    assert values(site.open().table(jobs.LOAD_VIOLATIONS).read(), "date") == [YESTERDAY]
+
+
 def test_a_run_date_picks_its_batch_and_must_have_records(spark, tmp_path):
     site = Site(spark, tmp_path, quote_bars=[day_bar("A", 1), day_bar("A", 2)], watched_symbols=watching("A"))
     assert values(site.run(queries.daily_summary_load, run_date=YESTERDAY), "date") == [YESTERDAY]

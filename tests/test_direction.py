@@ -6,8 +6,8 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from tapeloom.forecasting import jobs, queries, sql
-from tapeloom.forecasting.direction import DIRECTION_MODEL, DirectionModel
+from tapeloom.forecasting import direction, jobs, queries, sql
+from tapeloom.forecasting.direction import DirectionModel, model_table
 from tapeloom.forecasting.features import FEATURES
 from tests.helpers import NOW, Site, ago, assert_same_rows, records, run_sql, tick, values, watching
 
@@ -100,7 +100,7 @@ def test_distributed_training_equals_training_on_one_machine(spark, samples, tmp
     expected = [(epoch, pytest.approx(loss, rel=1e-9), len(table)) for epoch, loss in enumerate(losses, start=1)]
     assert values(site.run(queries.direction_network_training), "epoch", "loss", "samples") == expected
 
-    saved = DirectionModel.load(site.open().table(DIRECTION_MODEL))
+    saved = DirectionModel.load(site.open().table(model_table("network")))
     assert saved.learner == "network"
     assert np.allclose([saved.scaling.statistics[name] for name in FEATURES], np.c_[features.mean(0), features.std(0)])
 
@@ -118,8 +118,8 @@ def test_calls_are_consistent_and_a_reloaded_model_repeats_them(spark, tmp_path,
         assert call["predicted_at"] == NOW
 
     with mock.patch.object(DirectionModel, "fit", None):
-        assert_same_rows(site.run(queries.direction_calls), calls)
-        tomorrow = site.run(queries.direction_calls, as_of=ago(days=-1))
+        assert_same_rows(site.run(queries.direction_calls, learner=learner), calls)
+        tomorrow = site.run(queries.direction_calls, learner=learner, as_of=ago(days=-1))
     assert_same_rows(tomorrow.drop("predicted_at"), calls.drop("predicted_at"))
     assert values(site.open().direction_calls.read(), "id") == [1, 2, 3, 4]
 
@@ -127,10 +127,28 @@ def test_calls_are_consistent_and_a_reloaded_model_repeats_them(spark, tmp_path,
 def test_nothing_is_trained_on_too_few_samples(spark, tmp_path):
     site = Site(spark, tmp_path, stock_prices=trending_ticks("A", 101), watched_symbols=watching("A"))
     assert site.run(queries.direction_calls).count() == site.run(queries.direction_network_training).count() == 0
-    assert not site.open().table(DIRECTION_MODEL).exists
+    assert not any(site.open().table(model_table(learner)).exists for learner in direction.LEARNERS)
 
 
 def test_prices_that_never_rise(spark, tmp_path):
     site = Site(spark, tmp_path, stock_prices=[tick(n, "A", n, 5) for n in range(120)], watched_symbols=watching("A"))
     assert jobs.train_direction_network(site.open()).count() == 0
     assert values(site.run(queries.direction_calls), "predicted_dir", "prob_down") == [("DOWN", 1)]
+
+
+def test_each_learner_has_its_own_model_and_a_saved_one_still_needs_samples(spark, tmp_path):
+    site = Site(spark, tmp_path, stock_prices=trending_ticks("A", 150), watched_symbols=watching("A"))
+    jobs.train_direction_network(site.open(), epochs=1)
+    site.run(queries.direction_calls, learner="logistic")
+    saved = [DirectionModel.load(site.open().table(model_table(learner))).learner for learner in direction.LEARNERS]
+    assert saved == ["logistic", "network"]
+    bronze = site.open().bronze
+    bronze.replace(bronze.read().where("id < 101"))
+    assert site.run(queries.direction_calls, as_of=ago(days=-1)).count() == 0
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, tmp_path, monkeypatch):
+    site = Site(spark, tmp_path, stock_prices=trending_ticks("A", 150), watched_symbols=watching("A"))
+    monkeypatch.setattr(direction, "ITERATION_LIMIT", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        site.run(queries.direction_holdout)

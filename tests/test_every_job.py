@@ -18,6 +18,8 @@ JOBS_WITHOUT_SQL = {name: job for name, job in JOBS.items() if job not in STATEM
 # The jobs whose result has a fixed number of rows.
 ROWS_WITHOUT_DATA = {
     "layer_counts": 1,
+    "mart_gate_figures": 1,
+    "storage_report": 1,
     "build_vocabulary": 2,
     "quality_report": 2,
     "approx_column_profile": 10,

@@ -2,13 +2,14 @@
 
 import math
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tapeloom.forecasting import jobs, queries, sql
-from tapeloom.forecasting.forecasts import FORECAST_MODELS
+from tapeloom.forecasting.forecasts import RECURRENT_MODELS, retrained_models
 from tapeloom.forecasting.lstm import Lstm, LstmPass
 from tapeloom.forecasting.recurrent import RecurrentForecaster
 from tapeloom.forecasting.sequences import BLOCK_SEQUENCES, STEPS
@@ -62,7 +63,8 @@ def test_ridge_weights_from_block_sums_equal_a_direct_fit_on_the_training_part(s
     steps = sliding_window_view(np.diff(prices / np.ptp(prices)), STEPS)[:800]
     inputs, targets = steps[:, :-1], steps[:, -1]
     weights = np.linalg.solve(inputs.T @ inputs + 100 * np.mean(steps**2) * np.eye(STEPS - 1), inputs.T @ targets)
-    assert np.allclose(values(site.open().table(FORECAST_MODELS).read(), "weights"), [weights], atol=1e-6)
+    stored = site.open().table(retrained_models(jobs.DEFAULT_FORECASTER)).read()
+    assert np.allclose(values(stored, "weights"), [weights], atol=1e-6)
     assert forecast == pytest.approx(prices[-1] + np.diff(prices[-STEPS:]) @ weights, abs=1e-4)
 
 
@@ -105,6 +107,7 @@ def test_forecasts_are_whole_even_for_odd_series_and_are_logged_once(spark, tmp_
     training = lake.table(jobs.FORECAST_TRAINING).read()
     assert values(training.where("is_skipped"), "symbol") == ["NONE", "SHORT"]
     assert values(training.where("mae >= 0"), "symbol") == sorted(series)
+    assert values(training.where("is_clamped"), "symbol") == ["CEILING", "FLOOR"]
 
 
 def test_the_lstm_gradient_matches_finite_differences():
@@ -114,20 +117,89 @@ def test_the_lstm_gradient_matches_finite_differences():
 
     def learn(at):
         reused = LstmPass(network, at, steps=5, count=4)
-        reused.learn(1 - inputs, targets, np.random.default_rng(2))
-        return reused.learn(inputs, targets, np.random.default_rng(1))
+        reused.learn(1 - inputs, targets, network.dropout_masks(4, np.random.default_rng(2)))
+        return reused.learn(inputs, targets, network.dropout_masks(4, np.random.default_rng(1)))
 
     slopes = [(learn(weights + nudge)[0] - learn(weights - nudge)[0]) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))]
     assert np.allclose(learn(weights)[1], slopes, atol=1e-8)
 
 
-def test_a_long_history_trained_in_shards_still_learns_from_all_of_it(spark, tmp_path):
+def test_a_long_history_is_learned_whole(spark, tmp_path):
     site = site_with(spark, tmp_path, LONG=wave(2020), SHORT=wave(270))
-    measured = site.run(queries.forecast_holdout, forecaster=replace(SMALL_LSTM, shard_sequences=512))
-    models = site.open().table(FORECAST_MODELS).read()
+    measured = site.run(queries.forecast_holdout, forecaster=SMALL_LSTM)
+    models = site.open().table(retrained_models(SMALL_LSTM)).read()
     assert values(models, "symbol", "train_sequences") == [("LONG", 1600), ("SHORT", 200)]
-    # Always forecasting the mean of this wave would be off by 0.31.
-    assert max(values(measured, "mae")) < 0.08
+    # Always forecasting the mean of this wave would be off by 0.31, and expecting no change by 0.045.
+    assert max(values(measured, "mae")) < 0.03
+
+
+def test_shards_change_neither_the_weights_nor_the_sequences_that_count(spark, tmp_path):
+    site = site_with(spark, tmp_path, LONG=wave(1020), MIDDLE=wave(420), SHORT=wave(270))
+    blocks, brief = jobs.active_price_blocks(site.open()), replace(SMALL_LSTM, epochs=3)
+    sharded, whole = (
+        values(replace(brief, shard_sequences=size).fit(blocks), "symbol", "train_sequences", "train_loss", "weights")
+        for size in (256, 1_000_000)
+    )
+    assert sharded == [(*row[:2], pytest.approx(row[2], rel=1e-5), pytest.approx(row[3], abs=1e-4)) for row in whole]
+
+    frozen = replace(brief, network=Lstm(8, dropout=0), epochs=1, rate=0, shard_sequences=256)
+    [(loss, weights)] = values(frozen.fit(blocks.where("symbol = 'LONG'")), "train_loss", "weights")
+    sequences = sliding_window_view(np.array(wave(1020)) / np.ptp(wave(1020)), STEPS + 1)[:800]
+    assert loss == pytest.approx(
+        np.mean((frozen.predict(np.array(weights), sequences[:, :-1]) - sequences[:, -1]) ** 2), rel=1e-4
+    )
+
+
+def test_stored_networks_are_reused_with_their_scaling_and_survive_other_jobs(spark, tmp_path):
+    prices = wave(BLOCK_SEQUENCES + STEPS + 20)
+    site = site_with(spark, tmp_path, A=prices, FLAT=[3] * 70, LATER=wave(69))
+    first = site.run(queries.recurrent_price_forecasts, width=8)
+    pairs = [row[1:] for row in values(first.where("symbol = 'A'"), "event_time", "current_price", "actual_price")]
+    assert pairs == list(zip(prices, [*prices[1:], None]))[STEPS - 1 + 220 :]
+
+    site.run(queries.price_forecasts, forecaster=replace(SMALL_LSTM, epochs=1))
+    with mock.patch.object(RecurrentForecaster, "fit", None):
+        assert_same_rows(site.run(queries.recurrent_price_forecasts, width=8), first)
+    assert site.open().forecasts.read().count() == 4
+
+    site.land(stock_prices=[tick(9000, "A", 400, 500), tick(9001, "FLAT", 400, 4), tick(9002, "LATER", 400, 50)])
+    grown = site.run(queries.recurrent_price_forecasts, width=8)
+    assert values(grown.where("actual_price IS NULL"), "symbol", "current_price") == [
+        ("A", 500),
+        ("FLAT", 4),
+        ("LATER", 50),
+    ]
+    before, after = (values(rows.where("symbol = 'A'"), "event_time", "predicted_price") for rows in (first, grown))
+    assert after[-2][1] == pytest.approx(before[-1][1], abs=2e-4)
+
+
+def test_the_stored_networks_beat_the_training_mean_on_the_samples(spark, samples, tmp_path):
+    site = Site.on(spark, samples / "sf0.001", tmp_path)
+    site.run(queries.recurrent_price_forecasts)
+    targets = run_sql(site.input, sql.PRICE_SEQUENCES).to_pandas()
+    held_out = targets[targets.split == "test"]
+    means = targets[targets.split == "train"].groupby("symbol").target.mean()
+    errors = dict(values(site.open().table(jobs.RECURRENT_TRAINING).read(), "symbol", "mae"))
+    assert held_out.symbol.map(errors).mean() <= 0.2 * (held_out.symbol.map(means) - held_out.target).abs().mean()
+
+
+def test_each_replayed_night_equals_a_run_on_the_ticks_known_by_then(spark, tmp_path):
+    # A tick every quarter of an hour from Saturday to Thursday; one of them falls on each night's run time.
+    ticks = [tick(n, "A", 15 * n - 6 * 24 * 60, price) for n, price in enumerate(wave(500))]
+    ticks += [tick(1000 + n, "FLAT", n - 2 * 24 * 60, 3) for n in range(70)] + [tick(2000, "FLAT", 601 - 24 * 60, 3)]
+    site = Site(spark, tmp_path, stock_prices=ticks, watched_symbols=watching("A", "FLAT"))
+    replayed = site.run(queries.forecast_backtest)
+    assert values(replayed, "symbol", "predicted_at", "history_ticks", "actual_price") == [
+        *(("A", ago(days=4 - n), 233 + 96 * n, wave(500)[233 + 96 * n]) for n in range(3)),
+        ("A", ago(days=1), 500, None),
+        *(("FLAT", ago(days=days), 70, 3) for days in (2, 1)),
+    ]
+    assert [path.name for path in site.output.iterdir()] == ["backtest_accuracy"]
+    forecast = ["current_price", "predicted_price", "predicted_direction"]
+    for known in (233, 425):
+        then = Site(spark, tmp_path / str(known), stock_prices=ticks[:known], watched_symbols=watching("A"))
+        expected = values(then.run(queries.price_forecasts), *forecast)
+        assert values(replayed.where(f"history_ticks = {known}"), *forecast) == expected
 
 
 def test_the_full_size_network_trains_the_same_however_it_is_partitioned(spark, tmp_path, request):
@@ -137,10 +209,10 @@ def test_the_full_size_network_trains_the_same_however_it_is_partitioned(spark,
     assert values(trained, "symbol", "weight_count") == [("A", weight_count), ("B", weight_count)]
     assert max(values(trained, "train_loss")) < 0.15
 
-    first = site.open().table(FORECAST_MODELS).read()
+    first = site.open().table(RECURRENT_MODELS).read()
     request.getfixturevalue("as_if_large")
     site.run(queries.train_recurrent_forecasters)
-    assert_same_rows(site.open().table(FORECAST_MODELS).read(), first)
+    assert_same_rows(site.open().table(RECURRENT_MODELS).read(), first)
 
 
 def test_evaluation_has_strict_bounds_and_can_be_stopped_and_repeated(spark, tmp_path):

@@ -25,6 +25,11 @@ ODD_FEEDS = [
     '<?xml version="1.0" encoding="UTF-8"?>\n<!-- <feed> --><?style x?>' + rss("two\nlines") + "\n<!-- end -->\n",
     "\N{ZERO WIDTH NO-BREAK SPACE}" + rss("after a byte order mark"),
     '<!DOCTYPE rss SYSTEM "rss.dtd">' + rss("after a document type"),
+    "<!DOCTYPE rss [<!ELEMENT rss ANY><!-- it's ]> -->]>" + rss("after an internal subset"),
+    '<!DOCTYPE rss [<!ENTITY co "Acme"><!ENTITY ad "&co; > all">]>' + rss("&ad;!", "<![CDATA[&co;]]> &co;"),
+    '<!DOCTYPE rss [<!ENTITY outside SYSTEM "made-up.txt">]>' + rss("&outside;"),
+    rss("a <b>bold</b> c", "<i x='>'>d</i><br/> <![CDATA[<u>]]>", "plain", "<![CDATA[<!DOCTYPE x>]]>"),
+    rss("a <b>never closed"),
     rss(items='<item a="1">x<link/><title b="2">first</title><title>second</title><x><title>deep</title></x></item>'),
     rss("a", items="<image><title>no item</title></image><item><title>b</title></item>"),
     rss("a").replace("</rss>", "<channel/><channel><item><title>b</title></item></channel></rss>"),

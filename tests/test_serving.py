@@ -143,10 +143,24 @@ def test_a_client_that_ignores_its_timeout_is_abandoned(spark):
             return "awake"
 
     prompts = frame(spark, {"prompt": "string"}, [{"prompt": "0"}, {"prompt": "60"}])
-    answered = complete_prompts(prompts, Sleepy(), clients.Sampling(timeout_seconds=1), tasks=1, calls_per_task=1)
+    answered = complete_prompts(prompts, Sleepy(), clients.Sampling(timeout_seconds=1), concurrency=1)
     assert values(answered, "report") == ["Unable to generate report: no answer within 1 seconds", "awake"]
 
 
+def test_a_client_never_sees_more_calls_at_once_than_allowed(spark):
+    class Timed:
+        def complete(self, prompt, sampling):
+            start = time.time()
+            time.sleep(0.2)
+            return f"{start} {time.time()}"
+
+    prompts = spark.range(12).selectExpr("string(id) AS prompt")
+    calls = [
+        tuple(map(float, text.split())) for text in values(complete_prompts(prompts, Timed(), concurrency=2), "report")
+    ]
+    assert max(sum(start <= moment < end for start, end in calls) for moment, _ in calls) <= 2
+
+
 def test_the_http_client_sends_the_prompt_and_sampling():
     with mock.patch.object(clients, "urlopen", return_value=io.BytesIO(b'{"choices": [{"text": "hi"}]}')) as urlopen:
         assert clients.HttpClient("http://models.example/", "small").complete("é", clients.Sampling()) == "hi"

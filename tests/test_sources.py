@@ -1,7 +1,7 @@
 """Stored tables, logs, topics, databases and scratch space."""
 
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime, timezone
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tapeloom.market.jobs import refresh_database_table
+from tapeloom.settings import RUN_TIME_VARIABLE
 from tapeloom.sources import scratch
 from tapeloom.sources.jdbc import Database
 from tapeloom.sources.logs import append_run
@@ -87,7 +88,7 @@ def test_compaction_rewrites_only_crowded_partitions(table, notes):
 def meanwhile(table, action):
     """Let another job act after the table has written its files and before it records them."""
     write = table._write_folders
-    with mock.patch.object(table, "_write_folders", lambda rows: (write(rows), action())[0]):
+    with mock.patch.object(table, "_write_folders", lambda *given: (write(*given), action())[0]):
         yield
 
 
@@ -144,6 +145,13 @@ def test_a_missing_input_folder_is_an_error(spark, tmp_path):
         Warehouse(spark, str(tmp_path / "mistyped"))
 
 
+def test_a_run_takes_place_now_unless_its_time_is_given(spark, tmp_path, monkeypatch):
+    site, started = Site(spark, tmp_path), datetime.now(timezone.utc)
+    assert (site.open().as_of, site.open(as_of=ago(days=1)).as_of) == (NOW, ago(days=1))
+    monkeypatch.delenv(RUN_TIME_VARIABLE)
+    assert site.open().as_of >= started
+
+
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     session = mock.Mock()
     session.sparkContext.master = "yarn"

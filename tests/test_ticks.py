@@ -62,7 +62,7 @@ def test_every_message_is_skipped_accepted_or_rejected_for_its_first_fault(spark
         ],
         "other_field": [
             *(message(volume=text) for text in ('"12"', "1.5", str(2**63), "true")),
-            *[message(high='"2"'), message(open="1e9"), message(market_cap="[]")],
+            *[message(high='"2"'), message(open="1e9"), message(market_cap="[]"), message(open='{"a":1,"a":2}')],
         ],
     }
     cases = [(text, outcome) for outcome, texts in outcomes.items() for text in texts]
@@ -76,6 +76,13 @@ def test_prices_round_half_away_from_zero_and_offsets_are_applied(spark):
     assert decoded == [(" aé", 2.0001, -2.0001, None, NOW + timedelta(seconds=0.25))]
 
 
+def test_all_calendar_forms_of_iso_times_are_read(spark):
+    exact = ["2025-03-14T21:30+00:00", "20250314T213000Z", "20250314T2230+0100", "2025-03-14T21-00:30"]
+    times = dict.fromkeys(exact, NOW) | {"2025-03-14T21:30:00,5Z": ago(seconds=-0.5), "2025-0314T21:30Z": None}
+    decoded = decode(spark, [message(event_time=f'"{text}"') for text in times])
+    assert values(decoded, "msg_offset", "event_time") == list(enumerate(times.values()))
+
+
 def minute_bar(symbol, age, close, fetched=0, **others):
     prices = {"open": 10.03125, "high": 11.0, "low": 9.0, "close": close, "volume": 5, **others}
     return {"symbol": symbol, "bar_size": "1m", "bar_time": ago(minutes=age), "fetched_at": ago(days=fetched), **prices}
@@ -99,6 +106,14 @@ def test_published_ticks_come_from_the_latest_bar_and_can_be_ingested(spark, tmp
     assert values(ingested, "symbol", "price", "open", "event_time") == [("É", 3, 10.0313, NOW)]
 
 
+def test_a_repeated_run_publishes_nothing_and_each_reads_only_its_own_files(spark, tmp_path):
+    site = Site(spark, tmp_path, quote_bars=[minute_bar("A", 1, 1.0)], watched_symbols=watching("A"))
+    topic = FolderTopic(str(tmp_path / "topic"))
+    runs = [site.run(queries.publish_ticks, topic=topic, as_of=time) for time in (NOW, ago(days=-1), NOW)]
+    assert [(run.count(), len(run.inputFiles())) for run in runs] == [(1, 1)] * 3
+    assert values(topic.read(spark), "msg_offset") == [1, 2]
+
+
 @pytest.mark.parametrize("watchlist", ["missing", "damaged"])
 def test_publishing_falls_back_on_the_callers_symbols(spark, tmp_path, watchlist):
     site = Site(spark, tmp_path, quote_bars=[minute_bar("A", 1, 1.0), minute_bar("B", 1, 1.0)])
@@ -167,7 +182,7 @@ def test_merging_late_ticks_equals_a_rebuild_and_leaves_other_days_in_place(spar
     version = merged.version
     assert_same_rows(merged.read(), silver.build_silver(frame(spark, BRONZE, stored + arrivals), NOW))
     untouched = {Path(file).parent.name for file in files & set(merged.read().inputFiles())}
-    assert untouched == {"part=2025-03-10", "part=2025-03-11"}
+    assert untouched == {"part=2025-03-10", "part=2025-03-11", "part=2025-03-14"}
     assert merge().version == version
 
 
@@ -193,3 +208,25 @@ def test_the_purge_spares_the_cutoff_null_times_and_model_scores(spark, tmp_path
     lake = site.open()
     survivors = [values(table.read(), "id") for table in (lake.bronze, lake.silver, lake.scores)]
     assert survivors == [[1, 2, 3], [0, 1, 2], [1]]
+
+
+def test_neighbours_are_found_however_far_away_they_are(spark, tmp_path):
+    stored = [tick(id, "A", -days * 24 * 60, 1 + id) for id, days in enumerate([400, 30, 0, -100])]
+    site, arrival = Site(spark, tmp_path, stock_prices=stored), tick(9, "A", 1, 7)
+    silver.merge_into_silver(site.open().silver, frame(spark, BRONZE, [arrival]), NOW)
+    assert_same_rows(site.open().silver.read(), silver.build_silver(frame(spark, BRONZE, [*stored, arrival]), NOW))
+
+
+def test_expired_days_are_dropped_unread_and_reported_as_reclaimable(spark, tmp_path):
+    site = Site(spark, tmp_path, stock_prices=[tick(days, "A", -days * 24 * 60, 1) for days in (0, 3, 5, 6)])
+    site.run(queries.bronze_to_silver)
+    for file in site.output.glob("stock_prices_silver/*/part=2025-03-0*/*.parquet"):
+        # All but the footer is deliberately corrupted for this test, so reading any row would fail.
+        data = file.read_bytes()
+        footer = 8 + int.from_bytes(data[-8:-4], "little")
+        file.write_bytes(data[:4] + bytes(len(data) - footer - 4) + data[-footer:])
+        file.with_name(f".{file.name}.crc").write_bytes(b"")
+    assert jobs.purge_expired(site.open())["silver"] == 3
+    [usage] = records(site.run(queries.storage_report).where("table_name = 'stock_prices_silver'"))
+    assert (usage["row_count"], usage["live_folders"], len(usage["superseded_folders"])) == (1, 1, 3)
+    assert usage["superseded_bytes"] > 2 * usage["live_bytes"]
