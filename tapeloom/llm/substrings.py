@@ -59,7 +59,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, cell_segments: i
             partial(_cut_segments, window=window),
         )
         repeats = _locate_repeats(segments, window, cell_segments, staging)
-        spans = materialize(repeats.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop"))))
+        spans = materialize(repeats.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "stop"))))
     rows, spans = docs.drop("removed_spans").alias("rows"), spans.toDF("id", "version", "removed_spans").alias("spans")
     matches = F.expr("bigint(rows.doc_id) = spans.id AND hash(rows.text) = spans.version")
     marked = rows.join(spans.hint("shuffle_hash"), matches, "left").select("rows.*", "spans.removed_spans")
@@ -79,7 +79,7 @@ def _candidate_segments(texts: DataFrame, window: int, cell_segments: int, stagi
     segments = staging.table(map_batches(texts, f"{_PLACE}, anchor long", partial(_find_segments, window=window)))
     recurring = segments.groupBy("anchor").count().where("count > 1")
     salts = recurring.select("anchor", _cells_for("count", cell_segments).alias("salts"))
-    listed = F.collect_list(F.struct("start", "stop", "salts")).alias("segments")
+    listed = F.collect_set(F.struct("start", "stop", "salts")).alias("segments")
     return segments.join(salts.hint("shuffle_hash"), "anchor").groupBy("doc_id", "version").agg(listed)
 
 
@@ -124,7 +124,7 @@ def _find_segments(batches: Batches, window: int) -> Iterator[Columns]:
 
 
 def _cut_segments(batches: Batches, window: int) -> Iterator[Columns]:
-    """The words of the listed segments. A document's repeated rows all come to one task, which cuts it once."""
+    """The words of the listed segments. A task cuts a document once, however often its row is repeated."""
     seen = set()
     for batch in sized_batches(batches, "text"):
         rows = {key: row for row, key in enumerate(zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist()))}
@@ -191,8 +191,14 @@ def _find_passages(words: Words, firsts: np.ndarray, shard_bounds: np.ndarray, w
 
 
 def _corpus_order(batch: pa.RecordBatch) -> np.ndarray:
-    """Each segment's rank in the corpus. No window occurs twice in a segment, since its anchor would move."""
-    return np.argsort(np.lexsort([batch[name].to_numpy() for name in ("start", "version", "doc_id")]))
+    """Each segment's rank in the corpus, which copies from repeated rows share.
+
+    That also orders equal windows: none occurs twice in a segment, since its anchor would have moved.
+    """
+    places = np.stack([batch[name].to_numpy() for name in ("start", "version", "doc_id")])
+    order, ranks = np.lexsort(places), np.zeros(len(batch), np.int64)
+    ranks[order[1:]] = np.cumsum(np.diff(places[:, order]).any(axis=0))
+    return ranks
 
 
 def _after_earliest(passages: np.ndarray, ranks: np.ndarray) -> np.ndarray:
