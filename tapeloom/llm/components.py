@@ -3,25 +3,26 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tapeloom.sources.scratch import materialize
+from tapeloom.llm.staging import Staging
 
 
-def connected_components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def connected_components(links: DataFrame, staging: Staging, known: DataFrame | None = None) -> DataFrame:
     """Map each ``node`` to the smallest node that it can reach, its ``root``. Roots themselves are not listed.
 
     ``links`` has two columns of node ids. To add links to an earlier result, pass that as ``known`` and state the links
     between its roots.
 
     In each pass every node joins its smallest neighbour, and the trees that arise are contracted. The number of linked
-    nodes at least halves in two passes. A node with very many neighbours only meets partial aggregates and joins that
-    adaptive execution can split.
+    nodes at least halves in two passes. A node with very many neighbours only meets partial aggregates, and joins of
+    stored tables, which adaptive execution can split. Every step is written as a table rather than checkpointed,
+    since a checkpoint keeps its estimated size, which each join would square.
     """
-    edges = materialize(_oriented(links))
+    edges = staging.table(_oriented(links))
     roots = known
     while not edges.isEmpty():
-        trees = _flatten(edges.groupBy("node").agg(F.min("root").alias("root")))
-        roots = trees if roots is None else materialize(to_roots(roots, "root", trees).unionByName(trees))
-        edges = materialize(_oriented(to_roots(to_roots(edges, "node", trees), "root", trees)).distinct())
+        trees = _flatten(edges.groupBy("node").agg(F.min("root").alias("root")), staging)
+        roots = trees if roots is None else staging.table(to_roots(roots, "root", trees).unionByName(trees))
+        edges = staging.table(_oriented(to_roots(to_roots(edges, "node", trees), "root", trees)).distinct())
     return edges if roots is None else roots
 
 
@@ -35,11 +36,11 @@ def _oriented(links: DataFrame) -> DataFrame:
     return links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
 
 
-def _flatten(parents: DataFrame) -> DataFrame:
+def _flatten(parents: DataFrame, staging: Staging) -> DataFrame:
     """Point every node of a forest at its root, halving all paths in each step."""
     while True:
         progress = Observation()
         jumped = to_roots(parents.withColumn("parent", F.col("root")), "root", parents)
-        parents = materialize(jumped.observe(progress, F.expr("count_if(root != parent) AS moved")).drop("parent"))
+        parents = staging.table(jumped.observe(progress, F.expr("count_if(root != parent) AS moved")).drop("parent"))
         if not progress.get["moved"]:
             return parents

@@ -102,9 +102,9 @@ def near_duplicate_components(docs: DataFrame, options: MinHashOptions = MinHash
         shared = banded.groupBy("bucket").agg(first, F.count("*").alias("size")).where("size > 1")
         members = staging.table(banded.join(shared.hint("shuffle_hash"), "bucket").where("doc_id != first"))
         sets = staging.table(_candidate_sets(texts, members, options.shingle_words))
-        roots = connected_components(copies.union(_links_to_first(members, sets, options.threshold)))
+        roots = connected_components(copies.union(_links_to_first(members, sets, options.threshold)), staging)
         rest = _remaining_links(members.where("size > 2"), roots, sets, options)
-        roots = connected_components(rest, known=roots)
+        roots = connected_components(rest, staging, known=roots)
 
         labelled = to_roots(signed.selectExpr("doc_id", "n_shingles", "doc_id AS component_id"), "component_id", roots)
         return materialize(labelled.withColumn("kept", F.expr("doc_id <=> component_id")))
@@ -178,7 +178,7 @@ def _remaining_links(members: DataFrame, roots: DataFrame, sets: DataFrame, opti
     crowded = F.col("strays") > options.tile_documents
     if not mixed.where(crowded).isEmpty():
         documents = mixed.where(crowded).select("doc_id", "component").distinct().join(sets, "doc_id")
-        split = _mixed_buckets(materialize(_rarest_shingles(documents, options.threshold)))
+        split = _mixed_buckets(materialize(_rarest_shingles(documents, options.threshold)), staging)
         mixed = mixed.where(~crowded).unionByName(split)
     tiles = _tiles(mixed.join(sets, "doc_id"), options.tile_documents).repartition("tile").sortWithinPartitions("tile")
     return map_batches(tiles, "a long, b long", partial(_verify_tiles, threshold=options.threshold))

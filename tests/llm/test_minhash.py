@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tapeloom.llm import queries
 from tapeloom.llm.components import connected_components
 from tapeloom.llm.minhash import CirculantMinHash, MinHashOptions, drop_near_duplicates, near_duplicate_components
+from tapeloom.llm.staging import Staging
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, near_copy_components, prose, shingles, smallest_reachable
 
 
@@ -50,7 +51,8 @@ def test_components_of_long_paths_and_a_star(spark):
     nodes = random.Random(1).sample(range(300), 300)
     links = [*zip(nodes[:99], nodes[1:100]), *((nodes[100], node) for node in nodes[101:200]), (7, 7)]
     links += [(node, node + 1) for node in range(300, 330)]
-    roots = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
+    with Staging(spark, "components") as staging:
+        roots = dict(connected_components(spark.createDataFrame(links, "a long, b long"), staging).collect())
     assert {node: roots.get(node, node) for node in range(331)} == smallest_reachable(range(331), links)
 
 
