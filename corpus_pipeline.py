@@ -5,10 +5,13 @@ predecessor kept. All but the last return exactly the columns that they were giv
 gives an empty result at every stage, and texts of any length are processed whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.llm import decontamination, language, minhash, queries, substrings
+from tapeloom.settings import build_session
 from tapeloom.sources.files import Folder
 from tapeloom.sources.scratch import fresh_folder
 
@@ -80,3 +83,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             stage(spark, docs, sf_dir).write.parquet(output.path_of(f"{table}.parquet"))
         docs = queries.read_table(spark, output.path, table)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a table of documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="the folder for every stage's result")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.input, arguments.output).show()

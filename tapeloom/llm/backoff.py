@@ -39,7 +39,7 @@ def backoff_scores(
     chunk_bytes: int = 2**22,
     partition_words: int = 2**19,
 ) -> DataFrame:
-    """Score each whole text by the n-gram counts of all of ``reference``, or by default of all *other* rows of ``docs``.
+    """Score each whole text by the n-gram counts of all of ``reference``, or by default of all *other* documents.
 
     Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased, and n-grams are compared by
     64-bit hashes. A word's score is the count of its n-gram over that of the context. If the n-gram was never seen, it
@@ -47,9 +47,9 @@ def backoff_scores(
     the number of counted words plus one. Contexts that reach before a text's start are padded with start marks.
     ``chunk_bytes`` and ``partition_words`` bound a task's memory and do not change the result.
 
-    Returns ``doc_id``, ``n_words``, ``n_unknown`` (words never seen), ``log10_score`` (the sum) and ``perplexity``. A null
-    or empty text has a sum of 0 and a null perplexity. Every row is a document of its own, also if it is repeated or has
-    no id. Other columns are ignored.
+    Returns ``doc_id``, ``n_words``, ``n_unknown`` (words never seen), ``log10_score`` (the sum) and ``perplexity``. A
+    null or empty text has a sum of 0 and a null perplexity. Every row is a document of its own, also if it is repeated
+    or has no id. Other columns are ignored.
     """
     if order < 1 or not 0 < discount <= 1:
         raise ValueError("order must be at least 1 and discount must lie in (0, 1]")
@@ -84,7 +84,8 @@ def _chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
             yield [batch["doc_id"].to_pylist()], [words.counts], [len(words)], [_pack(vocabulary[by_count])], [text]
 
     schema = "doc_ids array<long>, lengths array<long>, n_words long, vocabulary binary, text binary"
-    return map_batches(docs.select("doc_id", "text"), schema, split).withColumn("chunk", F.monotonically_increasing_id())
+    chunks = map_batches(docs.select("doc_id", "text"), schema, split)
+    return chunks.withColumn("chunk", F.monotonically_increasing_id())
 
 
 def _ngram_keys(chunk: dict) -> Iterator[np.ndarray]:
@@ -141,10 +142,13 @@ def _join(table: DataFrame, ngrams: DataFrame, leave_out: bool) -> DataFrame:
             answers.append(_pack(np.maximum(found - own, 0) if leave_out else found))
         return asking.select(["chunk", "part"]).append_column("counts", pa.array(answers, pa.binary()))
 
-    return table.groupBy("part").cogroup(ngrams.groupBy("part")).applyInArrow(join, "chunk long, part long, counts binary")
+    by_partition = table.groupBy("part").cogroup(ngrams.groupBy("part"))
+    return by_partition.applyInArrow(join, "chunk long, part long, counts binary")
 
 
-def _add_up(chunks: pa.Table, answers: pa.Table, *, order: int, discount: float, total: int, leave_out: bool) -> pa.Table:
+def _add_up(
+    chunks: pa.Table, answers: pa.Table, *, order: int, discount: float, total: int, leave_out: bool
+) -> pa.Table:
     """Score every word of one chunk from the counts of its n-grams, and sum the logarithms per document."""
     (chunk,), answers = chunks.to_pylist(), answers.sort_by("part").to_pylist()
     lengths = np.array(chunk["lengths"])

@@ -81,7 +81,9 @@ class _Scanner:
         numbered = words.values().dictionary_encode()
         sequences = np.split(numbered.indices.to_numpy(), words.offsets[1:-1])
         self._limits, self._vocabulary = limits, numbered.dictionary
-        self._automaton = WindowAutomaton([(item[0], own.tolist()) for item, own in zip(items, sequences)], limits.window)
+        self._automaton = WindowAutomaton(
+            [(item[0], own.tolist()) for item, own in zip(items, sequences)], limits.window
+        )
 
     def findings(self, batch: pa.RecordBatch) -> Columns:
         _, spans, item_ids = self._scan(batch)
@@ -111,7 +113,7 @@ class _Scanner:
         return words, spans, [sorted(found - {None}) for found in item_ids]
 
     def _known_stretches(self, words: Words, symbols: np.ndarray) -> list[list[int]]:
-        """A word of no item resets the automaton, so only stretches without one, long enough for a window, can match."""
+        """A word of no item resets the automaton, so only long enough stretches without one can match."""
         owners = np.where(symbols < 0, -1, np.repeat(np.arange(len(words.counts)), words.counts))
         bounds = run_bounds(owners)
         stretches = np.column_stack([owners[bounds[:-1]], bounds[:-1], bounds[1:]])

@@ -63,10 +63,11 @@ def learn_language_filters(
 ) -> LanguageFilters:
     """Learn one filter per value of ``lang`` from the whole ``text`` of about ``sample_documents`` rows of each.
 
-    The sample is drawn by a hash of ``doc_id``. A language contains an n-gram that makes up at least ``min_rate`` of its
-    n-grams, which bounds a filter's load, and at least ``min_relative_rate`` times its rate in the language that uses it
-    most, which keeps quotations and wrong labels out. The model takes ``2 ** slot_bits`` bits per language, for at most
-    ``MAX_LANGUAGES``. Rows without a label or without letters teach nothing; repeated rows count as often as they occur.
+    The sample is drawn by a hash of ``doc_id``. A language contains an n-gram that makes up at least ``min_rate`` of
+    its n-grams, which bounds a filter's load, and at least ``min_relative_rate`` times its rate in the language that
+    uses it most, which keeps quotations and wrong labels out. The model takes ``2 ** slot_bits`` bits per language, for
+    at most ``MAX_LANGUAGES``. Rows without a label or without letters teach nothing; repeated rows count as often as
+    they occur.
     """
     rows = labelled.where("lang IS NOT NULL")
     sizes = dict(rows.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
@@ -90,9 +91,9 @@ def learn_language_filters(
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1, judged on the whole ``text`` and nothing else.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned. Ties go to
-    the first language in alphabetical order. Each row is judged on its own, repeated or not, without a shuffle. Other
-    columns pass through, unless they bear the name of a result column.
+    A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned. Ties go
+    to the first language in alphabetical order. Each row is judged on its own, repeated or not, without a shuffle.
+    Other columns pass through, unless they bear the name of a result column.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(filters))
 

@@ -1,8 +1,8 @@
 """Finding licence notices with a trained paragraph classifier, in DataFrame functions alone.
 
 A multinomial logistic regression over the presence of words and word pairs gives each paragraph a licence family or
-``unknown``. Its temperature and its readiness to say ``unknown`` are calibrated on held-out examples. A prediction counts
-only once the paragraph is seen to contain most of one of that family's templates.
+``unknown``. Its temperature and its readiness to say ``unknown`` are calibrated on held-out examples. A prediction
+counts only once the paragraph is seen to contain most of one of that family's templates.
 """
 
 import json
@@ -45,9 +45,9 @@ def train_licence_model(
 ) -> LicenceModel:
     """Train on ``wording``, pairs of a family and a text, by default the built-in ones for fourteen families.
 
-    The wording may have up to ``MAX_WORDING_CHARS`` characters and alone decides the vocabulary. Each text is also learned
-    with words left out. The paragraphs of about ``sample_documents`` rows of ``background``, but for those that may be
-    notices, are further examples of ``unknown``. One fifth of the examples is held out for calibration.
+    The wording may have up to ``MAX_WORDING_CHARS`` characters and alone decides the vocabulary. Each text is also
+    learned with words left out. The paragraphs of about ``sample_documents`` rows of ``background``, but for those that
+    may be notices, are further examples of ``unknown``. One fifth of the examples is held out for calibration.
     """
     wording = labelled_wording() if wording is None else wording
     families = (UNKNOWN, *sorted({family for family, _ in wording} - {UNKNOWN}))
@@ -68,7 +68,8 @@ def train_licence_model(
     columns = fitted.coefficientMatrix.toArray().T.round(5).tolist()
     rows = [{"gram": gram, "weights": weights} for gram, weights in zip(vocabulary, columns)]
     weights = _literal_table(spark, rows, "gram string, weights array<double>")
-    templates = texts.where("label > 0").groupBy("family").agg(F.collect_set(F.array_distinct(_pairs())).alias("templates"))
+    distinct_pairs = F.collect_set(F.array_distinct(_pairs())).alias("templates")
+    templates = texts.where("label > 0").groupBy("family").agg(distinct_pairs)
     model = LicenceModel(families, tuple(fitted.interceptVector.toArray().tolist()), weights, materialize(templates))
     return _calibrate(model, examples.where(F.col("variant") == _HELD_OUT_VARIANT))
 
@@ -76,8 +77,9 @@ def train_licence_model(
 def classify_paragraphs(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.7) -> DataFrame:
     """The paragraphs for which the model predicts a licence family.
 
-    Returns ``doc_id``, ``text_hash``, ``paragraph`` (from 0), ``family``, its ``probability``, the ``similarity`` to its
-    closest template (the share of that template's word pairs that are there) and whether that makes it ``confirmed``.
+    Returns ``doc_id``, ``text_hash``, ``paragraph`` (from 0), ``family``, its ``probability``, the ``similarity`` to
+    its closest template (the share of that template's word pairs that are there) and whether that makes it
+    ``confirmed``.
     """
     keys = ["doc_id", "text_hash", "paragraph"]
     logits = _logits(_paragraphs(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")), keys, model)
@@ -94,9 +96,9 @@ def classify_paragraphs(docs: DataFrame, model: LicenceModel, min_similarity: fl
 def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.7) -> DataFrame:
     """Sum up ``classify_paragraphs`` for every row.
 
-    Returns ``doc_id``; the ``family`` of its most probable confirmed notice, with ``probability`` and ``similarity``; all
-    confirmed ``families``, sorted and joined by commas; ``n_notices``; and ``n_unconfirmed``, the predictions that no
-    template bore out. Without a confirmed notice, as for a null or empty text, the family is ``unknown`` and the two
+    Returns ``doc_id``; the ``family`` of its most probable confirmed notice, with ``probability`` and ``similarity``;
+    all confirmed ``families``, sorted and joined by commas; ``n_notices``; and ``n_unconfirmed``, the predictions that
+    no template bore out. Without a confirmed notice, as for a null or empty text, the family is ``unknown`` and the two
     figures are null. Equally probable notices go by similarity and then to the last family in alphabetical order. Texts
     of any length are read whole. Repeated rows and rows without an id each get their text's result. Other columns are
     ignored.
@@ -160,7 +162,9 @@ def _probabilities(temperature: Column, unknown_shift: Column) -> Column:
     odds = F.transform(shifted, lambda logit: F.exp((logit - F.array_max("logits")) / temperature))
 
     def normalise(own: Column) -> Column:
-        return F.aggregate(own, F.lit(0.0), lambda total, x: total + x, lambda total: F.transform(own, lambda x: x / total))
+        return F.aggregate(
+            own, F.lit(0.0), lambda total, x: total + x, lambda total: F.transform(own, lambda x: x / total)
+        )
 
     return F.transform(F.array(odds), normalise)[0]
 
@@ -170,7 +174,8 @@ def _examples(texts: DataFrame, background: DataFrame, sample_documents: int) ->
     variants = texts.selectExpr("*", f"explode(sequence(0, {_VARIANTS - 1})) AS variant")
     noisy = variants.selectExpr("label", "variant", f"filter(words, {kept}) AS words")
     sampled = F.pmod(F.xxhash64("doc_id"), F.lit(max(background.count(), 1))) < sample_documents
-    prose = _paragraphs(background.where(sampled).select("text")).where(~F.array_join("words", " ").rlike(_MAY_BE_NOTICE))
+    prose = _paragraphs(background.where(sampled).select("text"))
+    prose = prose.where(~F.array_join("words", " ").rlike(_MAY_BE_NOTICE))
     plain = prose.selectExpr("0 AS label", f"pmod(hash(words), {_VARIANTS}) AS variant", "words")
     # A paragraph without any known n-gram is never scored, so the model must agree that it is unknown.
     blank = variants.selectExpr("0 AS label", "variant", "slice(words, 1, 0) AS words").distinct()

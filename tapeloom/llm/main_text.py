@@ -33,8 +33,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     white space inside a block becomes one space, and blocks are joined in page order by a line feed.
 
     Null or empty markup, or a page without an article, gives an empty text. Pages of any length and depth are read
-    whole. Paths that tie are all kept. Each row is handled on its own, repeated or not, without a shuffle. Other columns
-    pass through, null or not, unless they bear the name of a result column.
+    whole. Paths that tie are all kept. Each row is handled on its own, repeated or not, without a shuffle. Other
+    columns pass through, null or not, unless they bear the name of a result column.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:

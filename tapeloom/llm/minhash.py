@@ -85,9 +85,9 @@ def near_duplicate_components(docs: DataFrame, options: MinHashOptions = MinHash
     Words are separated by ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle has its
     whole sequence as the only one. Shingles are compared by 64-bit hashes, and every link is confirmed on full sets.
 
-    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that can be reached) and
-    ``kept`` (whether that is its own). Null and empty texts and rows without an id are linked with nothing and kept.
-    Texts of any length are read whole. Rows that share an id share a component. Other columns are ignored.
+    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that can be reached)
+    and ``kept`` (whether that is its own). Null and empty texts and rows without an id are linked with nothing and
+    kept. Texts of any length are read whole. Rows that share an id share a component. Other columns are ignored.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     with Staging(docs.sparkSession, "minhash") as staging:
@@ -153,7 +153,8 @@ def _candidate_sets(texts: DataFrame, members: DataFrame, shingle_words: int) ->
     def sets(batch: pa.RecordBatch) -> Columns:
         return [[shingles.tobytes() for shingles in shingle_sets(batch["text"], shingle_words)]]
 
-    return annotate(lookup(texts, wanted, "doc_id", "left_semi"), "text", "shingles binary", lambda: sets, drop=["text"])
+    candidates = lookup(texts, wanted, "doc_id", "left_semi")
+    return annotate(candidates, "text", "shingles binary", lambda: sets, drop=["text"])
 
 
 def _links_to_first(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -195,12 +196,12 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
         F.expr("sum(size) - max(size) AS strays"),
         F.expr("bit_xor(roster) AS roster"),
     )
-    distinct = buckets.where("strays > 0").groupBy("roster", "largest", "size", "strays").agg(F.min("bucket").alias("bucket"))
-    return members.join(distinct.drop("roster"), "bucket")
+    alike = buckets.where("strays > 0").groupBy("roster", "largest", "size", "strays")
+    return members.join(alike.agg(F.min("bucket").alias("bucket")).drop("roster"), "bucket")
 
 
 def _rarest_shingles(documents: DataFrame, threshold: Fraction) -> DataFrame:
-    """New buckets: each document joins those of so many of its rarest shingles that no similar set can miss them all."""
+    """New buckets, for so many of each document's rarest shingles that no similar set can miss them all."""
 
     def explode(batches: Batches) -> Iterator[Columns]:
         for batch in sized_batches(batches, "shingles"):
@@ -208,7 +209,8 @@ def _rarest_shingles(documents: DataFrame, threshold: Fraction) -> DataFrame:
             sizes = np.array([len(shingles) for shingles in sets])
             rows = np.repeat(np.arange(len(sets)), sizes)
             may_miss = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
-            yield np.concatenate(sets).view("i8"), batch["doc_id"].take(rows), batch["component"].take(rows), may_miss[rows]
+            holders = batch.select(["doc_id", "component"]).take(rows)
+            yield np.concatenate(sets).view("i8"), *holders.columns, may_miss[rows]
 
     held = map_batches(documents, "bucket long, doc_id long, component long, may_miss int", explode)
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("count", "bucket"))
@@ -217,7 +219,7 @@ def _rarest_shingles(documents: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _tiles(members: DataFrame, tile_documents: int) -> DataFrame:
-    """Deal a bucket into tiles in which one share of its strays, marked as ``probe``, meets one share of all members."""
+    """Deal a bucket into tiles in which a share of its strays, marked as ``probe``, meets a share of all members."""
     shares = members.selectExpr(
         "*",
         f"ceil(strays / {tile_documents}) AS stray_shares",
@@ -262,7 +264,8 @@ def _intersections(sets: list[np.ndarray], probes: np.ndarray) -> np.ndarray:
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
     holders = np.diff(run_bounds(shingles[order]))
-    owners = np.repeat(np.arange(len(sets), dtype=np.int32), list(map(len, sets)))[order[np.repeat(holders > 1, holders)]]
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), list(map(len, sets)))
+    owners = owners[order[np.repeat(holders > 1, holders)]]
     columns = np.repeat(np.arange(np.count_nonzero(holders > 1)), holders[holders > 1])
     common = np.zeros((len(probes), len(sets)), np.int64)
     for low, high in pairwise(run_bounds(columns // _COLUMNS_AT_ONCE)):

@@ -20,7 +20,7 @@ from tapeloom.sources.scratch import materialize
 
 
 class Placement(NamedTuple):
-    """``pieces`` pieces of one length, from ``first_rank`` on, go ``per_sequence`` at a time into successive sequences."""
+    """Some pieces of one length, from ``first_rank`` on, go ``per_sequence`` at a time into successive sequences."""
 
     length: int
     first_rank: int
@@ -41,9 +41,9 @@ class _Sequences(NamedTuple):
 def cut_pieces(docs: DataFrame, capacity: int = 2048, vocabulary: str | None = None, end_id: int = 0) -> DataFrame:
     """Encode each whole text, end it with ``end_id``, and cut it into pieces only if it exceeds the capacity.
 
-    Returns ``doc_id``, ``piece``, ``start`` (the document's ids before it), ``length`` and ``ids`` (little-endian unsigned
-    32-bit numbers). A null or empty text is one piece with just the end id. Every row is encoded, also if it is repeated
-    or has no id. Other columns are ignored.
+    Returns ``doc_id``, ``piece``, ``start`` (the document's ids before it), ``length`` and ``ids`` (little-endian
+    unsigned 32-bit numbers). A null or empty text is one piece with just the end id. Every row is encoded, also if it
+    is repeated or has no id. Other columns are ignored.
     """
     make_encoder = shared_encoder(docs.sparkSession, vocabulary, end_id)
 
@@ -55,7 +55,8 @@ def cut_pieces(docs: DataFrame, capacity: int = 2048, vocabulary: str | None = N
             counts = -(-sizes // capacity)
             owners, pieces = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
             lengths = np.minimum(sizes[owners] - pieces * capacity, capacity)
-            yield batch["doc_id"].take(owners), pieces, pieces * capacity, lengths, binary_rows(ids, offsets_of(lengths))
+            contents = binary_rows(ids, offsets_of(lengths))
+            yield batch["doc_id"].take(owners), pieces, pieces * capacity, lengths, contents
 
     texts = docs.select("doc_id", "text")
     return map_batches(texts, "doc_id long, piece int, start long, length long, ids binary", cut)

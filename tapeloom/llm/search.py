@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, with columnar branch and bound (de Vries et al., "BOND", 2002).
 
 Queries and candidates are dealt into blocks, and each pair of blocks meets in one task. There the candidates lie
-dimension by dimension. A query adds up its scores one block of dimensions at a time, heaviest first. By Cauchy-Schwarz the
-dimensions still to come can add at most the product of the two remaining norms, so candidates that can no longer reach
-the k-th best score are dropped, and only the survivors are read on.
+dimension by dimension. A query adds up its scores one block of dimensions at a time, heaviest first. By Cauchy-Schwarz
+the dimensions still to come can add at most the product of the two remaining norms, so candidates that can no longer
+reach the k-th best score are dropped, and only the survivors are read on.
 """
 
 from collections.abc import Iterator
@@ -34,8 +34,8 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables have a ``vec_id`` and an integer ``vector``. A candidate with the query's own id is skipped, and ties go to
-    the smaller id. Nothing is broadcast; a task holds about ``query_block`` and ``candidate_block`` vectors.
+    Both tables have a ``vec_id`` and an integer ``vector``. A candidate with the query's own id is skipped, and ties go
+    to the smaller id. Nothing is broadcast; a task holds about ``query_block`` and ``candidate_block`` vectors.
 
     Rows take no part if their id or vector is null, if the vector holds a null, or if its norm reaches 2 ** 31, where a
     score could overflow. Shorter and empty vectors are padded with zeros. Repeated candidates each take a rank; of
@@ -72,7 +72,8 @@ class VerticalBlock:
         parts = query.reshape(-1, _DIMENSIONS_PER_BLOCK)
         query_masses = np.square(parts).sum(axis=1)
         alive = np.flatnonzero(self.ids != query_id)
-        scores, mass_left, query_mass_left = np.zeros(len(alive), query.dtype), self.total_masses[alive], query_masses.sum()
+        scores = np.zeros(len(alive), query.dtype)
+        mass_left, query_mass_left = self.total_masses[alive], query_masses.sum()
         for block in np.argsort(-query_masses):
             # While most candidates are alive, streaming over whole columns is cheaper than picking from them.
             columns, is_dense = self.columns[block], 8 * len(alive) > len(self.ids)

@@ -120,7 +120,8 @@ def _find_segments(batches: Batches, window: int) -> Iterator[Columns]:
         bounds = run_bounds(lowest[firsts])
         firsts, owners = firsts[bounds[:-1]], owners[bounds[:-1]]
         starts = firsts - words.offsets[owners]
-        yield *_documents(batch, owners), starts, starts + np.diff(bounds) + window - 1, phrases[lowest[firsts]].view("i8")
+        stops = starts + np.diff(bounds) + window - 1
+        yield *_documents(batch, owners), starts, stops, phrases[lowest[firsts]].view("i8")
 
 
 def _cut_segments(batches: Batches, window: int) -> Iterator[Columns]:
@@ -133,8 +134,8 @@ def _cut_segments(batches: Batches, window: int) -> Iterator[Columns]:
         words, listed = Words(batch["text"], EXACT), batch["segments"]
         (firsts, stops), (phrases, lowest) = Spans.read(words, listed), _anchors(words, window)
         start, stop, salts = listed.flatten().flatten()
-        anchors = phrases[lowest[firsts]].view("i8")
-        yield *_documents(batch, listed.value_parent_indices()), start, stop, anchors, salts, words.passages(firsts, stops)
+        owners, anchors = listed.value_parent_indices(), phrases[lowest[firsts]].view("i8")
+        yield *_documents(batch, owners), start, stop, anchors, salts, words.passages(firsts, stops)
 
 
 def _match(batches: Batches, window: int) -> Iterator[Columns]:

@@ -23,18 +23,28 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Elements that make up running text, and those that divide a page into regions.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FLOW_TAGS = _HEADINGS | frozenset(
-    "p pre blockquote address ul ol li dl dt dd table caption thead tbody tfoot tr th td figure figcaption details summary".split()
+    """p pre blockquote address ul ol li dl dt dd table caption thead tbody tfoot tr th td figure figcaption details
+    summary""".split()
+)
+_REGION_TAGS = frozenset(
+    "main article section div center hgroup header footer nav aside form fieldset menu dialog".split()
 )
-_REGION_TAGS = frozenset("main article section div center hgroup header footer nav aside form fieldset menu dialog".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr html head body".split())
 # The open elements that a start tag ends by itself.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 # Tags, and words in a class, id or role, by which a page says that an element is not part of its article.
 _FURNITURE_TAGS = frozenset("header footer nav aside form menu dialog button select svg template".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 # Names that begin so, such as "has-sidebar", describe an element instead of saying what it is.
 _DESCRIPTIVE_WORDS = frozenset("has no with without is tag category".split())

@@ -12,8 +12,8 @@ words      the output of ``range_coder`` for the ids' ranks among the distinct o
 trailer    the CRC-32 of all the above
 ========== ======================================================================================================
 
-Every task attempt writes a file of its own name, and Spark commits the index. A lost executor thus leaves at most a file
-that no index lists.
+Every task attempt writes a file of its own name, and Spark commits the index. A lost executor thus leaves at most a
+file that no index lists.
 """
 
 import struct
@@ -66,8 +66,8 @@ def write_token_files(
 
     There are ``shards`` files, by default as many as the input has partitions, and a block covers about ``block_bytes``
     of text. A null or empty text is just the end id, and a very long one makes its block larger. Repeated rows are all
-    written, rows without an id first, and equal ids in the order of a hash of their texts. An empty table gives an empty
-    index. Other columns are ignored.
+    written, rows without an id first, and equal ids in the order of a hash of their texts. An empty table gives an
+    empty index. Other columns are ignored.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
@@ -81,7 +81,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Decode and verify all blocks: ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``.
+    """Decode and verify all blocks: ``doc_id``, ``start`` (the ids before the document), ``n_tokens`` and ``ids``.
 
     The ids are little-endian unsigned 32-bit numbers. A damaged block fails the read.
     """
@@ -131,7 +131,9 @@ def unpack_block(data: bytes) -> Block:
     return Block(pa.array(np.cumsum(doc_steps), mask=np.arange(documents) < unnamed), lengths, ids)
 
 
-def _write_shard(folder: str, make_encoder: Callable[[], Encoder], block_bytes: int, batches: Batches) -> Iterator[Columns]:
+def _write_shard(
+    folder: str, make_encoder: Callable[[], Encoder], block_bytes: int, batches: Batches
+) -> Iterator[Columns]:
     parts = sized_batches(batches, "text", block_bytes)
     if (batch := next(parts, None)) is None:
         return

@@ -63,10 +63,12 @@ def is_word_level(definition: str) -> bool:
     """Whether the tokenizer is known to encode every word regardless of its neighbours."""
     parts = json.loads(definition)
     model, added = parts["model"], parts["added_tokens"]
+    suffix = model.get("end_of_word_suffix")
     return (
-        all(parts[step] == known for step, known in _WORD_LEVEL_STEPS.items())
+        bool(suffix)
+        and all(parts[step] == known for step, known in _WORD_LEVEL_STEPS.items())
         and not model.get("dropout")
-        and all(sign + str(model.get("end_of_word_suffix")) in model["vocab"] for sign in pre_tokenizers.ByteLevel.alphabet())
+        and all(sign + suffix in model["vocab"] for sign in pre_tokenizers.ByteLevel.alphabet())
         and all(token["content"].startswith("<") and len(token["content"].split()) == 1 for token in added)
     )
 

@@ -80,7 +80,8 @@ def smallest_reachable(nodes, links) -> dict[int, int]:
 def near_copy_components(texts: dict[int, str | None], size: int) -> dict[int, int]:
     sets = {doc_id: own for doc_id, text in texts.items() if (own := set(map(hash, shingles(text, size))))}
     sized = ((a, b) for a, b in combinations(sets, 2) if 0.79 < len(sets[a]) / len(sets[b]) < 1.26)
-    return smallest_reachable(texts, ((a, b) for a, b in sized if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))))
+    links = ((a, b) for a, b in sized if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b])))
+    return smallest_reachable(texts, links)
 
 
 def benchmark_hits(text: str | None, items: list[tuple], window: int) -> tuple[set[int], list[str]]:
@@ -100,7 +101,9 @@ def backoff_score(text: str | None, corpus: list[str | None], order: int, discou
     def padded(own: str | None) -> list:
         return [None] * order + alphanumeric_words(own)
 
-    counts = Counter(gram[-size:] for own in corpus for gram in runs(padded(own), order) for size in range(1, order + 1))
+    counts = Counter(
+        gram[-size:] for own in corpus for gram in runs(padded(own), order) for size in range(1, order + 1)
+    )
     total = sum(len(alphanumeric_words(own)) for own in corpus)
 
     def score(gram: tuple) -> float:

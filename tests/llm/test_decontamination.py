@@ -20,7 +20,9 @@ SYMBOLS = st.lists(st.integers(0, 2), max_size=12)
 @given(st.lists(SYMBOLS, max_size=5), st.lists(st.integers(0, 3), max_size=40), st.integers(1, 5))
 def test_the_automaton_reports_every_window_with_its_items(items, text, window):
     automaton = WindowAutomaton(list(enumerate(items)), window)
-    found = {(start, stop, item) for start, stop, key in automaton.occurrences(text) for item in automaton.items_of[key]}
+    found = {
+        (start, stop, item) for start, stop, key in automaton.occurrences(text) for item in automaton.items_of[key]
+    }
     sizes = {name: min(window, len(item)) for name, item in enumerate(items) if item}
     assert found == {
         (start, start + size, name)
@@ -33,10 +35,20 @@ def test_the_automaton_reports_every_window_with_its_items(items, text, window):
 @pytest.mark.parametrize("shard_bytes", [400, 2**21])
 def test_hits_items_and_verdicts(spark, shard_bytes):
     item = prose(1, 40)
-    items = [(10, item), (9, prose(1, 14)), (9, prose(1, 14)), (2, "Two, words!"), (3, None), (4, "?!"), (None, prose(2, 13))]
+    items = [
+        (10, item),
+        (9, prose(1, 14)),
+        (9, prose(1, 14)),
+        (2, "Two, words!"),
+        (3, None),
+        (4, "?!"),
+        (None, prose(2, 13)),
+    ]
     texts = [item.upper().replace(" ", ", "), prose(1, 12), "two", "words", prose(2, 13), "two words two words"]
     texts += [f"{prose(5, others)} {prose(1, 13)}" for others in (247, 248, 40_000)] + ODD_TEXTS
-    rows = by_id(remove_test_passages(documents(spark, texts), spark.createDataFrame(items, ITEMS), shard_bytes=shard_bytes))
+    rows = by_id(
+        remove_test_passages(documents(spark, texts), spark.createDataFrame(items, ITEMS), shard_bytes=shard_bytes)
+    )
     for doc_id, text in enumerate(texts):
         row, words, (hit, found) = rows[doc_id], alphanumeric_words(text), benchmark_hits(text, items, 13)
         assert (row.n_words, row.n_hit, row.item_ids) == (len(words), len(hit), found)
@@ -49,7 +61,14 @@ def test_hits_items_and_verdicts(spark, shard_bytes):
 def test_cleaning_with_repeated_rows_missing_ids_and_clashing_columns(spark):
     items = spark.createDataFrame([(1, prose(1, 13)), (2, "short item")], ITEMS)
     mention, clean = f"short item {prose(2, 100)}", prose(3, 400)
-    rows = [(1, prose(1, 13)), (None, prose(1, 13)), (2, mention), (2, mention), (None, f"{prose(1, 13)} {clean}"), (3, None)]
+    rows = [
+        (1, prose(1, 13)),
+        (None, prose(1, 13)),
+        (2, mention),
+        (2, mention),
+        (None, f"{prose(1, 13)} {clean}"),
+        (3, None),
+    ]
     kept = decontaminate(documents(spark, rows).withColumn("contaminated", F.lit(True)), items)
     assert sorted(map(tuple, kept.collect()), key=lambda row: row[0] or 0) == [
         (None, clean, True),
@@ -67,7 +86,8 @@ def test_empty_tables(spark):
 
 def test_the_job_on_the_samples(spark, samples):
     folder = str(samples / "sf0.001")
-    items, rows = spark.read.parquet(f"{folder}/benchmark.parquet").collect(), by_id(queries.benchmark_contamination(spark, folder))
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").collect()
+    rows = by_id(queries.benchmark_contamination(spark, folder))
     for doc in spark.read.parquet(f"{folder}/documents.parquet").collect():
         hit, found = benchmark_hits(doc.text, items, 13)
         assert rows[doc.doc_id][2:5] == (len(hit), len(found), hashlib.sha256(",".join(found).encode()).hexdigest())

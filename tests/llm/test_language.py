@@ -16,7 +16,12 @@ LABELLED = "doc_id long, text string, lang string"
 @pytest.fixture(scope="module")
 def filters(spark):
     rows = [(seed, prose(seed, 200, language), language) for seed in range(10) for language in SYLLABLES]
-    rows += [(None, None, "aa"), (50, "12 34", "digits"), (51, prose(0, 50, "bb"), None), (52, prose(1, 30, "bb"), "aa")]
+    rows += [
+        (None, None, "aa"),
+        (50, "12 34", "digits"),
+        (51, prose(0, 50, "bb"), None),
+        (52, prose(1, 30, "bb"), "aa"),
+    ]
     return learn_language_filters(spark.createDataFrame(rows, LABELLED))
 
 
@@ -45,7 +50,9 @@ def test_many_languages_ties_and_false_positives(spark):
     rows = [(script, in_own_script(script, 0, 20_000), f"l{script:02d}") for script in range(11)]
     twin = (11, rows[3][1], "twin")
     crowded = learn_language_filters(spark.createDataFrame([*rows, twin], LABELLED), slot_bits=12)
-    names, scores = crowded.predict(pa.array([*(in_own_script(script, 1, 500) for script in range(11)), prose(1, 3000)]))
+    names, scores = crowded.predict(
+        pa.array([*(in_own_script(script, 1, 500) for script in range(11)), prose(1, 3000)])
+    )
     assert crowded.false_positive_rates.min() > 0.3
     assert names[:11] == [lang for _, _, lang in rows]
     assert scores[:11].min() > 0.9 and scores[11] < 0.3

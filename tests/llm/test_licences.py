@@ -57,4 +57,5 @@ def test_the_job_finds_the_samples_notices_without_python_workers(spark, samples
     assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().executedPlan().toString())
     rows, docs = by_id(result), spark.read.parquet(f"{folder}/documents.parquet").collect()
     expected = {doc.doc_id: ",".join(family for family, cue in cues.items() if cue in doc.text) for doc in docs}
-    assert sum(rows[doc_id].families != families for doc_id, families in expected.items()) <= 0.02 * sum(map(bool, expected.values()))
+    wrong = sum(rows[doc_id].families != families for doc_id, families in expected.items())
+    assert wrong <= 0.02 * sum(map(bool, expected.values()))

@@ -17,13 +17,16 @@ LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(12))
 PAGES = {
     "semantic": f"""<header><h1>Town Post</h1></header><nav><ul>{LINKS}</ul></nav><main><article>
         <header><h1>Bridge news</h1></header>{BODY}<div class="ad-slot">Buy now, pay later.</div><footer>Tags</footer>
-        </article><section id="comments"><article><p>{FIRST * 9}</p></article></section></main><aside>{SECOND}</aside>""",
+        </article><section id="comments"><article><p>{FIRST * 9}</p></article></section></main>
+        <aside>{SECOND}</aside>""",
     "named": f"""<body class="comments-open"><div id="cookieNotice">{FIRST}</div><div class="page has-sidebar">
-        <div class="post"><h1>Bridge news</h1><div class="entry">{BODY}</div></div><div class="sidebar">{SECOND}</div></div>
+        <div class="post"><h1>Bridge news</h1><div class="entry">{BODY}</div></div>
+        <div class="sidebar">{SECOND}</div></div>
         <form><label>Your name, please.</label><textarea><p>draft</p></textarea></form>""",
     "unnamed": f"""<div class="a"><ul>{LINKS}</ul></div><div class="b">Weather today</div>
         <div class="c"><h2>Bridge news</h2>{BODY}<ul>{LINKS}</ul></div><div class="d"><p>Town Post 2024</p></div>""",
-    "table": f"""<table><tr><td class="l"><a href="/">Home</a> <a href="/x">More</a><td><h3>Bridge news</h3>{BODY}</table>""",
+    "table": f"""<table><tr><td class="l"><a href="/">Home</a> <a href="/x">More</a>
+        <td><h3>Bridge news</h3>{BODY}</table>""",
     "broken": f"""<!DOCTYPE html><title>Town <p>Post</title><script>if (a < b) write("</p><p>no")</script><!-- <p>no -->
         </div><ARTICLE><h1>Bridge news</h2><p title="a > b"><b>{FIRST}<br><p>Yes.<p>{SECOND}<img src=""",
 }
@@ -46,7 +49,9 @@ def test_a_tiny_article_beats_long_furniture():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' &#;x", "<p>", "</p>", "<li>", "<div", "</div>", "<svg>", "<!--", "<script>"])))
+@given(
+    st.lists(st.sampled_from([*"<>/=\"' &#;x", "<p>", "</p>", "<li>", "<div", "</div>", "<svg>", "<!--", "<script>"]))
+)
 def test_no_markup_is_too_broken(parts):
     text = main_text("".join(parts))
     assert text == text.strip() and "\n\n" not in text
@@ -55,7 +60,14 @@ def test_no_markup_is_too_broken(parts):
 def test_odd_rows(spark):
     schema = "page_id long, url string, html string, text int"
     deep, long = "<div>" * 20_000 + "deep", f"<p>{FIRST}" * 5000
-    rows = [(1, None, None, 0), (2, "u", "", 0), (None, "u", "é😀", 0), (3, "u", deep, 0), (4, "u", long, 0), (4, "u", long, 0)]
+    rows = [
+        (1, None, None, 0),
+        (2, "u", "", 0),
+        (None, "u", "é😀", 0),
+        (3, "u", deep, 0),
+        (4, "u", long, 0),
+        (4, "u", long, 0),
+    ]
     result = extract_main_text(spark.createDataFrame(rows, schema))
     texts = ["", "", "é😀", "deep", *["\n".join([FIRST] * 5000)] * 2]
     assert result.collect() == [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
@@ -67,4 +79,6 @@ def test_the_job_on_the_samples(spark, samples):
     texts = {row.page_id: row.text for row in queries.page_texts(spark, folder).collect()}
     for page in spark.read.parquet(f"{folder}/pages.parquet").collect():
         blocks = re.split("</?(?:p|h1|b|br)>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
-        assert texts[page.page_id] == "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        assert texts[page.page_id] == "\n".join(
+            " ".join(html.unescape(block).split()) for block in blocks if block.strip()
+        )

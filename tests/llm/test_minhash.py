@@ -10,7 +10,16 @@ from tapeloom.llm import queries
 from tapeloom.llm.components import connected_components
 from tapeloom.llm.minhash import CirculantMinHash, MinHashOptions, drop_near_duplicates, near_duplicate_components
 from tapeloom.llm.staging import Staging
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, near_copy_components, prose, shingles, smallest_reachable
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    near_copy_components,
+    prose,
+    shingles,
+    smallest_reachable,
+)
 
 
 def assert_matches_all_pairs(result, texts, size):
@@ -28,7 +37,16 @@ def test_families_around_the_threshold_and_a_common_passage(spark, tile_document
     texts.append(prose(3, 200))
     for seed in range(15):
         texts.append(edited(texts[-1], seed, 9))
-    texts += ["a b c d e", "a b c d e f", "ONE", "one two", "one\ttwo", prose(4, 30_000), prose(4, 29_000), *ODD_TEXTS * 2]
+    texts += [
+        "a b c d e",
+        "a b c d e f",
+        "ONE",
+        "one two",
+        "one\ttwo",
+        prose(4, 30_000),
+        prose(4, 29_000),
+        *ODD_TEXTS * 2,
+    ]
     random.Random(0).shuffle(texts)
     options = MinHashOptions(shingle_words=2, tile_documents=tile_documents)
     assert_matches_all_pairs(near_duplicate_components(documents(spark, texts), options), dict(enumerate(texts)), 2)

@@ -8,7 +8,10 @@ from tests.llm.corpus import edited, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 PASSAGE, ITEM = prose(90, 60), prose(91, 30)
-CLEAN = {n: prose(n, 200, "aa" if n % 2 else "bb") for n in range(1, 9)} | {9: prose(9, 30_000), 10: f"{PASSAGE} {prose(10, 99)}"}
+CLEAN = {n: prose(n, 200, "aa" if n % 2 else "bb") for n in range(1, 9)} | {
+    9: prose(9, 30_000),
+    10: f"{PASSAGE} {prose(10, 99)}",
+}
 PLANTED = {
     20: None,
     21: "",

@@ -15,7 +15,9 @@ VECTORS = "vec_id long, vector array<long>"
 
 def score_all(asked, candidates, k):
     for query_id, query in asked:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id
+        ]
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
 
 
@@ -41,7 +43,11 @@ def test_odd_rows(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumn("score", F.lit("mine"))
     vectors = table.withColumn("vector", quantize(F.col("embedding")))
     score = 128 * 256 - 256
-    assert sorted(top_inner_products(vectors, vectors).collect()) == [(0, 1, 1, score), (1, 1, 0, score), (1, 2, 0, score)]
+    assert sorted(top_inner_products(vectors, vectors).collect()) == [
+        (0, 1, 1, score),
+        (1, 1, 0, score),
+        (1, 2, 0, score),
+    ]
     assert top_inner_products(vectors, vectors.limit(0)).collect() == []
     assert top_inner_products(vectors.limit(0), vectors.limit(0)).collect() == []
 

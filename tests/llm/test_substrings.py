@@ -37,7 +37,9 @@ def test_texts_of_very_few_different_words(spark, window):
 
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "x\ny  a b c\n\nz"), (3, "p q r"), (3, "p q r s")]
-    docs = documents(spark, rows).withColumns({name: F.lit("mine") for name in ("version", "id", "removed_spans", "n_words")})
+    docs = documents(spark, rows).withColumns(
+        {name: F.lit("mine") for name in ("version", "id", "removed_spans", "n_words")}
+    )
     result = remove_repeated_passages(docs, 3).collect()
     assert {(row.version, row.id) for row in result} == {("mine", "mine")}
     assert [row.text for row in result if row.doc_id in (1, None)] == ["a b c d"] * 3

@@ -15,7 +15,14 @@ from tokenizers import Tokenizer
 
 from tapeloom.llm import queries, range_coder, tokens
 from tapeloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_packing
-from tapeloom.llm.token_files import Block, CorruptBlockError, pack_block, read_token_files, unpack_block, write_token_files
+from tapeloom.llm.token_files import (
+    Block,
+    CorruptBlockError,
+    pack_block,
+    read_token_files,
+    unpack_block,
+    write_token_files,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 FRAGMENTS = [*"aAZéÉßÿ×İΣς1. ,\n\t ́̌\x1c😀J", "'s", "'LL", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
