@@ -51,7 +51,7 @@ def replay_forecasts(history: DataFrame, forecaster: RidgeForecaster, at: time =
 
 def score_replay(replayed: DataFrame, ticks: DataFrame) -> DataFrame:
     """Set each replayed forecast beside what happened, and beside the error of expecting no change."""
-    return match_actuals(replayed, ticks).selectExpr(
+    return match_actuals(materialize(replayed), ticks).selectExpr(
         "symbol",
         "predicted_at",
         "history_ticks",

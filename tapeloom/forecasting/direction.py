@@ -15,11 +15,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.forecasting.features import AT_REST, Z_FEATURES, Scaling
+from tapeloom.forecasting.features import AT_REST, FEATURES, Z_FEATURES, Scaling
 from tapeloom.forecasting.network import network_probability_up, train_network
 from tapeloom.functions.keys import holdout_split
 from tapeloom.market.silver import TICK_KEY
-from tapeloom.operators.holdout import with_class_weights
+from tapeloom.operators.holdout import CLASS_COUNTS, with_class_weights
 from tapeloom.sources.schemas import PROBABILITY, local_frame
 from tapeloom.sources.table import Layout, Table
 
@@ -38,8 +38,8 @@ def model_table(learner: str) -> Layout:
 
 
 def split_samples(samples: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Add a random ``split``, and a ``weight`` that balances the classes of the training rows."""
-    return with_class_weights(samples.withColumn("split", holdout_split(TICK_KEY, test_share, seed)))
+    """Add a random ``split`` of ``train`` or ``test``."""
+    return samples.withColumn("split", holdout_split(TICK_KEY, test_share, seed))
 
 
 @dataclass(frozen=True)
@@ -54,10 +54,23 @@ class DirectionModel:
     def fit(cls, samples: DataFrame, learner: str = "logistic") -> DirectionModel:
         """Fit the scaling on all rows of :func:`split_samples`, and the learner on the training rows."""
         _require_learner(learner)
-        scaling = Scaling.fit(samples)
-        training = scaling.apply(samples.where("split = 'train'"))
-        weights = _fit_logistic(training, scaling) if learner == "logistic" else train_network(training)[0]
-        return cls(learner, weights, scaling)
+        typical = ", ".join(
+            f"coalesce(exp(avg(ln(abs({name} - {AT_REST.get(name, 0)}))) FILTER (WHERE split = 'train')), 1)"
+            for name in FEATURES
+        )
+        statistics, counts, distances = samples.selectExpr(
+            Scaling.aggregate(), CLASS_COUNTS, f"array({typical})"
+        ).first()
+        scaling = Scaling.of(statistics)
+        training = scaling.apply(with_class_weights(samples, counts).where("split = 'train'"))
+        if learner == "network":
+            return cls(learner, train_network(training)[0], scaling)
+        shapes = [
+            ((AT_REST.get(name, 0) - mean) / scale, distance / scale)
+            for (name, (mean, scale)), distance in zip(scaling.statistics.items(), distances)
+        ]
+        intercept, coefficients = _fit_logistic(training, shapes) if counts[0] else (0, np.zeros(len(shapes)))
+        return cls(learner, np.append(intercept, np.column_stack([shapes, coefficients])), scaling)
 
     @classmethod
     def load(cls, store: Table) -> DirectionModel | None:
@@ -97,29 +110,22 @@ def _require_learner(learner: str) -> None:
         raise ValueError(f"learner must be one of {', '.join(LEARNERS)}, not {learner!r}")
 
 
-def _fit_logistic(training: DataFrame, scaling: Scaling) -> np.ndarray:
-    """The intercept, then for each feature its value at rest, its typical distance from that, and its coefficient.
+def _fit_logistic(training: DataFrame, shapes: list[tuple[float, float]]) -> tuple[float, np.ndarray]:
+    """The intercept and the coefficients, given each feature's value at rest and its typical distance from that.
 
     A feature enters as the inverse hyperbolic sine of its distance from rest over the typical one, the geometric mean.
     That is linear for ordinary moves and logarithmic for price spikes, which would otherwise steer the fit.
     """
-    typical = [f"coalesce(exp(avg(ln(abs({name} - {AT_REST.get(name, 0)})))), 1)" for name in scaling.statistics]
-    count, *distances = training.selectExpr("count(*)", *typical).first()
-    shapes = [
-        ((AT_REST.get(name, 0) - mean) / scale, distance / scale)
-        for (name, (mean, scale)), distance in zip(scaling.statistics.items(), distances)
-    ]
-    if not count:
-        return np.append(0, np.column_stack([shapes, np.zeros(len(shapes))]))
     features = array_to_vector(F.expr(f"array({', '.join(map(_softened, Z_FEATURES, shapes))})"))
     learner = LogisticRegression(weightCol="weight", regParam=1e-4, tol=TOLERANCE, maxIter=ITERATION_LIMIT)
     model = learner.fit(training.withColumn("features", features))
     if model.summary.totalIterations >= ITERATION_LIMIT:
         raise RuntimeError(f"the direction model did not converge in {ITERATION_LIMIT} iterations")
-    return np.append(model.intercept, np.column_stack([shapes, model.coefficients.toArray()]))
+    return model.intercept, model.coefficients.toArray()
 
 
 def _logistic_probability_up(weights: np.ndarray) -> Column:
+    """The weights are the intercept, and then each feature's shape and coefficient."""
     per_feature = zip(Z_FEATURES, weights[1:].reshape(-1, 3).tolist())
     terms = [f"{coefficient!r}D * {_softened(name, shape)}" for name, (*shape, coefficient) in per_feature]
     return 1 / (1 + F.exp(-(F.expr(" + ".join(terms)) + float(weights[0]))))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.arithmetic import rounded_mean, rounded_ratio
-from tapeloom.functions.times import instant
+from tapeloom.functions.times import instant, utc_date
 from tapeloom.market.silver import valid_ticks
 from tapeloom.operators.joins import lookup, next_row_after
+from tapeloom.operators.topk import deduplicate
 from tapeloom.operators.windows import with_position
 from tapeloom.sources.schemas import PERCENT
 from tapeloom.sources.scratch import materialize
@@ -27,18 +28,9 @@ def match_actuals(predictions: DataFrame, ticks: DataFrame) -> DataFrame:
     """Give each prediction its symbol's earliest clean tick strictly inside its horizon.
 
     That is ``actual_time``, ``actual_price``, ``actual_direction`` and ``tick_id``, all null without such a tick.
-    Repeated ticks need no separate pass, as the join itself prefers the lowest id. Ticks outside the horizons of their
-    symbol's first and last prediction are dropped before they are sorted.
+    ``predictions`` is read more than once, so it should be stored or cheap.
     """
-    predictions, horizon = materialize(predictions), HORIZON // timedelta(microseconds=1)
-    spans = predictions.groupBy("symbol").agg(
-        F.expr("min(predicted_at) AS _first"), F.expr(f"unix_micros(max(predicted_at)) + {horizon} AS _limit")
-    )
-    candidates = (
-        lookup(valid_ticks(ticks).select("symbol", "event_time", "id", "price"), materialize(spans), "symbol", "inner")
-        .where("event_time > _first AND unix_micros(event_time) < _limit")
-        .drop("_first", "_limit")
-    )
+    candidates, horizon = materialize(_possible_matches(predictions, ticks)), HORIZON // timedelta(microseconds=1)
     following = next_row_after(predictions, candidates, "symbol", "predicted_at", "event_time", "_tick")
     in_horizon = f"unix_micros(_tick.event_time) - unix_micros(predicted_at) < {horizon}"
     actuals = {
@@ -111,3 +103,22 @@ def direction_call_accuracy(calls: DataFrame, ticks: DataFrame, as_of: datetime)
         )
     )
     return counts.withColumn("accuracy_pct", rounded_ratio("correct * 100", "matched", 4, 1))
+
+
+def _possible_matches(predictions: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The few clean ticks that can be the first after a prediction. Every task sheds the others before the shuffle.
+
+    They lie on a day that some horizon of their symbol reaches, and are that day's first tick, the first after its last
+    prediction, or one between two of its predictions.
+    """
+    days = F.explode(F.sequence(F.lit(0), F.lit(HORIZON.days + bool(HORIZON.seconds))))
+    reached = predictions.where("predicted_at IS NOT NULL").select("symbol", "predicted_at", days.alias("later"))
+    per_day = reached.groupBy(F.xxhash64("symbol", F.date_add(utc_date("predicted_at"), "later")).alias("_day")).agg(
+        F.expr("min(predicted_at) FILTER (WHERE later = 0) AS _first"),
+        F.expr("max(predicted_at) FILTER (WHERE later = 0) AS _last"),
+    )
+    columns = ["symbol", "event_time", "id", "price"]
+    dated = valid_ticks(ticks).select(*columns, F.xxhash64("symbol", utc_date("event_time")).alias("_day"))
+    stretch = F.expr("IF(event_time > _first, least(unix_micros(event_time), unix_micros(_last) + 1), NULL)")
+    in_reach = lookup(dated, per_day, "_day", "inner")
+    return deduplicate(in_reach, ["_day", "symbol", stretch], ["event_time", "id"]).select(*columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tapeloom.market.gold import recent_ticks, snapshot_of_recent_ticks
@@ -66,12 +66,22 @@ class Scaling:
     @classmethod
     def fit(cls, df: DataFrame, columns: Iterable[str] = FEATURES) -> Scaling:
         """Take the mean and the population standard deviation. A constant column has scale 1, and so becomes 0."""
+        return cls.of(df.selectExpr(cls.aggregate(columns)).first()[0])
+
+    @staticmethod
+    def aggregate(columns: Iterable[str] = FEATURES) -> str:
+        """SQL for the statistics as one value, so that they can share a pass with other figures."""
         pairs = [
             f"""IF(min({name}) < max({name}), array(avg({name}), stddev_pop({name})),
                    array(coalesce(min({name}), 0D), 1D)) AS {name}"""
             for name in columns
         ]
-        return cls({name: tuple(pair) for name, pair in df.selectExpr(*pairs).first().asDict().items()})
+        return f"struct({', '.join(pairs)})"
+
+    @classmethod
+    def of(cls, aggregated: Row) -> Scaling:
+        """The scaling in a value of :meth:`aggregate`."""
+        return cls({name: tuple(pair) for name, pair in aggregated.asDict().items()})
 
     @classmethod
     def load(cls, store: Table) -> Scaling:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tapeloom.forecasting import backtest, evaluation, forecasts
@@ -15,7 +15,7 @@ from tapeloom.forecasting.recurrent import RecurrentForecaster
 from tapeloom.forecasting.sequences import price_blocks, price_history
 from tapeloom.functions.times import instant
 from tapeloom.market.watchlist import active_symbols
-from tapeloom.operators.holdout import accuracy_by_split
+from tapeloom.operators.holdout import accuracy_by_split, with_class_weights
 from tapeloom.operators.joins import lookup
 from tapeloom.sources.logs import append_run
 from tapeloom.sources.schemas import PERCENT, local_frame
@@ -69,8 +69,9 @@ def call_directions(lake: Warehouse, learner: str = "logistic") -> DataFrame:
     ticks, watchlist, store = lake.ticks(), lake.watchlist.read(), lake.table(model_table(learner))
     model = DirectionModel.load(store)
     if model is None:
-        featured = materialize(featured_ticks(ticks, watchlist))
-        latest, sample_count = featured.where("label IS NULL"), labelled_samples(featured).count()
+        counted = Observation()
+        featured = materialize(featured_ticks(ticks, watchlist).observe(counted, F.count("label").alias("samples")))
+        latest, sample_count = featured.where("label IS NULL"), counted.get.get("samples", 0)
     else:
         latest = materialize(latest_features(ticks, watchlist))
         sample_count = _count_samples(latest)
@@ -95,7 +96,8 @@ def train_direction_network(lake: Warehouse, epochs: int = EPOCHS) -> DataFrame:
     losses = []
     if total >= MIN_SAMPLES and 0 < rises < total:
         scaling = Scaling.fit(samples)
-        weights, losses = train_network(scaling.apply(split_samples(samples, test_share=0)), epochs)
+        weighted = with_class_weights(split_samples(samples, test_share=0), [total, rises])
+        weights, losses = train_network(scaling.apply(weighted), epochs)
         DirectionModel("network", weights, scaling).save(lake.table(model_table("network")))
     rows = [(epoch, loss, total) for epoch, loss in enumerate(losses, start=1)]
     return local_frame(lake.spark, rows, {"epoch": "int", "loss": "double", "samples": "bigint"})

@@ -10,7 +10,7 @@ from tapeloom.forecasting.forecasts import RECURRENT_MODELS, Forecaster
 from tapeloom.forecasting.lstm import Lstm
 from tapeloom.forecasting.recurrent import RecurrentForecaster
 from tapeloom.market.silver import TICK_KEY
-from tapeloom.operators.holdout import accuracy_by_split
+from tapeloom.operators.holdout import accuracy_by_split, with_class_weights
 from tapeloom.operators.joins import lookup
 from tapeloom.sources.schemas import WIDE_PERCENT
 from tapeloom.sources.scratch import materialize
@@ -35,7 +35,7 @@ def standardize_features(spark: SparkSession, input_dir: str, refit: bool = True
 def weighted_holdout_split(spark: SparkSession, input_dir: str, seed: int = 42, **run) -> DataFrame:
     """Split the samples 80/20 at random, and weight the training classes equally."""
     labels = jobs.direction_samples(Warehouse(spark, input_dir, **run)).select(*TICK_KEY, "label")
-    return split_samples(materialize(labels), seed=seed)
+    return with_class_weights(split_samples(materialize(labels), seed=seed))
 
 
 def direction_holdout(spark: SparkSession, input_dir: str, learner: str = "logistic", **run) -> DataFrame:

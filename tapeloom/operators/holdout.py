@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# How many training rows there are, and how many of them have label 1.
+CLASS_COUNTS = "array(count_if(split = 'train'), count_if(split = 'train' AND label = 1))"
 
-def with_class_weights(samples: DataFrame) -> DataFrame:
-    """Add a ``weight`` that gives the labels 0 and 1 equal totals among the training rows; null on test rows."""
-    total, ones = samples.where("split = 'train'").selectExpr("count(*)", "count_if(label = 1)").first()
+
+def with_class_weights(samples: DataFrame, counts: list[int] | None = None) -> DataFrame:
+    """Add a ``weight`` that gives the labels 0 and 1 equal totals among the training rows; null on test rows.
+
+    ``counts`` is the value of ``CLASS_COUNTS``, if the caller has it already.
+    """
+    total, ones = counts or samples.selectExpr(CLASS_COUNTS).first()[0]
     weight = f"try_divide({total}D, 2 * IF(label = 1, {ones}L, {total - ones}L))"
     return samples.selectExpr("*", f"IF(split = 'train', {weight}, NULL) AS weight")
 
