@@ -78,7 +78,8 @@ def _candidate_segments(texts: DataFrame, window: int, cell_segments: int, stagi
     """Per document, the segments whose anchor recurs, each with the number of cells that its anchor needs."""
     segments = staging.table(map_batches(texts, f"{_PLACE}, anchor long", partial(_find_segments, window=window)))
     recurring = segments.groupBy("anchor").count().where("count > 1")
-    salts = recurring.select("anchor", _cells_for("count", cell_segments).alias("salts"))
+    # Spark splits a skewed join only if both sides are shuffled for it, which a fresh aggregate would not be.
+    salts = staging.table(recurring.select("anchor", _cells_for("count", cell_segments).alias("salts")))
     listed = F.collect_set(F.struct("start", "stop", "salts")).alias("segments")
     return segments.join(salts.hint("shuffle_hash"), "anchor").groupBy("doc_id", "version").agg(listed)
 
