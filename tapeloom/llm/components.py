@@ -20,7 +20,7 @@ def connected_components(links: DataFrame, staging: Staging, known: DataFrame |
     edges = staging.table(_oriented(links))
     roots = known
     while not edges.isEmpty():
-        trees = _flatten(edges.groupBy("node").agg(F.min("root").alias("root")), staging)
+        trees = _flatten(staging.table(edges.groupBy("node").agg(F.min("root").alias("root"))), staging)
         roots = trees if roots is None else staging.table(to_roots(roots, "root", trees).unionByName(trees))
         edges = staging.table(_oriented(to_roots(to_roots(edges, "node", trees), "root", trees)).distinct())
     return edges if roots is None else roots

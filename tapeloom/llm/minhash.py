@@ -99,7 +99,8 @@ def near_duplicate_components(docs: DataFrame, options: MinHashOptions = MinHash
         copies = usable.join(originals, "set_hash").select("doc_id", "first")
 
         banded = originals.selectExpr("first AS doc_id", "explode(buckets) AS bucket")
-        shared = banded.groupBy("bucket").agg(first, F.count("*").alias("size")).where("size > 1")
+        # Spark splits a skewed join only if both sides are shuffled for it, which a fresh aggregate would not be.
+        shared = staging.table(banded.groupBy("bucket").agg(first, F.count("*").alias("size")).where("size > 1"))
         members = staging.table(banded.join(shared.hint("shuffle_hash"), "bucket").where("doc_id != first"))
         sets = staging.table(_candidate_sets(texts, members, options.shingle_words))
         roots = connected_components(copies.union(_links_to_first(members, sets, options.threshold)), staging)
@@ -213,8 +214,9 @@ def _rarest_shingles(documents: DataFrame, threshold: Fraction) -> DataFrame:
             yield np.concatenate(sets).view("i8"), *holders.columns, may_miss[rows]
 
     held = map_batches(documents, "bucket long, doc_id long, component long, may_miss int", explode)
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("count", "bucket"))
-    ranked = held.join(held.groupBy("bucket").count(), "bucket").withColumn("rank", rank)
+    shared = materialize(held.groupBy("bucket").count().where("count > 1"))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_first("count"), "bucket"))
+    ranked = held.join(shared, "bucket", "left").withColumn("rank", rank)
     return ranked.where("rank <= may_miss + 1 AND count > 1").select("bucket", "doc_id", "component")
 
 
