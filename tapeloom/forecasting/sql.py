@@ -1,7 +1,7 @@
 """The model inputs and evaluations stated as plain DuckDB SQL. The tests hold the Spark jobs to these."""
 
 from tapeloom.forecasting.features import FEATURES
-from tapeloom.market.sql import CLEAN_TICKS, ENRICHED_TICKS, IS_ACTIVE, RUN_TIME, days_ago, exact_ratio
+from tapeloom.market.sql import CLEAN_TICKS, ENRICHED_TICKS, IS_ACTIVE, RUN_TIME, day_of, days_ago, exact_ratio
 
 
 def matched(predictions: str) -> str:
@@ -94,3 +94,18 @@ SELECT due.symbol, count(*) AS calls, count(tick_time) AS matched,
 FROM due LEFT JOIN ({matched("FROM due")}) USING (id)
 GROUP BY 1
 """
+
+# All that a backtest returns but for what its models predict.
+REPLAYED_NIGHTS = f"""
+WITH clean AS (SELECT * FROM ({CLEAN_TICKS}) WHERE {IS_ACTIVE}), nights AS (
+    SELECT DISTINCT symbol, ({day_of("event_time")} + TIME '21:30') AT TIME ZONE 'UTC' AS predicted_at
+    FROM clean WHERE isodow({day_of("event_time")}) <= 5
+)
+SELECT symbol, predicted_at, count(*) FILTER (event_time <= predicted_at) AS history_ticks,
+       arg_max(price, event_time) FILTER (event_time <= predicted_at) AS current_price,
+       arg_min(price, event_time) FILTER (event_time > predicted_at) AS actual_price
+FROM nights JOIN clean USING (symbol)
+WHERE event_time < predicted_at + INTERVAL 48 HOUR
+GROUP BY symbol, predicted_at
+HAVING history_ticks >= 70
+"""

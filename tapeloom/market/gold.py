@@ -5,13 +5,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeloom import settings
 from tapeloom.functions.arithmetic import percent_change, rounded_mean, rounded_stddev
 from tapeloom.functions.times import utc_date
-from tapeloom.market.silver import AVERAGE_SIZES, IS_VALID, LOOKBACK, TICK_KEY, clean_ticks, enrich_ticks, stamped
+from tapeloom.market.silver import AVERAGE_SIZES, IS_VALID, LOOKBACK, TICK_KEY, enrich_ticks, stamped
+from tapeloom.operators.spreading import estimated_bytes
 from tapeloom.sources.schemas import LATEST_TICK
 
 SIGNAL = "IF(price > ma5, 'BULLISH', 'BEARISH') AS ma5_signal"
 
+_IDS_PER_TASK = 2**20
 _DAY_TOTALS = (
     "min_by(price, event_time) AS open",
     "max(high) AS high",
@@ -48,11 +51,20 @@ def symbol_snapshot(silver: DataFrame) -> DataFrame:
 def recent_ticks(ticks: DataFrame, count: int = LOOKBACK + 1) -> DataFrame:
     """Each symbol's last clean ticks, by default those behind its snapshot, with ``position`` 1 for the latest.
 
-    Copies share a dense rank, so every task can drop all but its last times before the shuffle.
+    Copies share a dense rank, so every task can drop all but its last times before the shuffle. In a large table, one
+    tick may have too many copies for a task, so they are first shed within ranges of ids.
     """
-    position = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("event_time")))
-    ranked = ticks.where(IS_VALID).select("id", *TICK_KEY, "price", "volume", position.alias("position"))
-    return clean_ticks(ranked.where(f"position <= {count:d}"))
+
+    def last_clean(rows: DataFrame, *within: str) -> DataFrame:
+        position = F.dense_rank().over(Window.partitionBy("symbol", *within).orderBy(F.desc("event_time")))
+        last = rows.withColumn("position", position).where(f"position <= {count:d}")
+        first_copy = [F.expr(f"min_by({name}, id) AS {name}") for name in ("id", "price", "volume")]
+        return last.groupBy(*TICK_KEY, *within, "position").agg(*first_copy).drop(*within)
+
+    valid = ticks.where(IS_VALID).select("id", *TICK_KEY, "price", "volume")
+    if estimated_bytes(valid) > settings.max_broadcast_bytes(ticks.sparkSession):
+        valid = last_clean(valid.withColumn("_id_range", F.expr(f"id DIV {_IDS_PER_TASK}")), "_id_range")
+    return last_clean(valid)
 
 
 def snapshot_of_recent_ticks(recent: DataFrame, *more: Column) -> DataFrame:

@@ -10,3 +10,8 @@ def spread_over_cores(scanned: DataFrame) -> DataFrame:
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the rows' size, which costs no job. It may choose a plan, but bounds nothing."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -185,3 +185,11 @@ WITH a AS (SELECT symbol, headline FROM sentiment_scores WHERE scorer = 'lexicon
 SELECT 'a_minus_b' AS which_diff, * FROM (FROM a EXCEPT FROM b)
 UNION ALL SELECT 'b_minus_a', * FROM (FROM b EXCEPT FROM a)
 """
+
+GATE_FIGURES = f"""
+SELECT max(date) AS last_date, ({day_of(days_ago(0))} - last_date)::INT AS days_since_last_update,
+       coalesce(days_since_last_update <= 7, true) AS recency_passed,
+       (SELECT count(*) FROM daily_stock_summary) AS source_rows, count(*) AS mart_rows,
+       count(*) = (SELECT count(*) FROM daily_stock_summary) AS rowcount_passed
+FROM ({STOCK_PERFORMANCE})
+"""

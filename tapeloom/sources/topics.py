@@ -51,7 +51,7 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, sent_at: datetime, name: str | None = None) -> str:
         folder, draft = Folder(messages.sparkSession, self.path), f"_draft-{uuid.uuid4().hex}"
-        label, sendings = hashlib.sha1((name or draft).encode()).hexdigest(), folder.list(pattern="until-*")
+        label, sendings = hashlib.sha1((name or draft).encode()).hexdigest(), folder.list(pattern="until=*")
         if repeated := [sending for sending in sendings if sending.endswith(label)]:
             return repeated[0]
         messages = materialize(messages)
@@ -64,7 +64,7 @@ class FolderTopic:
             f"pmod(xxhash64(msg_key), {self.partitions:d}) AS partition",
         ).withColumn("received_at", instant(sent_at))
         records.write.partitionBy("partition").parquet(folder.path_of(draft))
-        receipt = f"until-{last + count:019d}-{label}"
+        receipt = f"until={last + count:019d}-{label}"
         folder.reveal(draft, receipt)
         return receipt
 
@@ -77,7 +77,7 @@ class FolderTopic:
     def _last_offset(self, spark: SparkSession, sendings: list[str]) -> int:
         """The last sending's name says it. Only a folder that others have filled needs to be read."""
         if sendings:
-            return int(sendings[-1].split("-")[1])
+            return int(sendings[-1].removeprefix("until=").partition("-")[0])
         is_filled = Folder(spark, self.path).list(pattern="[^_]*")
         return self.read(spark).selectExpr("coalesce(max(msg_offset), 0)").first()[0] if is_filled else 0
 

@@ -4,6 +4,7 @@ from tapeloom.market.sql import (
     ACCEPTED_TICKS,
     DAILY_METRICS,
     ENRICHED_TICKS,
+    IS_ACTIVE,
     cleaned,
     day_of,
     enriched,
@@ -24,3 +25,15 @@ SELECT symbol, {day_of("bar_time")} AS date, arg_min(open, reading) AS open, arg
 FROM ({priced("SELECT *, [fetched_at, bar_time] AS reading FROM quote_bars WHERE bar_size = '1d'")})
 GROUP BY 1, 2
 """
+
+POLLED_TICKS = f"""
+WITH rounded AS (
+    SELECT symbol AS msg_key, symbol, TRY_CAST(close AS DECIMAL(12,4)) AS price,
+           TRY_CAST(open AS DECIMAL(12,4)) AS open, TRY_CAST(high AS DECIMAL(12,4)) AS high,
+           TRY_CAST(low AS DECIMAL(12,4)) AS low, volume, 0::BIGINT AS market_cap, fetched_at AS event_time,
+           bar_time AS last_market_time
+    FROM quote_bars WHERE bar_size = '1m' AND {IS_ACTIVE}
+)
+SELECT * FROM rounded WHERE COLUMNS(*) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol, event_time ORDER BY last_market_time DESC) = 1
+"""

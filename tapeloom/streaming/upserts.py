@@ -97,6 +97,7 @@ def merge_outcomes(ticks: DataFrame, forecasts: Table, outcomes: Table) -> None:
     if not better.isEmpty():
         displaced, rows = outcomes.partitions_of(better.where("_stored IS NOT NULL")), better.drop("_stored")
         outcomes.rewrite(displaced, lambda old: old.join(rows, "id", "left_anti").unionByName(rows))
+        outcomes.compact()
 
 
 def _per_symbol_day(stored: DataFrame, new: DataFrame, aggregates: list[str]) -> DataFrame:

@@ -5,7 +5,19 @@ import math
 from tapeloom.plans.first_load import first_time_load
 from tapeloom.sources.topics import FolderTopic
 from tapeloom.streaming.queries import stream_publish_ticks
-from tests.helpers import NOW, Site, ago, stopping_after_commit, stopping_before_commit, tick, values, watching
+from tapeloom.streaming.sql import POLLED_TICKS
+from tests.helpers import (
+    NOW,
+    Site,
+    ago,
+    assert_same_rows,
+    run_sql,
+    stopping_after_commit,
+    stopping_before_commit,
+    tick,
+    values,
+    watching,
+)
 
 
 def bar(symbol, age, close, fetched_at=NOW, size="1m", **others):
@@ -31,6 +43,11 @@ def test_each_poll_is_sent_once_and_again_only_for_a_later_bar(spark, tmp_path):
     assert values(topic.read(spark), "msg_offset", "msg_key") == [(1, "A"), (2, "B"), (3, "A"), (4, "B")]
 
 
+def test_the_published_polls_match_their_sql(spark, samples):
+    folder = samples / "sf0.01"
+    assert_same_rows(stream_publish_ticks(spark, str(folder)).drop("msg_value"), run_sql(folder, POLLED_TICKS))
+
+
 def test_a_first_load_ignores_other_tables_and_survives_stops(spark, tmp_path):
     presets = [
         {"request_id": id, "requested_at": NOW, "request_type": "preset", "symbol": name}

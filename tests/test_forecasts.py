@@ -202,6 +202,13 @@ def test_each_replayed_night_equals_a_run_on_the_ticks_known_by_then(spark, tmp_
         assert values(replayed.where(f"history_ticks = {known}"), *forecast) == expected
 
 
+def test_the_replayed_nights_match_their_sql(spark, samples):
+    expected = run_sql(samples / "sf0.01", sql.REPLAYED_NIGHTS)
+    replayed = queries.forecast_backtest(spark, str(samples / "sf0.01"))
+    assert_same_rows(replayed.select(expected.column_names), expected)
+    assert replayed.selectExpr("median(price_error) < 1.5 * median(naive_error) + 0.01").first()[0]
+
+
 def test_the_full_size_network_trains_the_same_however_it_is_partitioned(spark, tmp_path, request):
     site = site_with(spark, tmp_path, A=wave(120), B=wave(70))
     trained = site.run(queries.train_recurrent_forecasters)
