@@ -9,6 +9,9 @@ No model is ever held in one place. For each order:
 The counts then return to their documents, where the words' log scores are summed. To keep that affordable, documents
 travel in *chunks* of a few megabytes. A chunk lists each of its n-grams once, with its count, so even the most frequent
 word is one entry per chunk. A row holds a chunk's entries for one partition as compressed columns.
+
+A task merges the rows of only a bounded number of chunks. With more, each group of chunks gets count tables of its own,
+which are partitioned more finely and merged in the same way. So rows stay large and tasks small at any size.
 """
 
 from collections.abc import Iterator
@@ -28,6 +31,8 @@ from tapeloom.llm.words import ALPHANUMERIC, ODD_MULTIPLIER, Words, scramble
 from tapeloom.sources.scratch import materialize
 
 _START = 0
+_NGRAMS = "part long, chunk long, keys binary, counts binary"
+_COUNT_TABLE = "group long, part long, keys binary, counts binary"
 _SCORES = "doc_id long, n_words long, n_unknown long, log10_score double"
 
 
@@ -37,7 +42,7 @@ def backoff_scores(
     order: int = 3,
     discount: float = 0.4,
     chunk_bytes: int = 2**22,
-    partition_words: int = 2**19,
+    fan_in: int = 512,
 ) -> DataFrame:
     """Score each whole text by the n-gram counts of all of ``reference``, or by default of all *other* documents.
 
@@ -45,26 +50,29 @@ def backoff_scores(
     64-bit hashes. A word's score is the count of its n-gram over that of the context. If the n-gram was never seen, it
     is ``discount`` times the score with one word less of context. A word on its own scores its count, at least 1, over
     the number of counted words plus one. Contexts that reach before a text's start are padded with start marks.
-    ``chunk_bytes`` and ``partition_words`` bound a task's memory and do not change the result.
+    ``chunk_bytes`` and ``fan_in``, the chunks merged at once, bound a task's memory and do not change the result.
 
     Returns ``doc_id``, ``n_words``, ``n_unknown`` (words never seen), ``log10_score`` (the sum) and ``perplexity``. A
     null or empty text has a sum of 0 and a null perplexity. Every row is a document of its own, also if it is repeated
     or has no id. Other columns are ignored.
     """
-    if order < 1 or not 0 < discount <= 1:
-        raise ValueError("order must be at least 1 and discount must lie in (0, 1]")
+    if order < 1 or fan_in < 2 or not 0 < discount <= 1:
+        raise ValueError("order must be at least 1, fan_in at least 2, and discount must lie in (0, 1]")
     spark, leave_out = docs.sparkSession, reference is None
     with Staging(spark, "backoff") as staging:
-        scored = staging.table(_chunks(docs, chunk_bytes))
-        counted = scored if leave_out else staging.table(_chunks(reference, chunk_bytes))
-        total = counted.selectExpr("coalesce(sum(n_words), 0)").first()[0]
-        partitions = max(total // partition_words, 2 * settings.parallelism(spark))
-        found = []
+        chunks = _chunks(docs, chunk_bytes).selectExpr("*", "true AS scored", f"{leave_out} AS counted")
+        if reference is not None:
+            chunks = chunks.union(_chunks(reference, chunk_bytes).selectExpr("*", "false", "true"))
+        chunks = staging.table(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+        number, total = chunks.selectExpr("count(*)", "coalesce(sum(n_words) FILTER (WHERE counted), 0)").first()
+        partitions = min(max(number, 2 * settings.parallelism(spark)), fan_in)
+        found, scored = [], chunks.where("scored")
         for size in range(order, 0, -1):
-            ngrams = _explode(scored, size, partitions)
-            table = _count_table(ngrams if leave_out else _explode(counted, size, partitions), leave_out)
-            found.append(staging.table(_join(table, ngrams, leave_out).withColumn("size", F.lit(size))))
+            outside = _counts_outside(_explode(chunks, size, partitions), number, partitions, fan_in, staging)
+            found.append(outside.withColumn("size", F.lit(size)))
         counts = reduce(DataFrame.union, found)
+        if not leave_out:
+            counts = counts.join(scored.select("chunk"), "chunk", "left_semi")
         add_up = partial(_add_up, order=order, discount=discount, total=total, leave_out=leave_out)
         scores = materialize(scored.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(add_up, _SCORES))
     return scores.withColumn("perplexity", F.expr("pow(10, try_divide(-log10_score, n_words))"))
@@ -84,8 +92,7 @@ def _chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
             yield [batch["doc_id"].to_pylist()], [words.counts], [len(words)], [_pack(vocabulary[by_count])], [text]
 
     schema = "doc_ids array<long>, lengths array<long>, n_words long, vocabulary binary, text binary"
-    chunks = map_batches(docs.select("doc_id", "text"), schema, split)
-    return chunks.withColumn("chunk", F.monotonically_increasing_id())
+    return map_batches(docs.select("doc_id", "text"), schema, split)
 
 
 def _ngram_keys(chunk: dict) -> Iterator[np.ndarray]:
@@ -99,63 +106,84 @@ def _ngram_keys(chunk: dict) -> Iterator[np.ndarray]:
 
 
 def _explode(chunks: DataFrame, size: int, partitions: int) -> DataFrame:
-    """Each chunk's distinct n-grams with their counts, sorted, and partitioned by the high bits of their hashes."""
+    """Each chunk's distinct n-grams by partition, with their counts, which are 0 in a chunk that is only scored."""
 
     def explode(batches: Batches) -> Iterator[Columns]:
         for chunk in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
             keys = np.sort(next(islice(_ngram_keys(chunk), size - 1, None)))
             runs = run_bounds(keys)
-            keys, counts = keys[runs[:-1]], np.diff(runs)
-            parts = ((keys >> 32) * np.uint64(partitions) >> 32).astype(np.int64)
-            bounds = run_bounds(parts)
-            entries = [_pack_entries(keys[low:high], counts[low:high]) for low, high in pairwise(bounds)]
-            yield parts[bounds[:-1]], [chunk["chunk"]] * len(entries), *zip(*entries)
+            yield _by_partition(chunk["chunk"], keys[runs[:-1]], np.diff(runs) * chunk["counted"], partitions)
+
+    return map_batches(chunks.drop("doc_ids"), _NGRAMS, explode)
+
+
+def _by_partition(chunk: int, sorted_keys: np.ndarray, counts: np.ndarray, partitions: int) -> Columns:
+    """Cut entries by the high bits of their hashes, so that a multiple of the partitions subdivides them."""
+    parts = ((sorted_keys >> 32) * np.uint64(partitions) >> 32).astype(np.int64)
+    bounds = run_bounds(parts)
+    entries = [_pack_entries(sorted_keys[low:high], counts[low:high]) for low, high in pairwise(bounds)]
+    return parts[bounds[:-1]], [chunk] * len(entries), *zip(*entries)
 
-    needed = chunks.select("chunk", "lengths", "vocabulary", "text")
-    return map_batches(needed, "part long, chunk long, keys binary, counts binary", explode).repartition("part")
 
+def _counts_outside(ngrams: DataFrame, chunks: int, partitions: int, fan_in: int, staging: Staging) -> DataFrame:
+    """For each row of n-grams, how often each of them occurs in all other chunks."""
+    groups = max(-(-chunks // fan_in), 1)
+    dealt = ngrams.withColumn("group", F.expr(f"pmod(xxhash64(chunk), {groups})")).repartition("group", "part")
+    table = dealt.groupBy("group", "part").applyInArrow(lambda rows: _count(rows, groups == 1), _COUNT_TABLE)
+    if groups > 1:
+        table = _with_other_groups(staging.table(table), groups, partitions, fan_in, staging)
+    paired = table.groupBy("group", "part").cogroup(dealt.groupBy("group", "part"))
+    return staging.table(paired.applyInArrow(_join, "chunk long, part long, counts binary"))
 
-def _count_table(ngrams: DataFrame, leave_out: bool) -> DataFrame:
-    """A row per partition with its n-grams' totals. A chunk that is counted itself needs none of those it has alone."""
 
-    def count(rows: pa.Table) -> pa.Table:
-        keys, counts = map(np.concatenate, zip(*_entries(rows)))
-        order = np.argsort(keys)
-        runs = run_bounds(keys[order])
-        totals, wanted = np.add.reduceat(counts[order], runs[:-1]), np.diff(runs) > leave_out
-        keys, totals = _pack_entries(keys[order[runs[:-1][wanted]]], totals[wanted])
-        return pa.table({"part": rows["part"][:1], "keys": [keys], "counts": [totals]})
+def _with_other_groups(table: DataFrame, groups: int, partitions: int, fan_in: int, staging: Staging) -> DataFrame:
+    """Complete each group's count table by those of the others, treating every group as one chunk."""
+    finer = min(groups, fan_in)
 
-    return ngrams.groupBy("part").applyInArrow(count, "part long, keys binary, counts binary")
+    def subdivide(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for group, entries in zip(batch["group"].to_pylist(), _entries(batch)):
+                yield _by_partition(group, *entries, partitions * finer)
 
+    def add(own: pa.Table, others: pa.Table) -> pa.Table:
+        return own.drop_columns("counts").append_column("counts", [[_pack(_in_order(own) + _in_order(others))]])
 
-def _join(table: DataFrame, ngrams: DataFrame, leave_out: bool) -> DataFrame:
-    """Left join n-grams to the count table, giving for each how often it occurs outside its chunk."""
+    outside = _counts_outside(map_batches(table, _NGRAMS, subdivide), groups, partitions * finer, fan_in, staging)
+    coarse = outside.selectExpr("*", f"part DIV {finer} AS coarse_part").groupBy("chunk", "coarse_part")
+    return table.groupBy("group", "part").cogroup(coarse).applyInArrow(add, _COUNT_TABLE)
 
-    def join(totals: pa.Table, asking: pa.Table) -> pa.Table:
-        known, counts = next(_entries(totals), (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
-        padded, counts = np.append(known, np.uint64(0)), np.append(counts, 0)
-        answers = []
-        for keys, own in _entries(asking):
-            places = np.searchsorted(known, keys)
-            found = counts[places] * (padded[places] == keys)
-            answers.append(_pack(np.maximum(found - own, 0) if leave_out else found))
-        return asking.select(["chunk", "part"]).append_column("counts", pa.array(answers, pa.binary()))
 
-    by_partition = table.groupBy("part").cogroup(ngrams.groupBy("part"))
-    return by_partition.applyInArrow(join, "chunk long, part long, counts binary")
+def _count(rows: pa.Table, shared_only: bool) -> pa.Table:
+    """One partition of a count table. The table of all chunks need not list what a single chunk has alone."""
+    keys, counts = map(np.concatenate, zip(*_entries(rows)))
+    order = np.argsort(keys)
+    runs = run_bounds(keys[order])
+    totals, wanted = np.add.reduceat(counts[order], runs[:-1]), np.diff(runs) > shared_only
+    keys, totals = _pack_entries(keys[order[runs[:-1][wanted]]], totals[wanted])
+    return pa.table({"group": rows["group"][:1], "part": rows["part"][:1], "keys": [keys], "counts": [totals]})
+
+
+def _join(table: pa.Table, ngrams: pa.Table) -> pa.Table:
+    """Left join one partition's n-grams to its count table, and take each row's own counts off."""
+    ((known, totals),) = _entries(table)
+    padded, totals = np.append(known, np.uint64(0)), np.append(totals, 0)
+    answers = []
+    for keys, own in _entries(ngrams):
+        places = np.searchsorted(known, keys)
+        answers.append(_pack(np.maximum(totals[places] * (padded[places] == keys) - own, 0)))
+    return ngrams.select(["chunk", "part"]).append_column("counts", pa.array(answers, pa.binary()))
 
 
 def _add_up(
     chunks: pa.Table, answers: pa.Table, *, order: int, discount: float, total: int, leave_out: bool
 ) -> pa.Table:
     """Score every word of one chunk from the counts of its n-grams, and sum the logarithms per document."""
-    (chunk,), answers = chunks.to_pylist(), answers.sort_by("part").to_pylist()
+    (chunk,) = chunks.to_pylist()
     lengths = np.array(chunk["lengths"])
     owners, starts = np.repeat(np.arange(len(lengths)), lengths + 1), offsets_of(lengths + 1)[:-1]
 
     def counts_of(size: int, keys: np.ndarray) -> np.ndarray:
-        elsewhere = np.concatenate([_unpack(row["counts"], np.int64) for row in answers if row["size"] == size])
+        elsewhere = _in_order(answers.filter(answers["size"].to_numpy() == size))
         _, numbers, in_chunk = np.unique(keys, return_inverse=True, return_counts=True)
         if not leave_out:
             return elsewhere[numbers]
@@ -172,6 +200,11 @@ def _add_up(
     return pa.table([pa.array(chunk["doc_ids"], pa.int64()), *sums], ["doc_id", "n_words", "n_unknown", "log10_score"])
 
 
+def _in_order(rows: pa.Table) -> np.ndarray:
+    """The counts of one chunk's rows, in the order of their n-grams' hashes."""
+    return np.concatenate([_unpack(counts, np.int64) for counts in rows.sort_by("part")["counts"].to_pylist()])
+
+
 def _pack_entries(sorted_keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
     return _pack(np.diff(sorted_keys, prepend=np.uint64(0))), _pack(counts)
 

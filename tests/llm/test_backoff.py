@@ -17,9 +17,9 @@ def chatter(seed: int, words: int) -> str:
 TEXTS = [*(chatter(seed, 3 * seed) for seed in range(25)), chatter(9, 27), "the " * 5000, *ODD_TEXTS]
 
 
-@pytest.mark.parametrize(("order", "chunk_bytes"), [(3, 1000), (1, 2**22)])
-def test_each_document_is_scored_by_all_others(spark, order, chunk_bytes):
-    rows = by_id(backoff_scores(documents(spark, TEXTS), order=order, chunk_bytes=chunk_bytes, partition_words=300))
+@pytest.mark.parametrize(("order", "chunk_bytes", "fan_in"), [(3, 1000, 512), (1, 2**22, 512), (2, 300, 3)])
+def test_each_document_is_scored_by_all_others(spark, order, chunk_bytes, fan_in):
+    rows = by_id(backoff_scores(documents(spark, TEXTS), order=order, chunk_bytes=chunk_bytes, fan_in=fan_in))
     for doc_id, text in enumerate(TEXTS):
         row, words, others = rows[doc_id], alphanumeric_words(text), TEXTS[:doc_id] + TEXTS[doc_id + 1 :]
         known = {word for other in others for word in alphanumeric_words(other)}
