@@ -8,15 +8,20 @@ reach the k-th best score are dropped, and only the survivors are read on.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 _DIMENSIONS_PER_BLOCK = 16
-# Below this squared norm, all scores fit in a long; below the second, doubles hold them exactly.
-_MAX_SQUARED_NORM, _EXACT_IN_DOUBLES = 2.0**62, 2.0**52
+# The squared norms below which doubles, and then longs, hold all scores exactly. Python's integers take the rest.
+_EXACT_IN_DOUBLES, _EXACT_IN_LONGS = 2.0**52, 2.0**61
+_SCORE_BITS = 160
+_FOUND = "query_id long, vec_id long, score long, sortable_score binary"
 
 
 def quantize(vector: Column, scale: float = 256) -> Column:
@@ -24,7 +29,7 @@ def quantize(vector: Column, scale: float = 256) -> Column:
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
 
     return F.transform(vector, component)
 
@@ -37,18 +42,21 @@ def top_inner_products(
     Both tables have a ``vec_id`` and an integer ``vector``. A candidate with the query's own id is skipped, and ties go
     to the smaller id. Nothing is broadcast; a task holds about ``query_block`` and ``candidate_block`` vectors.
 
-    Rows take no part if their id or vector is null, if the vector holds a null, or if its norm reaches 2 ** 31, where a
-    score could overflow. Shorter and empty vectors are padded with zeros. Repeated candidates each take a rank; of
-    queries that share an id, the one with the least vector is asked. Other columns are ignored.
+    Rows take no part if their id or vector is null, or if the vector holds a null. Ranks are exact for vectors of any
+    size; a score that does not fit in a long is reported as null. Shorter and empty vectors are padded with zeros.
+    Repeated candidates each take a rank; of queries that share an id, the one with the least vector is asked. Other
+    columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     query_blocks, candidate_blocks = queries.count() // query_block + 1, candidates.count() // candidate_block + 1
     asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     left = _deal(asked, ("query_block", query_blocks), ("candidate_block", candidate_blocks))
-    right = _deal(_usable(candidates), ("candidate_block", candidate_blocks), ("query_block", query_blocks))
-    best = left.cogroup(right).applyInArrow(partial(_search_tile, k=k), "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    offered = _up_to_k_copies(_usable(candidates), k)
+    right = _deal(offered, ("candidate_block", candidate_blocks), ("query_block", query_blocks))
+    search = partial(_search_tile, k=k, layout=to_arrow_schema(T.StructType.fromDDL(_FOUND)))
+    best = left.cogroup(right).applyInArrow(search, _FOUND)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("sortable_score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -65,7 +73,7 @@ class VerticalBlock:
         """The ids and scores of the best ``k`` candidates."""
         *_, (alive, scores) = self.narrow(query_id, query, k)
         best = np.lexsort((self.ids[alive], -scores))[:k]
-        return self.ids[alive[best]], scores[best].astype(np.int64)
+        return self.ids[alive[best]], scores[best]
 
     def narrow(self, query_id: int, query: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The places and partial scores of the candidates that survive each block of dimensions."""
@@ -82,38 +90,57 @@ class VerticalBlock:
             if len(alive) > k:
                 leaders = alive[np.argpartition(scores, -k)[-k:]]
                 assured = (query @ self.columns[:, :, leaders].reshape(-1, k)).min()
-                at_most = np.ceil(np.sqrt(mass_left * (query_mass_left * (1 + 1e-12)))).astype(scores.dtype)
-                kept = np.flatnonzero(scores + at_most >= assured)
+                at_most = np.ceil(np.sqrt(np.asarray(mass_left, np.float64) * (query_mass_left * (1 + 1e-12))))
+                kept = np.flatnonzero(at_most >= assured - scores)
                 alive, scores, mass_left = alive[kept], scores[kept], mass_left[kept]
             yield alive, scores
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<long>) AS vector")
-    squared_norm = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
-    return typed.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
+    return typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+
+
+def _up_to_k_copies(candidates: DataFrame, k: int) -> DataFrame:
+    """Rows that are equal in id and vector land in one block, and no more than ``k`` of them can take a rank."""
+    counted = candidates.groupBy("vec_id", "vector").count()
+    return counted.selectExpr(f"explode(array_repeat(vec_id, int(least(count, {k})))) AS vec_id", "vector")
 
 
 def _deal(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]):
     """Put each row in one of its own side's blocks, and send it to all blocks of the other side."""
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(own[1])).cast("int")
+    block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(own[1])).cast("int")
     dealt = rows.withColumn(own[0], block).withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
     return dealt.groupBy("query_block", "candidate_block")
 
 
-def _search_tile(queries: pa.Table, candidates: pa.Table, *, k: int) -> pa.Table:
-    found = [np.zeros((3, 0), np.int64)]
-    if len(queries) and len(candidates):
-        asked, offered = _matrices(queries, candidates)
-        block = VerticalBlock(candidates["vec_id"].to_numpy(), offered)
-        for query_id, query in zip(queries["vec_id"].to_numpy(), asked):
-            ids, scores = block.top(query_id, query, k)
-            found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+def _search_tile(queries: pa.Table, candidates: pa.Table, *, k: int, layout: pa.Schema) -> pa.Table:
+    found = list(_best_in_tile(queries, candidates, k)) if len(queries) and len(candidates) else []
+    query_ids, ids, scores = zip(*found) if found else ((), (), ())
+    reported = [score if -(2**63) <= score < 2**63 else None for score in scores]
+    sortable = [(score + 2 ** (_SCORE_BITS - 1)).to_bytes(_SCORE_BITS // 8, "big") for score in scores]
+    return pa.table([query_ids, ids, reported, sortable], schema=layout)
+
+
+def _best_in_tile(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[tuple[int, int, int]]:
+    """The query, candidate and score of the best matches. Outsized vectors are searched apart, to slow no others."""
+    sides = map(_by_precision, (queries, candidates), _matrices(queries, candidates))
+    for (query_level, query_ids, asked), (level, ids, offered) in product(*sides):
+        kind = (np.float64, np.int64, object)[max(query_level, level)]
+        block = VerticalBlock(ids, offered.astype(kind))
+        for query_id, query in zip(query_ids.tolist(), asked.astype(kind)):
+            yield from ((query_id, int(vec_id), int(score)) for vec_id, score in zip(*block.top(query_id, query, k)))
+
+
+def _by_precision(rows: pa.Table, matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The ids and vectors that need doubles (level 0), longs (1) or integers of any size (2)."""
+    levels = np.digitize(np.square(matrix, dtype=np.float64).sum(axis=1), [_EXACT_IN_DOUBLES, _EXACT_IN_LONGS])
+    for level in np.unique(levels):
+        yield level, rows["vec_id"].to_numpy()[levels == level], matrix[levels == level]
 
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """The vectors as rows, padded to whole blocks of dimensions, and as doubles where that loses nothing."""
+    """The vectors as rows, padded to whole blocks of dimensions."""
     vectors = [table["vector"].combine_chunks() for table in tables]
     sizes = [column.value_lengths().to_numpy() for column in vectors]
     longest = max(1, *(own.max() for own in sizes))
@@ -121,5 +148,4 @@ def _matrices(*tables: pa.Table) -> list[np.ndarray]:
     matrices = [np.zeros((len(own), len(dimensions)), np.int64) for own in sizes]
     for matrix, column, own in zip(matrices, vectors, sizes):
         matrix[dimensions < own[:, None]] = column.flatten().to_numpy()
-    is_small = all(np.square(matrix).sum(axis=1).max() < _EXACT_IN_DOUBLES for matrix in matrices)
-    return [matrix.astype(np.float64) for matrix in matrices] if is_small else matrices
+    return matrices

@@ -31,6 +31,24 @@ def test_blocks_ties_and_uneven_lengths(spark, largest):
     assert sorted(map(tuple, result.collect())) == list(score_all(asked, rows, 5))
 
 
+def test_outsized_vectors_are_ranked_exactly(spark):
+    chance = np.random.default_rng(0)
+    vectors = [chance.integers(-(2**bits), 2**bits, 40).tolist() for bits in (8, 26, 35, 62) for _ in range(10)]
+    rows = list(enumerate([*vectors, [2**62] * 39 + [1], [2**62] * 39 + [2]]))
+    table = spark.createDataFrame(rows, VECTORS)
+    expected = [(*row[:3], row[3] if -(2**63) <= row[3] < 2**63 else None) for row in score_all(rows, rows, 12)]
+    assert {row[3] is None for row in expected} == {True, False}
+    assert sorted(map(tuple, top_inner_products(table, table, 12, 16, 30).collect())) == expected
+    assert sorted(map(tuple, top_inner_products(table, table, 2).collect())) == [row for row in expected if row[1] <= 2]
+
+
+def test_one_id_and_one_row_may_fill_most_of_the_table(spark):
+    rows = [*((7, [n, 1]) for n in range(100)), *[(8, [99, 1])] * 100, (9, [0, 5])]
+    asked = [(1, [1, 0]), (7, [0, 1]), (8, [-1, 0])]
+    result = top_inner_products(spark.createDataFrame(asked, VECTORS), spark.createDataFrame(rows, VECTORS), 5, 8, 20)
+    assert sorted(map(tuple, result.collect())) == list(score_all(asked, rows, 5))
+
+
 def test_most_candidates_are_dropped_before_the_last_dimensions():
     vectors = np.random.default_rng(0).integers(-50, 50, (5000, 64)).astype(np.float64)
     survivors = [len(alive) for alive, _ in VerticalBlock(np.arange(5000), vectors).narrow(0, vectors[0], 5)]
@@ -38,7 +56,7 @@ def test_most_candidates_are_dropped_before_the_last_dimensions():
 
 
 def test_odd_rows(spark):
-    broken = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e30, 1.0], [1e8, 1.0]]
+    broken = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e30, 1.0]]
     rows = [(0, [0.5, -0.001]), (0, [0.5, -0.001]), (1, [1.0, 1.0]), (None, [1.0, 1.0]), *enumerate(broken, 2)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumn("score", F.lit("mine"))
     vectors = table.withColumn("vector", quantize(F.col("embedding")))
