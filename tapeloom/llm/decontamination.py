@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tapeloom.llm.batches import Columns, annotate, run_bounds
 from tapeloom.llm.documents import with_neutral_names
+from tapeloom.llm.staging import Staging
 from tapeloom.llm.suffix_automaton import WindowAutomaton
 from tapeloom.llm.words import ALPHANUMERIC, Spans, Words
+from tapeloom.operators.joins import lookup
 from tapeloom.sources.scratch import materialize
 
 _FINDINGS = f"hit_spans {Spans.SCHEMA}, item_ids array<string>"
@@ -43,7 +45,8 @@ def remove_test_passages(
     ``item_ids`` (sorted as strings), ``n_words``, ``n_hit`` and ``contaminated``.
 
     The items are measured, and broadcast in shards of about ``shard_bytes``. The documents stream through each shard's
-    automaton in turn and are never shuffled.
+    automaton in turn. With one shard they are never shuffled; with more, only the hits are stored between the passes,
+    and joined back once for the last.
 
     Null and empty texts have no words, in either table, and come back unchanged. Texts of any length are read whole.
     Every document row is judged on its own, with or without an id. A repeated item id is listed once, and an item
@@ -52,15 +55,9 @@ def remove_test_passages(
     items = items.where("text IS NOT NULL").selectExpr("string(item_id) AS item_id", "text").distinct()
     size = items.selectExpr("coalesce(sum(octet_length(concat_ws(' ', item_id, text))), 0)").first()[0]
     shards = size // shard_bytes + 1
-    nothing = {"hit_spans": F.array().cast(Spans.SCHEMA), "item_ids": F.array().cast("array<string>")}
-    rows = docs.withColumns(nothing)
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()
-        shared = docs.sparkSession.sparkContext.broadcast([tuple(item) for item in own])
-        if shard < shards - 1:
-            rows = materialize(annotate(rows, "text", _FINDINGS, partial(_start, _Scanner.findings, shared, limits)))
-            shared.destroy()
-    return annotate(rows, "text", f"{_FINDINGS}, {_VERDICT}", partial(_start, _Scanner.verdict, shared, limits))
+    *earlier, last = (items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}") for shard in range(shards))
+    rows = _with_findings(docs.drop("hit_spans", "item_ids"), earlier, limits)
+    return annotate(rows, "text", f"{_FINDINGS}, {_VERDICT}", partial(_start, _Scanner.verdict, _share(last), limits))
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, limits: ContaminationLimits = ContaminationLimits()) -> DataFrame:
@@ -73,6 +70,27 @@ def decontaminate(docs: DataFrame, items: DataFrame, limits: ContaminationLimits
     return clean.select(*neutral.columns).toDF(*docs.columns)
 
 
+def _with_findings(docs: DataFrame, shards: list[DataFrame], limits: ContaminationLimits) -> DataFrame:
+    """Add the ``hit_spans`` and ``item_ids`` that these shards of items find, or nulls where they find nothing."""
+    nothing = {"hit_spans": F.lit(None).cast(Spans.SCHEMA), "item_ids": F.lit(None).cast("array<string>")}
+    if not shards:
+        return docs.withColumns(nothing)
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    texts, hits = docs.select(digest, "text").withColumns(nothing), []
+    with Staging(docs.sparkSession, "benchmark-hits") as staging:
+        for shared in map(_share, shards):
+            scanned = annotate(texts, "text", _FINDINGS, partial(_start, _Scanner.findings, shared, limits), ["text"])
+            hits.append(staging.table(scanned.where("size(hit_spans) > 0").distinct()))
+            shared.destroy()
+        together = [F.flatten(F.collect_list(name)).alias(name) for name in nothing]
+        findings = materialize(reduce(DataFrame.union, hits).groupBy("digest").agg(*together))
+    return lookup(docs.select(digest, F.struct("*").alias("row")), findings, "digest").select("row.*", *nothing)
+
+
+def _share(shard: DataFrame) -> Broadcast:
+    return shard.sparkSession.sparkContext.broadcast([tuple(item) for item in shard.collect()])
+
+
 class _Scanner:
     """One shard's automaton, applied to batches that carry the findings of earlier shards."""
 
@@ -106,7 +124,7 @@ class _Scanner:
                 firsts.append(low + start)
                 stops.append(low + stop)
                 windows.add((owner, window))
-        item_ids = [set(earlier) for earlier in batch["item_ids"].to_pylist()]
+        item_ids = [set(earlier or ()) for earlier in batch["item_ids"].to_pylist()]
         for owner, window in windows:
             item_ids[owner] |= self._automaton.items_of[window]
         spans = words.merge_spans(np.array(firsts, np.int64), np.array(stops, np.int64))

@@ -78,6 +78,16 @@ def test_cleaning_with_repeated_rows_missing_ids_and_clashing_columns(spark):
     ]
 
 
+def test_shards_of_items_change_no_result(spark, either_size):
+    items = spark.createDataFrame([(seed, prose(seed, 14)) for seed in range(6)], ITEMS)
+    quoting = " and ".join(prose(seed, 14) for seed in range(6))
+    rows = [*[(1, quoting)] * 40, (1, prose(2, 14)), (None, prose(3, 13)), (None, prose(9, 50)), (2, None)]
+    docs = documents(spark, rows).withColumns({name: F.lit("mine") for name in ("digest", "row", "item_ids")})
+    whole, sharded = (remove_test_passages(docs, items, shard_bytes=size).collect() for size in (2**21, 300))
+    assert sorted(map(repr, sharded)) == sorted(map(repr, whole))
+    assert sorted(len(row.item_ids) for row in sharded) == [0, 0, 1, 1, *[6] * 40]
+
+
 def test_empty_tables(spark):
     no_items = spark.createDataFrame([], ITEMS)
     assert decontaminate(documents(spark, []), no_items).collect() == []
