@@ -63,11 +63,11 @@ def learn_language_filters(
 ) -> LanguageFilters:
     """Learn one filter per value of ``lang`` from the whole ``text`` of about ``sample_documents`` rows of each.
 
-    The sample is drawn by a hash of ``doc_id``. A language contains an n-gram that makes up at least ``min_rate`` of
-    its n-grams, which bounds a filter's load, and at least ``min_relative_rate`` times its rate in the language that
-    uses it most, which keeps quotations and wrong labels out. The model takes ``2 ** slot_bits`` bits per language, for
-    at most ``MAX_LANGUAGES``. Rows without a label or without letters teach nothing; repeated rows count as often as
-    they occur.
+    The sample is drawn by a hash of ``doc_id`` and ``text``, so missing or shared ids neither swell nor empty it. A
+    language contains an n-gram that makes up at least ``min_rate`` of its n-grams, which bounds a filter's load, and at
+    least ``min_relative_rate`` times its rate in the language that uses it most, which keeps quotations and wrong
+    labels out. The model takes ``2 ** slot_bits`` bits per language, for at most ``MAX_LANGUAGES``. Rows without a
+    label or without letters teach nothing; repeated rows count as often as they occur.
     """
     rows = labelled.where("lang IS NOT NULL")
     sizes = dict(rows.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
@@ -76,7 +76,7 @@ def learn_language_filters(
     filters = {}
     if sizes:
         size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
-        sample = rows.where(F.pmod(F.xxhash64("doc_id"), size) < sample_documents).select("lang", "text")
+        sample = rows.where(F.pmod(F.xxhash64("doc_id", "text"), size) < sample_documents).select("lang", "text")
         members = _typical_ngrams(sample, min_rate, min_relative_rate)
 
         def fill(own: pa.Table) -> pa.Table:

@@ -48,6 +48,7 @@ def train_licence_model(
     The wording may have up to ``MAX_WORDING_CHARS`` characters and alone decides the vocabulary. Each text is also
     learned with words left out. The paragraphs of about ``sample_documents`` rows of ``background``, but for those that
     may be notices, are further examples of ``unknown``. One fifth of the examples is held out for calibration.
+    The sample is drawn by a hash of id and text and holds each text once, so no shared or missing id can swell it.
     """
     wording = labelled_wording() if wording is None else wording
     families = (UNKNOWN, *sorted({family for family, _ in wording} - {UNKNOWN}))
@@ -173,8 +174,8 @@ def _examples(texts: DataFrame, background: DataFrame, sample_documents: int) ->
     kept = f"(word, place) -> variant = 0 OR pmod(xxhash64(text, variant, place), {_DROP_ONE_WORD_IN}) > 0"
     variants = texts.selectExpr("*", f"explode(sequence(0, {_VARIANTS - 1})) AS variant")
     noisy = variants.selectExpr("label", "variant", f"filter(words, {kept}) AS words")
-    sampled = F.pmod(F.xxhash64("doc_id"), F.lit(max(background.count(), 1))) < sample_documents
-    prose = _paragraphs(background.where(sampled).select("text"))
+    sampled = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(background.count(), 1))) < sample_documents
+    prose = _paragraphs(background.where(sampled).select("text").distinct())
     prose = prose.where(~F.array_join("words", " ").rlike(_MAY_BE_NOTICE))
     plain = prose.selectExpr("0 AS label", f"pmod(hash(words), {_VARIANTS}) AS variant", "words")
     # A paragraph without any known n-gram is never scored, so the model must agree that it is unknown.

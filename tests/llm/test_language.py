@@ -58,6 +58,14 @@ def test_many_languages_ties_and_false_positives(spark):
     assert scores[:11].min() > 0.9 and scores[11] < 0.3
 
 
+@pytest.mark.parametrize("doc_id", [None, 1])
+def test_the_sample_keeps_its_size_when_all_rows_share_an_id(spark, doc_id):
+    texts = [in_own_script(script, 0, 60) for script in range(600)]
+    labelled = spark.createDataFrame([(doc_id, text, "aa") for text in texts], LABELLED)
+    _, scores = learn_language_filters(labelled, sample_documents=50).predict(pa.array(texts))
+    assert 25 < (scores > 0.9).sum() < 100
+
+
 def test_an_empty_table_teaches_nothing(spark):
     nothing = learn_language_filters(spark.createDataFrame([], LABELLED))
     assert identify_languages(documents(spark, []), nothing).collect() == []
