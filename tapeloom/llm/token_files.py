@@ -75,7 +75,7 @@ def write_token_files(
         raise FileExistsError(f"{folder.path} holds token files already")
     texts, order = docs.selectExpr("bigint(doc_id) AS doc_id", "text"), ["doc_id", F.hash("text")]
     shards = shards or max(texts.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions(*order)
+    ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     write = partial(_write_shard, folder.path, shared_encoder(spark, vocabulary, end_id), block_bytes)
     map_batches(ordered, _INDEX, write).write.parquet(folder.path_of("index"))
 

@@ -170,6 +170,15 @@ def test_token_files_round_trip_in_order(spark, ids_of, tmp_path):
         write_token_files(documents(spark, rows), path)
 
 
+def test_rows_that_share_an_id_are_spread_over_the_shards(spark, ids_of, tmp_path):
+    texts = [prose(seed, 5) for seed in range(90)]
+    write_token_files(documents(spark, [(1, text) for text in texts]), str(tmp_path), shards=3)
+    stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert len(list(tmp_path.glob("shards/*.tlrc"))) == 3
+    assert sorted(bytes(row.ids) for row in stored) == sorted(as_bytes(ids_of(text, 1)) for text in texts)
+    assert [row.start for row in stored] == list(accumulate((row.n_tokens for row in stored[:-1]), initial=0))
+
+
 def test_empty_tables(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path))
     assert read_token_files(spark, str(tmp_path)).collect() == []
