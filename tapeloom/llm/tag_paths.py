@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -46,8 +46,13 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
-# Names that begin so, such as "has-sidebar", describe an element instead of saying what it is.
-_DESCRIPTIVE_WORDS = frozenset("has no with without is tag category".split())
+# Names that begin or end so, such as "has-sidebar" or "comments-open", describe an element instead of naming it.
+_DESCRIPTIVE_STARTS = frozenset("has no with without is tag category".split())
+_STATE_ENDS = frozenset("open closed enabled disabled".split())
+# Marks that are also found on an element around the whole article, as in "sidebar-right" or a page-wide form.
+_LAYOUT_MARKS = frozenset("<form> footer header menu nav navbar navigation sidebar widget".split())
+_HEADLINE_AND_BODY = frozenset({"h1", "p"})
+_HIDDEN = "hidden"
 
 
 @dataclass(eq=False)
@@ -58,8 +63,14 @@ class TagPath:
     parent: TagPath | None = None
     in_article: bool = False
     furniture: bool = False
+    marks: frozenset[str] = frozenset()
     children: dict[tuple, TagPath] = field(default_factory=dict)
 
+    def mark(self, marks: frozenset[str]) -> None:
+        """Record what says that this element is furniture. All inside furniture is furniture too, but for ``main``."""
+        self.marks = marks
+        self.furniture = _HIDDEN in marks or (self.tag != "main" and (self.parent.furniture or bool(marks)))
+
 
 @dataclass
 class Block:
@@ -89,6 +100,22 @@ class Page:
         for block in self.blocks:
             block.text = " ".join("".join(block.parts).split())
         self.blocks = [block for block in self.blocks if block.text]
+        if not any(block.path.in_article and not block.path.furniture for block in self.blocks):
+            self._unmark_frames()
+
+    def _unmark_frames(self) -> None:
+        """An element with a headline, paragraphs and most of the text frames the article, whatever its layout marks."""
+        chars, tags = Counter(), defaultdict(frozenset)
+        for block in self.blocks:
+            chars[block.path] += len(block.text)
+            tags[block.path] = _HEADLINE_AND_BODY & {block.path.tag}
+        root, *paths = self.paths
+        for path in reversed(paths):
+            chars[path.parent] += chars[path]
+            tags[path.parent] |= tags[path]
+        for path in paths:
+            is_frame = tags[path] == _HEADLINE_AND_BODY and 2 * chars[path] > chars[root]
+            path.mark(path.marks - _LAYOUT_MARKS if is_frame else path.marks)
 
     def _add_text(self, text: str) -> None:
         block = self._open_blocks[-1]
@@ -129,10 +156,12 @@ class Page:
     def _enter(self, tag: str, words: frozenset[str], hidden: bool) -> None:
         parent, label = self._path, (tag, words, hidden)
         if label not in parent.children:
-            cues = (words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS) - ({"header"} if parent.in_article else set())
-            furniture = hidden or (tag != "main" and (parent.furniture or bool(cues)))
-            parent.children[label] = TagPath(tag, parent, parent.in_article or tag in ("article", "main"), furniture)
-            self.paths.append(parent.children[label])
+            marks = words & _FURNITURE_WORDS | {f"<{name}>" for name in _FURNITURE_TAGS & {tag}}
+            if parent.in_article:
+                marks -= {"header", "<header>"}
+            path = parent.children[label] = TagPath(tag, parent, parent.in_article or tag in ("article", "main"))
+            path.mark(marks | {_HIDDEN} if hidden else marks)
+            self.paths.append(path)
         self._path = parent.children[label]
         self._open_tags[tag] += 1
         self._open_blocks.append(None)
@@ -151,5 +180,6 @@ def _describe(attributes: str) -> tuple[frozenset[str], bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
     parts = ([part.lower() for part in _NAME_PART.findall(name)] for name in names)
-    words = frozenset(word for name in parts if name and name[0] not in _DESCRIPTIVE_WORDS for word in name)
+    naming = (name for name in parts if name and name[0] not in _DESCRIPTIVE_STARTS and name[-1] not in _STATE_ENDS)
+    words = frozenset(word for name in naming for word in name)
     return words, "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()

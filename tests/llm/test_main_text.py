@@ -27,6 +27,11 @@ PAGES = {
         <div class="c"><h2>Bridge news</h2>{BODY}<ul>{LINKS}</ul></div><div class="d"><p>Town Post 2024</p></div>""",
     "table": f"""<table><tr><td class="l"><a href="/">Home</a> <a href="/x">More</a>
         <td><h3>Bridge news</h3>{BODY}</table>""",
+    "in_a_form": f"""<form id="page"><nav><ul>{LINKS}</ul></nav><div><h1>Bridge news</h1>{BODY}</div>
+        <div class="comments"><p>{FIRST}</p></div><footer><p>{SECOND}</p></footer></form>""",
+    "framed": f"""<header><h1>Town Post</h1></header><div class="layout sidebar-right">
+        <article class="post comments-open"><h1>Bridge news</h1>{BODY}</article><div class="sidebar"><p>{SECOND}</div>
+        <section id="comments"><h1>Replies</h1><p>{FIRST * 9}</p></section></div>""",
     "broken": f"""<!DOCTYPE html><title>Town <p>Post</title><script>if (a < b) write("</p><p>no")</script><!-- <p>no -->
         </div><ARTICLE><h1>Bridge news</h2><p title="a > b"><b>{FIRST}<br><p>Yes.<p>{SECOND}<img src=""",
 }
@@ -48,6 +53,12 @@ def test_a_tiny_article_beats_long_furniture():
     assert main_text(f'<div class="ad">{FIRST}</div><article><p>a</p></article><footer>{SECOND}</footer>') == "a"
 
 
+def test_a_page_of_furniture_alone_has_no_article():
+    form = "<form><h1>Sign in</h1><label>Your name and your address, please.</label></form>"
+    assert main_text(f'<div class="menu">Home</div>{form}') == ""
+    assert main_text(f"<aside><h1>About us</h1><p>{FIRST}</p></aside>") == ""
+
+
 @settings(deadline=None)
 @given(
     st.lists(st.sampled_from([*"<>/=\"' &#;x", "<p>", "</p>", "<li>", "<div", "</div>", "<svg>", "<!--", "<script>"]))
