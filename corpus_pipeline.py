@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.llm import decontamination, language, minhash, queries, substrings
+from tapeloom.llm import decontamination, language, minhash, packing, queries, substrings
 from tapeloom.settings import build_session
 from tapeloom.sources.files import Folder
 from tapeloom.sources.scratch import fresh_folder
@@ -73,9 +73,22 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Without ``output_dir`` they go to a fresh folder under ``spark.checkpoint.dir``. Given the folder of a stopped run,
     the finished stages are not repeated.
     """
+    return _run_stages(spark, STAGES, sf_dir, output_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The sequences whose layout ``run`` returns: ``sequence_id``, token ``ids``, ``doc_ids`` and their ``offsets``.
+
+    Given the folder of a run, its cleaned documents are used as they are.
+    """
+    docs = _run_stages(spark, STAGES[:-1], sf_dir, output_dir)
+    return packing.assemble_sequences(packing.pack_pieces(packing.cut_pieces(docs)))
+
+
+def _run_stages(spark: SparkSession, stages: list, sf_dir: str, output_dir: str | None) -> DataFrame:
     output = Folder(spark, output_dir or fresh_folder(spark, "corpus"))
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         attempts = output.list(pattern=f"{name}-*.parquet")
         table = f"{name}-{len(attempts)}"
         if not output.exists(f"{table}.parquet/_SUCCESS"):
@@ -89,5 +102,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn a table of documents into packed training sequences.")
     parser.add_argument("--input", required=True, help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="the folder for every stage's result")
-    arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.input, arguments.output).show()
+    parser.add_argument("--sequences", help="a new folder for the sequences with their token ids")
+    arguments, session = parser.parse_args(), build_session("corpus pipeline")
+    run(session, arguments.input, arguments.output).show()
+    if arguments.sequences:
+        training_sequences(session, arguments.input, arguments.output).write.parquet(arguments.sequences)

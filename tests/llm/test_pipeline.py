@@ -1,5 +1,7 @@
 """Each stage of the corpus pipeline acts on planted cases and leaves clean documents alone."""
 
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +51,11 @@ def test_every_decision_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkey
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, pytest.fail) for name, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == len(pieces)
 
+    sequences = corpus_pipeline.training_sequences(spark, str(tmp_path), f"{tmp_path}/out")
+    ids = dict(sequences.select("sequence_id", "ids").collect())
+    assert sum(map(len, ids.values())) == 4 * sum(row.length for row in pieces)
+    assert all(row.ids_crc32 == zlib.crc32(ids[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in pieces)
+
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
 def test_later_stages_keep_rows_without_words(spark, tmp_path, name, stage):
