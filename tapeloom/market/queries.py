@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeloom.market import bars, gold, jobs, marts, messages, silver, watchlist
+from tapeloom.market import bars, charts, gold, jobs, marts, messages, silver, watchlist
 from tapeloom.operators.spreading import spread_over_cores
 from tapeloom.sources.schemas import TICK_FIGURES
 from tapeloom.sources.topics import FolderTopic, Topic
@@ -152,6 +152,16 @@ def best_worst(spark: SparkSession, input_dir: str, **run) -> DataFrame:
     return marts.best_and_worst(Warehouse(spark, input_dir, **run).daily_summary.read())
 
 
+def intraday_bars(spark: SparkSession, input_dir: str, minutes: int = 15, **run) -> DataFrame:
+    """Resample the clean ticks into bars of some minutes, each with its volume-weighted price."""
+    return charts.intraday_bars(Warehouse(spark, input_dir, **run).ticks(), minutes)
+
+
+def max_drawdown(spark: SparkSession, input_dir: str, **run) -> DataFrame:
+    """Find each symbol's deepest fall from an earlier daily close."""
+    return charts.max_drawdown(Warehouse(spark, input_dir, **run).daily_summary.read())
+
+
 def active_symbols(spark: SparkSession, input_dir: str, **run) -> DataFrame:
     """List the active symbols with company and sector, in symbol order."""
     return watchlist.list_active(Warehouse(spark, input_dir, **run).watchlist.read())

@@ -292,3 +292,24 @@ MERGED_SILVER = f"""
 SELECT symbol, event_time, price, volume, ma5, ma20, price_change, pct_change, is_new
 FROM ({enriched(cleaned(_OLD_AND_NEW_TICKS, "is_new, id"))})
 """
+
+INTRADAY_BARS = f"""
+    SELECT symbol, time_bucket(INTERVAL 15 MINUTE, event_time, 'UTC') AS bar_start,
+           arg_min(price, event_time) AS open, max(price) AS high, min(price) AS low,
+           arg_max(price, event_time) AS close,
+           {exact_ratio("sum(price::DECIMAL(19,4) * volume)", "sum(volume)", 12)} AS vwap,
+           sum(volume)::BIGINT AS total_volume, count(*) AS tick_count
+    FROM ({cleaned("stock_prices")})
+    GROUP BY symbol, bar_start"""
+
+DEEPEST_DRAWDOWNS = f"""
+    WITH closes AS (
+        SELECT symbol, date, arg_max(close, id) AS close FROM daily_stock_summary WHERE close > 0 GROUP BY symbol, date
+    ), falls AS (
+        SELECT trough.symbol, peak.date AS peak_date, peak.close AS peak_close,
+               trough.date AS trough_date, trough.close AS trough_close,
+               {exact_ratio("(trough.close - peak.close) * 100", "peak.close", 22)} AS drawdown_pct
+        FROM closes trough JOIN closes peak ON peak.symbol = trough.symbol AND peak.date <= trough.date
+        QUALIFY row_number() OVER (PARTITION BY trough.symbol, trough.date ORDER BY peak.close DESC, peak.date) = 1
+    )
+    SELECT * FROM falls QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY drawdown_pct, trough_date) = 1"""
