@@ -5,10 +5,11 @@ from dataclasses import replace
 from unittest import mock
 
 import numpy as np
+import pandas as pd
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tapeloom.forecasting import jobs, queries, sql
+from tapeloom.forecasting import jobs, queries, recurrent, sql
 from tapeloom.forecasting.forecasts import RECURRENT_MODELS, retrained_models
 from tapeloom.forecasting.lstm import Lstm, LstmPass
 from tapeloom.forecasting.recurrent import RecurrentForecaster
@@ -124,6 +125,13 @@ def test_the_lstm_gradient_matches_finite_differences():
     assert np.allclose(learn(weights)[1], slopes, atol=1e-8)
 
 
+def test_a_symbol_sets_up_its_working_memory_once_for_all_updates():
+    shard = {"symbol": "A", "train_sequences": 80, "runs": [{"block": 0, "values": np.array(wave(100)) / 100}]}
+    with mock.patch.object(recurrent, "LstmPass", wraps=LstmPass) as built:
+        [_] = SMALL_LSTM._train_whole([pd.DataFrame([shard])])
+    assert built.call_count == 1
+
+
 def test_a_long_history_is_learned_whole(spark, tmp_path):
     site = site_with(spark, tmp_path, LONG=wave(2020), SHORT=wave(270))
     measured = site.run(queries.forecast_holdout, forecaster=SMALL_LSTM)
