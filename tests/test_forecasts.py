@@ -158,6 +158,20 @@ def test_shards_change_neither_the_weights_nor_the_sequences_that_count(spark, t
     )
 
 
+def test_each_network_is_trained_once_however_many_symbols_there_are(spark, tmp_path, as_if_large):
+    trained = spark.sparkContext.accumulator(0)
+
+    class Counted(RecurrentForecaster):
+        def _train_whole(self, batches):
+            for model in super()._train_whole(batches):
+                trained.add(1)
+                yield model
+
+    site = site_with(spark, tmp_path, **dict.fromkeys("ABCDE", wave(70)))
+    jobs.train_and_predict(site.open(), Counted(Lstm(width=4), epochs=1), RECURRENT_MODELS)
+    assert trained.value == 5
+
+
 def test_stored_networks_are_reused_with_their_scaling_and_survive_other_jobs(spark, tmp_path):
     prices = wave(BLOCK_SEQUENCES + STEPS + 20)
     site = site_with(spark, tmp_path, A=prices, FLAT=[3] * 70, LATER=wave(69))
