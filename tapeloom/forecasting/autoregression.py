@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from tapeloom.forecasting.sequences import STEPS, training_runs
 
+# The products of steps form a symmetric matrix, so only its upper triangle is summed and shuffled.
+_ROWS, _COLUMNS = np.triu_indices(STEPS)
+PRODUCT_COUNT = len(_ROWS)
+
 
 @dataclass(frozen=True)
 class RidgeForecaster:
@@ -44,12 +48,13 @@ class RidgeForecaster:
 def step_products(runs: pd.Series) -> pd.Series:
     """For each run of values, the sums of products of any two steps of a sequence; the target's step comes last."""
     steps = (sliding_window_view(np.diff(values), STEPS).copy() for values in runs)
-    return pd.Series([(matrix.T @ matrix).ravel() for matrix in steps])
+    return pd.Series([(matrix.T @ matrix)[_ROWS, _COLUMNS] for matrix in steps])
 
 
 def solve(products: pd.Series, prior_shares: pd.Series) -> pd.Series:
     """Solve each symbol's penalised normal equations. A constant series gets zero weights."""
-    grams = np.stack(products).reshape(-1, STEPS, STEPS)
+    grams = np.empty((len(products), STEPS, STEPS))
+    grams[:, _ROWS, _COLUMNS] = grams[:, _COLUMNS, _ROWS] = np.stack(products)
     squares = np.trace(grams, axis1=1, axis2=2) / STEPS
     penalty = np.where(squares > 0, prior_shares.to_numpy() * squares, 1)
     system = grams[:, :-1, :-1] + penalty[:, None, None] * np.eye(STEPS - 1)

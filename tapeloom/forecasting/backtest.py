@@ -5,21 +5,25 @@ The model depends only on sums over its training sequences, and not on the scale
 summed once, for the first night that trains on it, and a night's sums are the running total.
 """
 
+from collections.abc import Iterator
 from datetime import time
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.forecasting.autoregression import RidgeForecaster, solve, step_products
+from tapeloom.forecasting.autoregression import PRODUCT_COUNT, RidgeForecaster, solve, step_products
 from tapeloom.forecasting.evaluation import match_actuals
 from tapeloom.forecasting.forecasts import as_price, with_change
 from tapeloom.forecasting.sequences import BLOCK_SEQUENCES, MIN_TICKS, STEPS, TRAIN_PERCENT, price_blocks
 from tapeloom.functions.arithmetic import rounded_mean, rounded_ratio
 from tapeloom.functions.times import utc_date
+from tapeloom.operators.pieces import in_pieces, pieces
 from tapeloom.sources.schemas import MONEY, PERCENT
 from tapeloom.sources.scratch import materialize
 
@@ -32,18 +36,11 @@ def replay_forecasts(history: DataFrame, forecaster: RidgeForecaster, at: time =
     unscaled = history.withColumns({"lowest": F.lit(0), "highest": F.lit(1)})
     blocks = materialize(price_blocks(unscaled).select("symbol", "block", "values"))
     nights = materialize(_nights(history, at))
-
-    def forecast(own: pd.DataFrame) -> pd.DataFrame:
-        own = own.sort_values("night", ignore_index=True)
-        totals = np.cumsum([np.zeros(STEPS**2) if added is None else added for added in own.products], axis=0)
-        weights = solve(pd.Series(list(totals)), forecaster.prior_sequences / own.train_sequences)
-        predicted = [forecaster.predict(night, latest[None])[0] for night, latest in zip(weights, own.latest)]
-        return own[["symbol", "night", "history_ticks"]].assign(current=own.latest.str[-1], predicted=predicted)
-
     known = _latest_prices(nights, blocks).join(_added_products(nights, blocks), ["symbol", "night"], "left")
     schema = "symbol string, night bigint, history_ticks bigint, current double, predicted double"
-    # A symbol's group has one row per night, however many ticks it has.
-    predicted = known.groupBy("symbol").applyInPandas(forecast, schema)
+    # A symbol has one row per night, however many ticks it has.
+    in_order = known.repartition("symbol").sortWithinPartitions("symbol", "night")
+    predicted = in_order.mapInArrow(partial(_forecast_nights, forecaster), schema)
     prices = F.col("current").cast(MONEY).alias("current_price"), as_price(F.col("predicted")).alias("predicted_price")
     predicted_at = F.timestamp_seconds("night").alias("predicted_at")
     return with_change(predicted.select("symbol", predicted_at, "history_ticks", *prices))
@@ -77,6 +74,22 @@ def replay_accuracy(scored: DataFrame) -> DataFrame:
     )
 
 
+def _forecast_nights(forecaster: RidgeForecaster, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit and forecast nights that come in order of symbol and time. Only one symbol's running total is carried on."""
+    symbol = total = None
+    for piece in pieces(batches):
+        nights, totals = piece.to_pandas(use_threads=False), []
+        for own, added in zip(nights.symbol, nights.products):
+            if own != symbol:
+                symbol, total = own, np.zeros(PRODUCT_COUNT)
+            total = total if added is None else total + added
+            totals.append(total)
+        weights = solve(pd.Series(totals), forecaster.prior_sequences / nights.train_sequences)
+        predicted = [forecaster.predict(night, latest[None])[0] for night, latest in zip(weights, nights.latest)]
+        known = {name: piece[name] for name in ("symbol", "night", "history_ticks")}
+        yield pa.record_batch(known | {"current": [latest[-1] for latest in nights.latest], "predicted": predicted})
+
+
 def _nights(history: DataFrame, at: time) -> DataFrame:
     """Each run, in seconds since 1970, with its ticks and training sequences, and those of the run before."""
     run = f"unix_date(date) * 86400L + {at.hour * 3600 + at.minute * 60 + at.second}"
@@ -112,6 +125,6 @@ def _added_products(nights: DataFrame, blocks: DataFrame) -> DataFrame:
         )
         .join(blocks, ["symbol", "block"])
     )
-    products = F.pandas_udf(step_products, "array<double>")(F.expr(f"slice(values, first + 1, stop - first + {STEPS})"))
+    products = in_pieces(step_products, "array<double>", F.expr(f"slice(values, first + 1, stop - first + {STEPS})"))
     vectors = parts.select("symbol", "night", array_to_vector(products).alias("products"))
     return vectors.groupBy("symbol", "night").agg(vector_to_array(Summarizer.sum(F.col("products"))).alias("products"))

@@ -1,6 +1,7 @@
 """Per-symbol price forecasts and their evaluation."""
 
 import math
+from contextlib import contextmanager
 from dataclasses import replace
 from unittest import mock
 
@@ -9,16 +10,19 @@ import pandas as pd
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tapeloom.forecasting import jobs, queries, recurrent, sql
+from tapeloom import settings
+from tapeloom.forecasting import backtest, jobs, queries, recurrent, sql
 from tapeloom.forecasting.forecasts import RECURRENT_MODELS, retrained_models
 from tapeloom.forecasting.lstm import Lstm, LstmPass
 from tapeloom.forecasting.recurrent import RecurrentForecaster
 from tapeloom.forecasting.sequences import BLOCK_SEQUENCES, STEPS
+from tapeloom.operators.pieces import ROWS_PER_PIECE
 from tests.helpers import (
     NOW,
     Site,
     ago,
     assert_same_rows,
+    configured,
     records,
     run_sql,
     stopping_before_commit,
@@ -40,6 +44,24 @@ def site_with(spark, folder, **prices):
     return Site(spark, folder, stock_prices=rows, watched_symbols=watching(*prices))
 
 
+@contextmanager
+def one_task_with_little_memory(spark, module):
+    """Give all rows to one task, and make the ridge arithmetic fail if it gets more than a piece of them at once."""
+
+    def guarded(function):
+        def call(*columns):
+            if len(columns[0]) > ROWS_PER_PIECE:
+                raise MemoryError(f"{len(columns[0])} matrices at once")
+            return function(*columns)
+
+        return call
+
+    guards = {name: guarded(getattr(module, name)) for name in ("step_products", "solve")}
+    one_task = {"spark.sql.shuffle.partitions": 1, settings.MIN_SLICE_ROWS: 10**6}
+    with configured(spark, one_task), mock.patch.multiple(module, **guards):
+        yield
+
+
 def test_sequences_at_the_minimum_and_at_block_boundaries(spark, tmp_path, either_size):
     lengths = [69, 70, *(BLOCK_SEQUENCES + STEPS + extra for extra in (-1, 0, 1)), 2 * BLOCK_SEQUENCES + STEPS]
     site = site_with(spark, tmp_path, FLAT=[3] * 80, **{f"N{length}": wave(length) for length in lengths})
@@ -224,6 +246,20 @@ def test_each_replayed_night_equals_a_run_on_the_ticks_known_by_then(spark, tmp_
         assert values(replayed.where(f"history_ticks = {known}"), *forecast) == expected
 
 
+def test_years_of_nights_are_replayed_a_few_at_a_time(spark, tmp_path):
+    daily = [(day, (day - 600) * 24 * 60, price) for day, price in enumerate(wave(600))]
+    ticks = [tick(1000 * n + day, symbol, *fields) for n, symbol in enumerate("AB") for day, *fields in daily]
+    site = Site(spark, tmp_path, stock_prices=ticks, watched_symbols=watching("A", "B"))
+    with one_task_with_little_memory(spark, backtest):
+        replayed = site.run(queries.forecast_backtest)
+    first, second = (values(replayed.where(f"symbol = '{own}'"), "history_ticks", "predicted_price") for own in "AB")
+    assert first == second and len(first) > ROWS_PER_PIECE
+
+    known, forecast = first[-1]
+    then = Site(spark, tmp_path / "then", stock_prices=ticks[:known], watched_symbols=watching("A"))
+    assert values(then.run(queries.price_forecasts), "predicted_price") == [forecast]
+
+
 def test_the_replayed_nights_match_their_sql(spark, samples):
     expected = run_sql(samples / "sf0.01", sql.REPLAYED_NIGHTS)
     replayed = queries.forecast_backtest(spark, str(samples / "sf0.01"))
