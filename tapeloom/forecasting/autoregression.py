@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.forecasting.sequences import STEPS, training_runs
+from tapeloom.operators.pieces import in_pieces
 
 # The products of steps form a symmetric matrix, so only its upper triangle is summed and shuffled.
 _ROWS, _COLUMNS = np.triu_indices(STEPS)
@@ -30,14 +31,14 @@ class RidgeForecaster:
 
     def fit(self, blocks: DataFrame) -> DataFrame:
         """One row per symbol, with its ``weights``."""
-        products = F.pandas_udf(step_products, "array<double>")("values")
+        products = in_pieces(step_products, "array<double>", "values")
         sums = (
             training_runs(blocks)
             .withColumn("products", array_to_vector(products))
             .groupBy("symbol", "train_sequences")
             .agg(vector_to_array(Summarizer.sum(F.col("products"))).alias("products"))
         )
-        weights = F.pandas_udf(solve, "array<float>")("products", self.prior_sequences / F.col("train_sequences"))
+        weights = in_pieces(solve, "array<float>", "products", self.prior_sequences / F.col("train_sequences"))
         return sums.select("symbol", "train_sequences", weights.alias("weights"))
 
     def predict(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:

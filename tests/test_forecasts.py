@@ -11,7 +11,7 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tapeloom import settings
-from tapeloom.forecasting import backtest, jobs, queries, recurrent, sql
+from tapeloom.forecasting import autoregression, backtest, jobs, queries, recurrent, sql
 from tapeloom.forecasting.forecasts import RECURRENT_MODELS, retrained_models
 from tapeloom.forecasting.lstm import Lstm, LstmPass
 from tapeloom.forecasting.recurrent import RecurrentForecaster
@@ -91,6 +91,15 @@ def test_ridge_weights_from_block_sums_equal_a_direct_fit_on_the_training_part(s
     assert forecast == pytest.approx(prices[-1] + np.diff(prices[-STEPS:]) @ weights, abs=1e-4)
 
 
+def test_many_symbols_are_fitted_and_measured_a_few_at_a_time(spark, tmp_path):
+    series = {f"S{n}": wave(73)[n % 3 :][:70] for n in range(ROWS_PER_PIECE + 44)}
+    with one_task_with_little_memory(spark, autoregression):
+        measured = site_with(spark, tmp_path, **series).run(queries.forecast_holdout)
+    errors = dict(values(measured, "symbol", "mae"))
+    assert measured.count() == 10 * len(series) and len({errors[f"S{n}"] for n in range(3)}) == 3
+    assert errors == {f"S{n}": pytest.approx(errors[f"S{n % 3}"]) for n in range(len(series))}
+
+
 def test_forecasts_beat_the_training_mean_on_held_out_targets(spark, samples):
     folder = samples / "sf0.01"
     measured = queries.forecast_holdout(spark, str(folder))
