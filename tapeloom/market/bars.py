@@ -77,6 +77,12 @@ def upsert_daily(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return old.join(new, ["symbol", "date"], "full").selectExpr("symbol", "date", *merged)
 
 
+def upsert_dates(stored: DataFrame, incoming: DataFrame, dates: list[date]) -> DataFrame:
+    """Like :func:`upsert_daily`, for records of the given dates. The other stored days pass by without a shuffle."""
+    is_touched = F.col("date").isin(dates)
+    return upsert_daily(stored.where(is_touched), incoming).unionByName(stored.where(~is_touched | F.isnull("date")))
+
+
 def _as_ticks(bars: DataFrame) -> DataFrame:
     figures = ["close AS price", "open", "high", "low", "volume", "0L AS market_cap"]
     return bars.selectExpr("symbol", *figures, "event_time", "bar_time AS last_market_time")

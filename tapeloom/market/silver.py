@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeloom.functions.arithmetic import UNITS, in_units, percent_change, rounded_ratio
@@ -16,7 +16,7 @@ from tapeloom.functions.times import instant, utc_date_sql, utc_hour_sql
 from tapeloom.operators.joins import lookup
 from tapeloom.operators.slicing import Slicing
 from tapeloom.operators.topk import deduplicate, top_n
-from tapeloom.operators.windows import with_neighbours
+from tapeloom.operators.windows import with_neighbours, with_tail_mark
 from tapeloom.sources.ranges import MICROSECOND, Extent, period_starts
 from tapeloom.sources.schemas import TICK_FIGURES, conform
 from tapeloom.sources.scratch import materialize
@@ -91,6 +91,20 @@ def build_silver(bronze: DataFrame, as_of: datetime, slicing: Slicing | None = N
     return stamped(enrich_ticks(bronze, slicing), as_of, "silver")
 
 
+def silver_since(bronze: DataFrame, cutoff: datetime, as_of: datetime) -> tuple[DataFrame, int]:
+    """The silver layer without its rows before ``cutoff``, and the number of those.
+
+    The earlier ticks are cleaned and counted. Only their last few are enriched, because later figures reach back.
+    """
+    slicing, counted, is_earlier = tick_slicing(bronze), Observation(), F.col("event_time") < instant(cutoff)
+    earlier = valid_ticks(bronze).where(is_earlier).select("id", *TICK_KEY, "price", "volume")
+    clean = with_tail_mark(earlier, slicing, LOOKBACK, "_tail", first_by=["id"])
+    context = materialize(clean.observe(counted, F.expr("count(*) AS ticks")).where("_tail").drop("_tail"))
+    is_kept = ~is_earlier | F.isnull("event_time")
+    series = bronze.where(is_kept).unionByName(context, allowMissingColumns=True)
+    return build_silver(series, as_of, slicing).where(is_kept), counted.get.get("ticks", 0)
+
+
 def latest_revisions(rows: DataFrame) -> DataFrame:
     """Each tick's current row, in a table to which corrections are appended with a higher ``revision``."""
     return deduplicate(rows, TICK_KEY, [F.desc("revision")]).drop("revision") if "revision" in rows.columns else rows

@@ -133,6 +133,14 @@ def with_neighbours(
     return rows.where("NOT _borrowed").drop(GROUP, SLICE, "_borrowed")
 
 
+def with_tail_mark(df: DataFrame, slicing: Slicing, count: int, name: str, first_by: Sequence[str] = ()) -> DataFrame:
+    """Mark the last ``count`` rows of every slice. They are few, and include the last ``count`` of each group."""
+    if first_by and slicing.has_long_ties:
+        df, first_by = _first_copies(df, slicing.keys, slicing, first_by), ()
+    rows = _without_repeats(slicing.shuffle(slicing.assign(df)), slicing, first_by)
+    return rows.withColumn(name, F.lead(F.lit(False), count, True).over(slicing.window())).drop(GROUP, SLICE)
+
+
 def _first_copies(rows: DataFrame, keys: Sequence[str], slicing: Slicing, first_by: Sequence[str]) -> DataFrame:
     """Drop repeated rows in a shuffle of their own, which sheds most copies on the map side."""
     return deduplicate(rows, [*keys, *slicing.sort_columns()], first_by) if first_by else rows

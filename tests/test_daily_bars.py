@@ -2,10 +2,12 @@
 
 import math
 from datetime import date
+from unittest import mock
 
 import pytest
 
 from tapeloom.market import jobs, queries
+from tapeloom.market.bars import upsert_daily
 from tests.helpers import NOW, Site, ago, assert_same_rows, stopping_before_commit, values, watching
 
 TODAY, YESTERDAY = date(2025, 3, 14), date(2025, 3, 13)
@@ -37,6 +39,17 @@ def test_a_load_revises_only_close_volume_and_return_and_can_be_repeated(spark,
     assert_same_rows(site.open().daily_summary.read(), loaded)
 
 
+def test_a_load_joins_only_the_stored_days_of_its_own_dates(spark, tmp_path):
+    days = [None, YESTERDAY, YESTERDAY, TODAY]
+    stored = [{"id": id, "symbol": "A", "date": day, "close": 2} for id, day in enumerate(days)]
+    site = Site(spark, tmp_path, quote_bars=[day_bar("A")], watched_symbols=watching("A"), daily_stock_summary=stored)
+    with mock.patch("tapeloom.market.bars.upsert_daily", wraps=upsert_daily) as upsert:
+        jobs.load_daily_summary(site.open())
+    loaded = values(site.open().daily_summary.read(), "id", "date", "close")
+    assert loaded == [(0, None, 2), (1, YESTERDAY, 2), (2, YESTERDAY, 2), (3, TODAY, 11)]
+    assert values(upsert.call_args.args[0], "date") == [TODAY]
+
+
 def test_one_bad_record_rejects_its_batch_and_every_broken_rule_is_reported(spark, tmp_path):
     bars = [day_bar("A", 1), day_bar("B", 1, close=0.0, high=1.0, volume=0), day_bar("A")]
     bars += [day_bar("B", open=0.00004, volume=0), day_bar("C", close=math.nan, volume=0)]

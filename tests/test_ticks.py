@@ -5,6 +5,7 @@ import math
 import random
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -210,6 +211,31 @@ def test_the_purge_spares_the_cutoff_null_times_and_model_scores(spark, tmp_path
     assert survivors == [[1, 2, 3], [0, 1, 2], [1]]
 
 
+@pytest.mark.parametrize("copies", [1, 400])
+def test_the_first_purge_of_silver_enriches_few_expired_ticks(spark, tmp_path, either_size, copies):
+    def around_cutoff(symbol, minutes):
+        return [(symbol, ago(days=3, minutes=-minute)) for minute in minutes]
+
+    times = around_cutoff("A", [*range(-2000, 30), *[-3] * copies]) + around_cutoff("B", [-2, -1, -1, 0, 1])
+    times += [*around_cutoff("C", [-1]), *around_cutoff(None, [-1, 1]), ("A", None), ("B", None)]
+    ticks = [tick(id, symbol, 0, id % 13, event_time=time) for id, (symbol, time) in enumerate(times)]
+    site = Site(spark, tmp_path, stock_prices=ticks[::-1])
+    whole = spark.createDataFrame(site.open().silver.read().toArrow())
+    kept = whole.where(whole.event_time.isNull() | (whole.event_time >= ago(days=3)))
+
+    with mock.patch.object(silver, "enrich_ticks", wraps=silver.enrich_ticks) as enrich:
+        assert jobs.purge_expired(site.open())["silver"] == whole.count() - kept.count()
+    assert_same_rows(site.open().silver.read(), kept)
+    assert enrich.call_args.args[0].count() < len(ticks) / 2
+
+
+@pytest.mark.parametrize(("ages", "expired"), [([], 0), ([0, 1], 0), ([4, 5, 5], 2)])
+def test_the_first_purge_of_silver_may_delete_nothing_or_everything(spark, tmp_path, ages, expired):
+    site = Site(spark, tmp_path, stock_prices=[tick(id, "A", -days * 24 * 60, 1) for id, days in enumerate(ages)])
+    assert jobs.purge_expired(site.open())["silver"] == expired
+    assert site.open().silver.read().count() == len(set(ages)) - expired
+
+
 def test_neighbours_are_found_however_far_away_they_are(spark, tmp_path):
     stored = [tick(id, "A", -days * 24 * 60, 1 + id) for id, days in enumerate([400, 30, 0, -100])]
     site, arrival = Site(spark, tmp_path, stock_prices=stored), tick(9, "A", 1, 7)
